@@ -1,0 +1,21 @@
+"""Broadcast decisions backed by a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, so it stops early on a
+    large side. Beyond the bound the frame is returned unhinted and Spark
+    plans a shuffle join (adaptive execution may still broadcast it from
+    runtime sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
