@@ -16,38 +16,68 @@ def json_string(s: Column) -> Column:
 
     '"' and '\\' are escaped, control characters below U+0020 use the short
     escapes where JSON has one and ``\\u00xx`` (lowercase hex) otherwise;
-    everything else stays literal UTF-8.
+    everything else stays literal UTF-8. Only text that holds a control
+    character goes through the per-character rewrite.
     """
     e = F.replace(s, F.lit("\\"), F.lit("\\\\"))
     e = F.replace(e, F.lit('"'), F.lit('\\"'))
-    ctrl = e
-    short = {c for c, _ in _SHORT_ESCAPES}
-    for c, esc in _SHORT_ESCAPES:
-        ctrl = F.replace(ctrl, F.lit(c), F.lit(esc))
-    for code in range(0x20):
-        if chr(code) not in short:
-            ctrl = F.replace(ctrl, F.lit(chr(code)), F.lit("\\u%04x" % code))
+
+    def one(c: Column) -> Column:
+        out = None
+        for raw, esc in _SHORT_ESCAPES:
+            out = (F.when(c == raw, F.lit(esc)) if out is None else out.when(c == raw, F.lit(esc)))
+        return out.when(F.ascii(c) < 32, F.format_string("\\u%04x", F.ascii(c))).otherwise(c)
+
+    ctrl = F.array_join(F.transform(F.split(e, ""), one), "")
     e = F.when(s.rlike(r"[\x00-\x1f]"), ctrl).otherwise(e)
     return F.concat(F.lit('"'), e, F.lit('"'))
 
 
-def shortest_decimal(x: Column, max_digits: int = 17) -> Column:
+def plain_decimal(sci: Column) -> Column:
+    """Rewrite a number printed as ``d.ddde±n`` without the exponent.
+
+    The digits are kept as they are; only the decimal point moves. At least
+    one digit stays after the point.
+    """
+    neg = sci.startswith("-")
+    body = F.regexp_replace(sci, "^-", "")
+    mant = F.regexp_extract(body, r"^([0-9.]+)", 1)
+    exp = F.regexp_extract(body, r"[eE]([+-]?[0-9]+)$", 1).cast("int")
+    digits = F.regexp_replace(mant, r"\.", "")
+    point = F.when(F.instr(mant, ".") > 0, F.instr(mant, ".") - 1).otherwise(F.length(mant))
+    int_len = point + exp
+    n = F.length(digits)
+    big = F.when(n <= int_len, F.concat(digits, F.repeat(F.lit("0"), int_len - n), F.lit(".0"))) \
+           .otherwise(F.concat(F.substr(digits, F.lit(1), int_len), F.lit("."),
+                               F.substr(digits, int_len + 1)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -int_len), digits)
+    moved = F.when(int_len > 0, big).otherwise(small)
+    moved = F.regexp_replace(F.regexp_replace(moved, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
+    return F.when(neg, F.concat(F.lit("-"), moved)).otherwise(moved)
+
+
+# Digits after the point tried inline before the general search.
+_FAST_DIGITS = 8
+
+
+def shortest_decimal(x: Column) -> Column:
     """A finite double as the shortest plain decimal that reads back as it.
 
     No exponent and at least one digit after the point (``1772409600.5``,
-    ``1772409600.0``). The candidates with 1, 2, ... digits after the point
-    are tried in order and the first that parses back to the same double is
-    kept; magnitudes too large or small for that use the decimal expansion
-    of the shortest exponent form.
+    ``1772409600.0``). Candidates with 1 to 8 digits after the point are
+    tried in order and the first that parses back to the same double is
+    kept. Otherwise the shortest number of significant digits that reads
+    back is found among the 1 to 17 digit exponent forms, and the point is
+    moved to drop the exponent.
     """
     cands = []
-    for n in range(1, max_digits + 1):
+    for n in range(1, _FAST_DIGITS + 1):
         s = F.format_string(f"%.{n}f", x)
-        cands.append(F.when(s.cast("double") == x, s))
-    wide = F.regexp_replace(x.cast("string").cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
-    wide = F.regexp_replace(wide, r"\.$", ".0")
-    return F.when(F.abs(x) < 1e15, F.coalesce(*cands, wide)).otherwise(
-        F.coalesce(F.regexp_replace(x.cast("string").cast("decimal(38,1)").cast("string"), r"\.0*$", ".0"), wide))
+        cands.append(F.when((F.abs(x) < 1e15) & (s.cast("double") == x), s))
+    sci = F.transform(F.sequence(F.lit(0), F.lit(16)),
+                      lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x))
+    first = F.element_at(F.filter(sci, lambda t: t.cast("double") == x), 1)
+    return F.coalesce(*cands, plain_decimal(first))
 
 
 def events_publish(events: DataFrame) -> tuple[DataFrame, DataFrame]:
