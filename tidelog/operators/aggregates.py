@@ -49,16 +49,27 @@ def _range_of(order_col: str, range_size: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(range_size)).cast("bigint")
 
 
+def _ranged(df: DataFrame, group: list[str], order_col: str, range_size: int, dedup: bool) -> DataFrame:
+    """Rows cut into (group, range) and hash-partitioned by them.
+
+    With ``dedup`` the identical copies of a row are removed after that
+    exchange, so removing copies, the window and the per-range summary all
+    use one shuffle of the rows.
+    """
+    d = df.withColumn("_range", _range_of(order_col, range_size)).repartition(*group, "_range")
+    return d.distinct() if dedup else d
+
+
 def running_count(df: DataFrame, key: str | Sequence[str], order: Sequence[str] = ("offset", "partition"),
-                  range_size: int = DEFAULT_RANGE, out: str = "running_count") -> DataFrame:
+                  range_size: int = DEFAULT_RANGE, out: str = "running_count", dedup: bool = False) -> DataFrame:
     """Number of rows of the key at or before each row, in ``order``.
 
     The first order column (an offset) is cut into ranges; the rank inside a
     (key, range) window plus the counts of the key's earlier ranges gives the
-    running count.
+    running count. ``dedup`` removes identical copies of rows first.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    d = df.withColumn("_range", _range_of(order[0], range_size))
+    d = _ranged(df, keys, order[0], range_size, dedup)
     per_range = d.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = (per_range.withColumn("_before", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -72,13 +83,14 @@ def running_count(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
 def running_max(df: DataFrame, group: Sequence[str], value: str, order: str = "offset",
                 range_size: int = DEFAULT_RANGE, inclusive: bool = True,
-                out: str = "running_max") -> DataFrame:
+                out: str = "running_max", dedup: bool = False) -> DataFrame:
     """Largest ``value`` among the group's rows at or before (or strictly before) each row.
 
-    ``order`` must be unique within a group. Null when nothing precedes.
+    ``order`` must be unique within a group (after ``dedup`` removes
+    identical copies, if asked). Null when nothing precedes.
     """
     group = list(group)
-    d = df.withColumn("_range", _range_of(order, range_size))
+    d = _ranged(df, group, order, range_size, dedup)
     per_range = d.groupBy(*group, "_range").agg(F.max(value).alias("_m"))
     before = (per_range.withColumn("_before", F.max("_m").over(
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))

@@ -43,15 +43,15 @@ def keys_in_many_partitions(records: DataFrame) -> DataFrame:
             .filter(F.col("partitions") >= 2))
 
 
-def late_records(records: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
+def late_records(log: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
     """Per topic partition: records, late records and the largest lateness.
 
     A record is late when its timestamp is below the largest timestamp at
-    lower offsets of its partition. ``records`` holds one row per record.
+    lower offsets of its partition. Copies of a record count once.
     """
-    d = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_us"))
+    d = log.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_us"))
     d = running_max(d, ["topic", "partition"], "_us", order="offset", range_size=range_size,
-                    inclusive=False, out="_prev")
+                    inclusive=False, out="_prev", dedup=True)
     lag = F.when(F.col("_us") < F.col("_prev"), F.col("_prev") - F.col("_us"))
     return (d.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("records"),

@@ -11,6 +11,7 @@ from tidelog.functions.json_fields import (
     EVENT_FIELDS, event_member, int32_of, is_number_kind, json_kind, lenient_event_type,
     lenient_user_id, parse_payload, payload_number, shape_ok,
 )
+from tidelog.operators.fence import fence
 from tidelog.session import configure
 
 # Why strict ingest rejects a record, in the order the reasons are judged.
@@ -39,7 +40,8 @@ def decode_lenient(log: DataFrame, with_payload_time: bool = False, skip_null: b
           .withColumn("user_id", lenient_user_id(F.col("_obj"))))
     if with_payload_time:
         d = d.withColumn("payload_second", payload_number(F.col("_obj"), "timestamp"))
-    return d.drop("_obj")
+    derived = ["readable", "event_type", "user_id"] + (["payload_second"] if with_payload_time else [])
+    return fence(d.drop("_obj"), derived)
 
 
 def classify_strict(log: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def classify_strict(log: DataFrame) -> DataFrame:
               .when(kind == "scalar", F.lit("not_object"))
               .when(~fields_ok, F.lit("bad_fields")))
     drop = ["_obj", "_kind", "_shape", *[f"_m_{n}" for n in EVENT_FIELDS], *[f"_k_{n}" for n in EVENT_FIELDS]]
-    return d.withColumn("reason", reason).drop(*drop)
+    d = d.withColumn("reason", reason).drop(*drop)
+    return fence(d, ["reason", *[f"{n}_" for n in EVENT_FIELDS]])
 
 
 def accepted_events(classified: DataFrame) -> DataFrame:

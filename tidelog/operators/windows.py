@@ -99,19 +99,19 @@ def hopping_count(df: DataFrame, key: str, width: str = "5 seconds", slide: str
 
 def grace_verdicts(df: DataFrame, width_seconds: int = 5, grace_seconds: int = 1,
                    partition_col: str = "partition", order: str = "offset", time_col: str = "timestamp",
-                   range_size: int = DEFAULT_RANGE) -> DataFrame:
+                   range_size: int = DEFAULT_RANGE, dedup: bool = False) -> DataFrame:
     """Mark each row with its window and whether the grace rule drops it.
 
     Within a log partition, in offset order, stream time at a row is the
     largest timestamp at or before it. A row is dropped when its window's
     end plus the grace period is at or before that stream time. Partitions
-    never affect each other. Adds ``window_start``, ``window_end``,
+    never affect each other. ``dedup`` removes identical copies first. Adds ``window_start``, ``window_end``,
     ``stream_time`` and ``dropped``.
     """
     us = epoch_us(F.col(time_col))
     d = df.withColumn("_ts_us", us)
     d = running_max(d, [partition_col], "_ts_us", order=order, range_size=range_size,
-                    inclusive=True, out="_st_us")
+                    inclusive=True, out="_st_us", dedup=dedup)
     k = F.floor(F.col("_ts_us") / F.lit(width_seconds * _US)).cast("bigint")
     end_us = (k + 1) * F.lit(width_seconds * _US)
     return (d.withColumn("window_start", F.timestamp_micros(k * F.lit(width_seconds * _US)))

@@ -29,7 +29,7 @@ REPORT_SECONDS = 3
 
 
 def _lenient(spark: SparkSession, root: str, with_payload_time: bool = False) -> DataFrame:
-    return decode_lenient(log(spark, root, EVENTS), with_payload_time=with_payload_time)
+    return decode_lenient(log(spark, root, EVENTS, spread=True), with_payload_time=with_payload_time)
 
 
 def events_ingest_lenient(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def payload_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def report_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """What the activity report reads, skips and counts at each stage."""
-    d = decode_lenient(log(spark, root, EVENTS), skip_null=False)
+    d = decode_lenient(log(spark, root, EVENTS, spread=True), skip_null=False)
     nn = F.col("value").isNotNull()
     flags = records(d.select(
         "partition", "offset",
@@ -131,7 +131,7 @@ def hourly_distinct_users_approx(spark: SparkSession, root: str, rsd: float = 0.
 
 
 def _strict(spark: SparkSession, root: str) -> DataFrame:
-    return classify_strict(log(spark, root, EVENTS))
+    return classify_strict(log(spark, root, EVENTS, spread=True))
 
 
 def events_ingest_strict(spark: SparkSession, root: str) -> DataFrame:

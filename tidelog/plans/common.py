@@ -15,10 +15,23 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def log(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read log table ``name`` in the envelope schema."""
+def log(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read log table ``name`` in the envelope schema.
+
+    ``spread`` is for jobs that spend much CPU per record (JSON decoding):
+    when the files give fewer read tasks than the cluster has cores, the
+    records are hash-partitioned by (partition, offset) before decoding.
+    That exchange also serves the later removal of export copies, which
+    groups by those columns, so it adds no shuffle. Large inputs already
+    split into enough tasks and are left as they are.
+    """
     configure(spark)
-    return read_log(spark, table_path(root, name))
+    df = read_log(spark, table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "partition", "offset")
+    return df
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

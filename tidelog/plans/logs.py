@@ -71,9 +71,8 @@ GROUP BY topic, key HAVING count(DISTINCT partition) >= 2
 
 def late_records_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition of the activity and tagged logs: late records and largest lateness."""
-    recs = records(_union([log(spark, root, n).select("topic", "partition", "offset", "timestamp")
-                           for n in ("event_log", "tagged_log")]))
-    return late_records(recs)
+    return late_records(_union([log(spark, root, n).select("topic", "partition", "offset", "timestamp")
+                                for n in ("event_log", "tagged_log")]))
 
 
 LATE_RECORDS_BY_PARTITION_SQL = """

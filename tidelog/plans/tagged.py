@@ -222,9 +222,14 @@ def good_changelog_coalesced(spark: SparkSession, root: str, interval: str = "25
     return coalesce_changes(cl, interval=interval).select("key", "value", "emitted_at", "partition", "offset")
 
 
-def _counted(spark: SparkSession, root: str) -> DataFrame:
+def _counted_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Counted good records, export copies not yet removed."""
     c = _classified(spark, root).filter(counted_good())
-    return records(c.select(F.col("key_text").alias("key"), "partition", "offset", "timestamp"))
+    return c.select(F.col("key_text").alias("key"), "partition", "offset", "timestamp")
+
+
+def _counted(spark: SparkSession, root: str) -> DataFrame:
+    return records(_counted_copies(spark, root))
 
 
 def good_counts_by_key(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +253,7 @@ SELECT key, count(*) AS good_count FROM c GROUP BY key
 
 def good_count_updates(spark: SparkSession, root: str) -> DataFrame:
     """Running good count per key at each counted record (offset, then partition order)."""
-    return running_count(_counted(spark, root), "key", order=("offset", "partition")).select(
+    return running_count(_counted_copies(spark, root), "key", order=("offset", "partition"), dedup=True).select(
         "key", "partition", "offset", "running_count")
 
 
@@ -295,7 +300,7 @@ FROM w WHERE t < s + 5000000 AND s >= 0 GROUP BY key, s
 
 
 def _grace(spark: SparkSession, root: str) -> DataFrame:
-    return grace_verdicts(_counted(spark, root), width_seconds=5, grace_seconds=1)
+    return grace_verdicts(_counted_copies(spark, root), width_seconds=5, grace_seconds=1, dedup=True)
 
 
 def grace_good_counts(spark: SparkSession, root: str) -> DataFrame:
