@@ -9,6 +9,8 @@ removes them with a hash aggregate over whichever columns a job still needs
 
 from __future__ import annotations
 
+import glob
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of exported log files as an unbounded stream.
+    """Read a folder of exported log files (or one file) as an unbounded stream.
 
     The stream's position is kept in the query's checkpoint, which plays the
     part of a reader group's saved offsets.
@@ -45,6 +47,10 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     r = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        # a single exported file: read it as the one-file listing of its folder
+        r = r.option("basePath", os.path.dirname(path))
+        path = glob.escape(path[:-1]) + "[" + path[-1] + "]"
     return r.parquet(path)
 
 
