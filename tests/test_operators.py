@@ -201,3 +201,18 @@ def test_json_string_escapes(spark):
     df = spark.createDataFrame([(t,) for t in ODD_TYPES], "s string")
     got = [r[0] for r in df.select(json_string(F.col("s"))).collect()]
     assert got == [json.dumps(t, ensure_ascii=False) for t in ODD_TYPES]
+
+
+def test_decode_log_text_and_long(spark):
+    from tidelog.sources.decode import decode_log
+    # keys and values made up for the test: valid, invalid UTF-8, wrong lengths
+    rows = [(b"k1", b"v", 0, 1, 1), (b"", b"\xff\xfe", 0, 2, 1), (None, None, 0, 3, 1),
+            (b"\x00" * 7 + b"\x05", b"\x80" + b"\x00" * 7, 0, 4, 1), (b"\x01\x02", b"x", 0, 5, 1)]
+    log = spark.createDataFrame([(k, v, "t", p, o, ts(s)) for k, v, p, o, s in rows], ENVELOPE)
+    t = {r.offset: r for r in decode_log(log).collect()}
+    assert (t[1].key, t[1].value, t[1].raw_value) == ("k1", "v", None)
+    assert (t[2].key, t[2].value, bytes(t[2].raw_value)) == (None, None, b"\xff\xfe")
+    assert (t[3].key, t[3].value, t[3].raw_value) == (None, None, None)
+    n = {r.offset: r for r in decode_log(log, key_as="long", value_as="long").collect()}
+    assert (n[4].key, n[4].value) == (5, -(2 ** 63))
+    assert (n[5].key, bytes(n[5].raw_key), n[5].value, bytes(n[5].raw_value)) == (None, b"\x01\x02", None, b"x")

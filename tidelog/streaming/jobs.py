@@ -82,6 +82,45 @@ def start_small_good_values(spark: SparkSession, source: str, output: str, rejec
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, output: str, rejects: str,
+                            checkpoint: str, refresh_lookup: bool = False, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Good tagged records named from the lookup table, written as output-log records.
+
+    The lookup table is built from the whole lookup changelog before the
+    stream starts. With ``refresh_lookup`` it is rebuilt at the start of
+    every micro-batch, so later batches see later names; rows already
+    written are never revised. Output records: the tagged key and the name
+    as UTF-8 bytes, plus item_id, partition and offset. Rejected tagged
+    records go to ``rejects`` with their reason.
+    """
+    from tidelog.operators.lookup import dimension_table
+    from tidelog.sources.logs import read_log
+
+    def build_table() -> DataFrame:
+        return dimension_table(read_log(spark, lookup_log))
+
+    fixed = None if refresh_lookup else build_table().cache()
+    if fixed is not None:
+        fixed.count()
+    c = classify_tagged(records_stream(spark, source, max_files_per_trigger))
+    c = c.select("key", "value", "partition", "offset", "key_text", "good", "number", "reject")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        dim = fixed if fixed is not None else build_table()
+        good = batch.filter(parsed_good())
+        named = good.join(dim, good["number"] == dim["id"]).select(
+            utf8_bytes(F.col("key_text")).alias("key"), utf8_bytes(F.col("name")).alias("value"),
+            F.col("number").alias("item_id"), "partition", "offset")
+        bad = batch.filter(F.col("reject").isNotNull()).select(
+            "partition", "offset", "key", "value", F.col("reject").alias("reason"))
+        _write_batch(named, output, batch_id)
+        _write_batch(bad, rejects, batch_id)
+
+    w = c.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
 def start_good_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running good counts per key, emitted as changed totals every 2.5 s.
