@@ -64,7 +64,8 @@ def lookup_as_of(records: DataFrame, lookup_log: DataFrame, record_key: str, tim
     intervals come from the changelog alone, so the join is an equi-join on
     the id with a range condition, and the record side is never grouped.
     """
-    decoded = decode_lookup_log(lookup_log).filter(F.col("id").isNotNull()).distinct()
+    decoded = (decode_lookup_log(lookup_log).filter(F.col("id").isNotNull())
+               .select("id", "name", "timestamp", "offset", "partition").distinct())
     w = Window.partitionBy("id").orderBy("timestamp", "offset", "partition")
     intervals = (decoded.withColumn("valid_to", F.lead("timestamp").over(w))
                  .filter(F.col("name").isNotNull())

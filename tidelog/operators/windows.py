@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.operators.aggregates import DEFAULT_RANGE, running_max
+from tidelog.session import checkpoint_root
 
 # Event types the activity report counts, in report order.
 REPORTED_TYPES = ("page_view", "click", "purchase")
@@ -41,10 +42,14 @@ def fill_indexes(agg: DataFrame, k: str, fill: dict[str, object]) -> DataFrame:
 
     The index range is cut into blocks that are spread over tasks before
     each block is expanded, so a long span never lands in one task. Missing
-    rows take the ``fill`` values.
+    rows take the ``fill`` values. ``agg`` is computed when this is called.
     """
     spark = agg.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The aggregate feeds both the bounds and the join; it is one row per
+    # index, so it is computed once and saved to the checkpoint folder.
+    checkpoint_root(spark)
+    agg = agg.checkpoint(eager=True)
     bounds = agg.agg(F.min(k).alias("_lo"), F.max(k).alias("_hi"))
     blocks = bounds.select(
         "_lo", "_hi",
