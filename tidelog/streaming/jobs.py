@@ -220,6 +220,77 @@ def start_watermark_good_counts(spark: SparkSession, source: str, output: str, c
     return q.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+# Output of the grace rule per counted record, and the state per log partition.
+_GRACE_SCHEMA = ("key string, partition int, offset bigint, timestamp timestamp, window_start timestamp, "
+                 "window_end timestamp, stream_time timestamp, dropped boolean")
+_GRACE_STATE = "stream_time_us bigint"
+
+
+def _grace_rule(width_us: int, grace_us: int):
+    """The per-partition grace rule over one micro-batch of one log partition."""
+    import pandas as pd
+
+    def apply(key, frames, state):
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values("offset", kind="stable")
+        ts = pdf["ts_us"].astype("int64")
+        before = state.get[0] if state.exists else None
+        run = ts.cummax()
+        if before is not None:
+            run = run.clip(lower=before)
+        start = (ts // width_us) * width_us
+        out = pd.DataFrame({
+            "key": pdf["key"].values, "partition": pdf["partition"].values, "offset": pdf["offset"].values,
+            "timestamp": pd.to_datetime(ts.values, unit="us", utc=True),
+            "window_start": pd.to_datetime(start.values, unit="us", utc=True),
+            "window_end": pd.to_datetime((start + width_us).values, unit="us", utc=True),
+            "stream_time": pd.to_datetime(run.values, unit="us", utc=True),
+            "dropped": (start + width_us + grace_us <= run).values,
+        })
+        state.update((int(run.iloc[-1]),))
+        yield out
+
+    return apply
+
+
+def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str, checkpoint: str,
+                       width_seconds: int = 5, grace_seconds: int = 1, trigger: dict | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The exact grace rule on a stream, keeping each log partition's stream time.
+
+    Stream time per log partition (the largest timestamp of counted good
+    records so far, in offset order) is state in the checkpoint, so a
+    restarted query continues where it stopped. Each micro-batch writes the
+    records it keeps and the ones it drops; ``read_grace_counts`` turns the
+    kept records into counts per key and window. A group is one log
+    partition's records in one micro-batch, bounded by the trigger size;
+    micro-batches are assumed to arrive in offset order.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    c = classify_tagged(records_stream(spark, source, max_files_per_trigger)).filter(counted_good())
+    rows = c.select(F.col("key_text").alias("key"), "partition", "offset",
+                    F.unix_micros("timestamp").alias("ts_us"))
+    marked = rows.groupBy("partition").applyInPandasWithState(
+        _grace_rule(width_seconds * 1_000_000, grace_seconds * 1_000_000),
+        _GRACE_SCHEMA, _GRACE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.filter(~F.col("dropped")).drop("dropped"), kept, batch_id)
+        _write_batch(batch.filter(F.col("dropped")).drop("dropped"), dropped, batch_id)
+
+    w = marked.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def read_grace_counts(spark: SparkSession, kept: str) -> DataFrame:
+    """Counts per key and window from the records a grace stream kept."""
+    return (spark.read.parquet(kept).groupBy("key", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("good_count")))
+
+
 def start_hourly_users(spark: SparkSession, source: str, output: str, checkpoint: str,
                        lateness: str = "1 hour", rsd: float = 0.01, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
