@@ -141,6 +141,45 @@ def start_good_counts(spark: SparkSession, source: str, output: str, checkpoint:
     return w.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
 
 
+def start_key_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+                     what: str = "records", trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """All-time counts per key as a stream of changed totals.
+
+    ``what='records'``: tagged records per key as stored bytes, null keys and
+    deletes ignored. ``what='tumbling'``: counted good records per key and
+    5 s window of record time (windows are dropped from state once the
+    watermark passes them). Each micro-batch writes the changed rows with
+    its batch id; the last row per key (and window) is the current total.
+    """
+    recs = records_stream(spark, source, max_files_per_trigger)
+    if what == "records":
+        counts = (recs.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+                  .groupBy("key").agg(F.count(F.lit(1)).alias("records")))
+    elif what == "tumbling":
+        c = classify_tagged(recs).filter(counted_good())
+        counts = (c.groupBy(F.col("key_text").alias("key"), F.window("timestamp", "5 seconds").alias("w"))
+                  .agg(F.count(F.lit(1)).alias("good_count"))
+                  .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "good_count"))
+    else:
+        raise ValueError(f"what must be 'records' or 'tumbling', not {what!r}")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, batch_id)
+
+    w = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
+
+
+def read_current_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """The last total per key (and window) from a changed-totals output."""
+    recs = spark.read.parquet(output).drop("batch")
+    value_cols = [c for c in recs.columns if c not in (*keys, "batch_id")]
+    latest = recs.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in value_cols])
+
+
 def read_count_log(spark: SparkSession, output: str) -> DataFrame:
     """Current totals from a count output log: the last record per key."""
     recs = spark.read.parquet(output)
