@@ -197,9 +197,18 @@ def start_activity_report(spark: SparkSession, source: str, output: str, checkpo
     (interval, user) with the type counts, then per interval. An interval is
     written once the watermark (largest record time minus ``lateness``)
     passes its end; records arriving after that are not counted. Idle
-    intervals have no rows here (the batch report fills them).
+    intervals have no rows here (the batch report fills them). Stage counts
+    (read, null_payload, unreadable, reported_type, with_user) appear in each
+    micro-batch's progress under ``activity_report``.
     """
-    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger, dedup_delay=lateness))
+    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger, dedup_delay=lateness),
+                        skip_null=False)
+    nn = F.col("value").isNotNull()
+    ev, _ = stream_tap(ev, "activity_report", [
+        ("read", F.lit(True)), ("null_payload", ~nn), ("unreadable", nn & ~F.col("readable")),
+        ("reported_type", nn & F.col("event_type").isin(*REPORTED_TYPES)),
+        ("with_user", nn & F.col("user_id").isNotNull())])
+    ev = ev.filter(nn)
     w = F.window("timestamp", f"{seconds} seconds")
     per_user = ev.groupBy(w.alias("window"), F.col("user_id")).agg(
         *[F.count_if(F.col("event_type") == t).alias(t) for t in REPORTED_TYPES])
