@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL returns (as a multiset).
+"""Each job that has SQL stating its result returns exactly what the SQL returns (as a multiset).
 
 Runs on the smallest tables and on the copy with nulls, repeated rows and
 repeated keys.
@@ -56,7 +56,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder_fixture", ["sf_small", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, request, folder_fixture, job, sql):
+def test_job_equals_its_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
     got = job(spark, folder).collect()
     want = _duck(folder).sql(sql).fetchall()

@@ -2,5 +2,5 @@
 
 Each job takes the session and the folder that holds the Parquet tables
 (``<root>/<table>.parquet``) and returns a DataFrame; nothing runs until an
-action. Reference SQL beside a job states its result for tests.
+action. SQL constants beside a job state its result (DuckDB dialect) for tests.
 """
