@@ -28,7 +28,7 @@ from tidelog.sources.logs import read_log_stream
 DEFAULT_DEDUP_DELAY = "7 days"
 
 
-def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+def records_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None,
                    dedup_delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """A log folder as a stream of records, each (partition, offset) once.
 
@@ -36,10 +36,12 @@ def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     state for a record is dropped once the watermark (newest record time
     minus ``dedup_delay``) passes it; a record older than the watermark when
     it arrives is dropped as late. A log source that never repeats records
-    (a broker) needs no de-duplication: pass ``dedup_delay=None``.
+    (a broker) needs no de-duplication: pass ``dedup_delay=None``. ``path``
+    may also be a streaming frame in the envelope schema, such as
+    ``sources.read_kafka_stream``.
     """
     configure(spark)
-    s = read_log_stream(spark, path, max_files_per_trigger)
+    s = path if isinstance(path, DataFrame) else read_log_stream(spark, path, max_files_per_trigger)
     if dedup_delay is None:
         return s
     return s.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
