@@ -368,23 +368,44 @@ def start_events_ingest(spark: SparkSession, source: str, accepted: str, rejects
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def start_latest_table(spark: SparkSession, source: str, table: str, checkpoint: str,
+def _table_records(stream: DataFrame, kind: str) -> tuple[DataFrame, str, str]:
+    """Changelog records of a table kind, with its key and value column names."""
+    if kind == "raw":
+        s = stream.filter(F.col("key").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
+        return s, "key", "value"
+    if kind == "good":
+        from tidelog.plans.tagged import good_changelog
+        return good_changelog(classify_tagged(stream)), "key", "value"
+    if kind == "lookup":
+        from tidelog.operators.lookup import decode_lookup_log
+        d = decode_lookup_log(stream).filter(F.col("id").isNotNull())
+        return d.select("id", "name", "partition", "offset", "timestamp"), "id", "name"
+    raise ValueError(f"kind must be 'raw', 'good' or 'lookup', not {kind!r}")
+
+
+def start_latest_table(spark: SparkSession, source: str, table: str, checkpoint: str, kind: str = "raw",
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a latest-value table of a log as versioned snapshots, one per micro-batch.
 
-    Each micro-batch merges its records into the previous snapshot (upserts
-    and deletes by key, latest offset then partition wins) and writes the
-    result as ``version=<batch id>``. Readers use ``read_latest_table``,
-    which picks the newest complete version. Replaying a batch rewrites its
-    own version from the same inputs, so the table does not change.
+    ``kind``: 'raw' keeps stored key and value bytes; 'good' keeps the
+    filtered, mapped tagged table (a failing update deletes); 'lookup' keeps
+    the id-to-name lookup table (undecodable names delete). Each micro-batch
+    merges its records into the previous snapshot (latest offset, then
+    partition, wins; deletes remove keys) and writes ``version=<batch id>``.
+    Readers use ``read_latest_table``, which picks the newest committed
+    version. Replaying a batch rewrites its own version from the same
+    inputs, so the table does not change.
     """
-    s = records_stream(spark, source, max_files_per_trigger).filter(F.col("key").isNotNull())
-    s = s.select("key", "value", "partition", "offset", "timestamp")
+    s, key, value = _table_records(records_stream(spark, source, max_files_per_trigger), kind)
+    carry = [c for c in s.columns if c != key]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = _previous_version(spark, table, batch_id)
-        changes = table_latest(batch, keep_deletes=True)
-        merged = changes.filter(F.col("value").isNotNull()) if prev is None else merge_latest(prev, changes)
+        changes = table_latest(batch, key=key, carry=carry, value=value, keep_deletes=True)
+        if prev is None:
+            merged = changes.filter(F.col(value).isNotNull())
+        else:
+            merged = merge_latest(prev, changes, key=key, carry=carry, value=value)
         merged.write.mode("overwrite").parquet(os.path.join(table, f"version={batch_id}"))
         spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite").parquet(
             os.path.join(table, "_committed", f"version={batch_id}"))
@@ -393,6 +414,23 @@ def start_latest_table(spark: SparkSession, source: str, table: str, checkpoint:
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+def start_good_changelog(spark: SparkSession, source: str, output: str, checkpoint: str,
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The filtered, mapped tagged table's change stream written as an output log.
+
+    Records: UTF-8 key bytes, the mapped value as UTF-8 bytes or null for a
+    delete, with partition and offset. The file sink commits each
+    micro-batch once, so a restart neither loses nor repeats a change.
+    """
+    from tidelog.plans.tagged import good_changelog
+    cl = good_changelog(classify_tagged(records_stream(spark, source, max_files_per_trigger)))
+    out = cl.select(utf8_bytes(F.col("key")).alias("key"), utf8_bytes(F.col("value")).alias("value"),
+                    "partition", "offset")
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
+         .option("checkpointLocation", checkpoint))
+    return q.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
 def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     marker = os.path.join(table, "_committed")
     try:
