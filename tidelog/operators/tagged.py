@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.binary import is_utf8, utf8_or_null
 from tidelog.functions.tags import GOOD_TAG, has_tag, parse_long_strict, text_after_first_dash
+from tidelog.operators.tables import table_filter, table_map_values, table_to_changelog
 
 # Default bound of filter_below: values strictly below it are kept.
 DEFAULT_LIMIT = 100
@@ -77,3 +78,17 @@ def parsed_good() -> Column:
 def counted_good() -> Column:
     """Predicate: good, parsed and with a usable (valid UTF-8) key."""
     return parsed_good() & F.col("key_text").isNotNull()
+
+
+def good_changelog(classified: DataFrame) -> DataFrame:
+    """The tagged log as a filtered, mapped table's change stream.
+
+    Keys that are null or not UTF-8 are dropped; a value that is missing,
+    undecodable or lacks 'good-' becomes a delete; other values become the
+    text after their first dash.
+    """
+    cl = classified.select(F.col("key_text").alias("key"), F.col("text").alias("value"),
+                           "partition", "offset", "timestamp")
+    cl = table_to_changelog(cl)
+    cl = table_filter(cl, has_tag(F.col("value")))
+    return table_map_values(cl, text_after_first_dash)

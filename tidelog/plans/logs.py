@@ -7,7 +7,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog.operators.audit import (
     backlog, invalid_utf8_fields, keys_in_many_partitions as _keys_in_many_partitions,

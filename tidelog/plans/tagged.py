@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.binary import long_to_be8, utf8_bytes
-from tidelog.functions.tags import has_tag, text_after_first_dash
 from tidelog.operators.aggregates import count_by_key, running_count
 from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
-from tidelog.operators.tables import (
-    coalesce_changes, merge_latest, table_filter, table_latest, table_map_values,
-    table_to_changelog,
-)
+from tidelog.operators.sizing import broadcast_if_small
+from tidelog.operators.tables import coalesce_changes, merge_latest, table_latest
 from tidelog.operators.tagged import (
-    DEFAULT_LIMIT, classify_tagged, counted_good, filter_below, parsed_good,
+    DEFAULT_LIMIT, classify_tagged, counted_good, filter_below, good_changelog, parsed_good,
 )
 from tidelog.operators.tap import stage_counts
 from tidelog.operators.windows import (
@@ -29,7 +26,6 @@ from tidelog.operators.windows import (
 from tidelog.plans.common import log, table
 from tidelog.sources.logs import records
 from tidelog.sources.positions import group_positions, resume_records
-from tidelog.operators.sizing import broadcast_if_small
 
 TAGGED = "tagged_log"
 LOOKUP = "lookup_log"
@@ -164,20 +160,6 @@ def good_values_named_current(spark: SparkSession, root: str) -> DataFrame:
                     F.col("valid_from").alias("name_since"))
 
 
-def good_changelog(classified: DataFrame) -> DataFrame:
-    """The tagged log as a filtered, mapped table's change stream.
-
-    Keys that are null or not UTF-8 are dropped; a value that is missing,
-    undecodable or lacks 'good-' becomes a delete; other values become the
-    text after their first dash.
-    """
-    cl = classified.select(F.col("key_text").alias("key"), F.col("text").alias("value"),
-                           "partition", "offset", "timestamp")
-    cl = table_to_changelog(cl)
-    cl = table_filter(cl, has_tag(F.col("value")))
-    return table_map_values(cl, text_after_first_dash)
-
-
 def good_table_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Change stream of the filtered, mapped tagged table (deletes as null values)."""
     cl = good_changelog(_classified(spark, root))

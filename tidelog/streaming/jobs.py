@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.operators.events import accepted_events, classify_strict, decode_lenient, rejected_events
 from tidelog.operators.tables import merge_latest, table_latest
-from tidelog.operators.tagged import DEFAULT_LIMIT, classify_tagged, counted_good, parsed_good
+from tidelog.operators.tagged import DEFAULT_LIMIT, classify_tagged, counted_good, good_changelog, parsed_good
 from tidelog.operators.tap import stream_tap
 from tidelog.operators.windows import REPORTED_TYPES
 from tidelog.session import configure
@@ -374,7 +374,6 @@ def _table_records(stream: DataFrame, kind: str) -> tuple[DataFrame, str, str]:
         s = stream.filter(F.col("key").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
         return s, "key", "value"
     if kind == "good":
-        from tidelog.plans.tagged import good_changelog
         return good_changelog(classify_tagged(stream)), "key", "value"
     if kind == "lookup":
         from tidelog.operators.lookup import decode_lookup_log
@@ -422,7 +421,6 @@ def start_good_changelog(spark: SparkSession, source: str, output: str, checkpoi
     delete, with partition and offset. The file sink commits each
     micro-batch once, so a restart neither loses nor repeats a change.
     """
-    from tidelog.plans.tagged import good_changelog
     cl = good_changelog(classify_tagged(records_stream(spark, source, max_files_per_trigger)))
     out = cl.select(utf8_bytes(F.col("key")).alias("key"), utf8_bytes(F.col("value")).alias("value"),
                     "partition", "offset")
