@@ -307,7 +307,7 @@ def _grace_rule(width_us: int, grace_us: int):
 
 def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str, checkpoint: str,
                        width_seconds: int = 5, grace_seconds: int = 1, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = 16) -> StreamingQuery:
     """The exact grace rule on a stream, keeping each log partition's stream time.
 
     Stream time per log partition (the largest timestamp of counted good
@@ -315,8 +315,10 @@ def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str
     restarted query continues where it stopped. Each micro-batch writes the
     records it keeps and the ones it drops; ``read_grace_counts`` turns the
     kept records into counts per key and window. A group is one log
-    partition's records in one micro-batch, bounded by the trigger size;
-    micro-batches are assumed to arrive in offset order.
+    partition's records in one micro-batch, so ``max_files_per_trigger``
+    (or ``maxOffsetsPerTrigger`` on a broker source) bounds it, also when a
+    restarted query catches up; micro-batches are assumed to arrive in
+    offset order.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
