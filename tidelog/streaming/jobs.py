@@ -358,13 +358,29 @@ def start_hourly_users(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def start_events_ingest(spark: SparkSession, source: str, accepted: str, rejects: str, checkpoint: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Strict ingest as a stream: typed events to one folder, rejects with reasons to another."""
+                        lookup_log: str | None = None, named: str | None = None, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Strict ingest as a stream: typed events to one folder, rejects with reasons to another.
+
+    With ``lookup_log`` and ``named``, accepted events whose item id is a
+    live lookup id are also written to ``named`` with the item's name; the
+    lookup table is built once, before the stream starts.
+    """
     c = classify_strict(records_stream(spark, source, max_files_per_trigger))
+    dim = None
+    if lookup_log is not None and named is not None:
+        from tidelog.operators.lookup import dimension_table
+        from tidelog.sources.logs import read_log
+        dim = dimension_table(read_log(spark, lookup_log)).cache()
+        dim.count()
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(accepted_events(batch), accepted, batch_id)
+        ok = accepted_events(batch)
+        _write_batch(ok, accepted, batch_id)
         _write_batch(rejected_events(batch), rejects, batch_id)
+        if dim is not None:
+            j = ok.join(dim, ok["item_id"].cast("bigint") == dim["id"])
+            _write_batch(j.select("partition", "offset", "user_id", "event_type", "item_id", "name"), named, batch_id)
 
     w = c.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
