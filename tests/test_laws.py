@@ -79,3 +79,18 @@ def test_kafka_options():
     from tidelog.sources.logs import kafka_options
     o = kafka_options("h:9092", "activity")
     assert o == {"kafka.bootstrap.servers": "h:9092", "subscribe": "activity", "startingOffsets": "earliest"}
+
+
+def test_merge_into_saved_snapshot_is_repeatable(spark, odd_dir):
+    from tidelog.plans import tagged
+    from tidelog.sources.versioned import merge_into, read_latest_table, read_version
+    table = os.path.join(tempfile.mkdtemp(prefix="tidelog-table-"), "latest")
+    log = read_log(spark, f"{odd_dir}/tagged_log.parquet").filter(F.col("key").isNotNull())
+    cut = F.col("offset") < 60000
+    assert merge_into(spark, table, log.filter(cut)) == 0
+    changes = log.filter(~cut)
+    assert merge_into(spark, table, changes) == 1
+    assert merge_into(spark, table, changes) == 2
+    want = bag(tagged.latest_value_per_key(spark, odd_dir).collect())
+    assert bag(read_latest_table(spark, table).collect()) == want
+    assert bag(read_version(spark, table, 1).collect()) == want

@@ -16,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.operators.events import accepted_events, classify_strict, decode_lenient, rejected_events
-from tidelog.operators.tables import merge_latest, table_latest
 from tidelog.operators.tagged import DEFAULT_LIMIT, classify_tagged, counted_good, good_changelog, parsed_good
 from tidelog.operators.tap import stream_tap
 from tidelog.operators.windows import REPORTED_TYPES
 from tidelog.session import configure
 from tidelog.sources.logs import read_log_stream
+from tidelog.sources.versioned import merge_into, read_latest_table
 
 # How far behind the newest record time a record may be and still be read
 # (and its copies recognised); record identities are held in state that long.
@@ -417,15 +417,7 @@ def start_latest_table(spark: SparkSession, source: str, table: str, checkpoint:
     carry = [c for c in s.columns if c != key]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_version(spark, table, batch_id)
-        changes = table_latest(batch, key=key, carry=carry, value=value, keep_deletes=True)
-        if prev is None:
-            merged = changes.filter(F.col(value).isNotNull())
-        else:
-            merged = merge_latest(prev, changes, key=key, carry=carry, value=value)
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"version={batch_id}"))
-        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite").parquet(
-            os.path.join(table, "_committed", f"version={batch_id}"))
+        merge_into(spark, table, batch, key=key, carry=carry, value=value, version=batch_id)
 
     w = s.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
@@ -447,25 +439,3 @@ def start_good_changelog(spark: SparkSession, source: str, output: str, checkpoi
     return q.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
-    marker = os.path.join(table, "_committed")
-    try:
-        rows = spark.read.parquet(marker).select("version").collect()
-    except Exception:
-        return []
-    return sorted(r.version for r in rows)
-
-
-def _previous_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in _committed_versions(spark, table) if v < batch_id]
-    if not older:
-        return None
-    return spark.read.parquet(os.path.join(table, f"version={older[-1]}"))
-
-
-def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed snapshot of a table kept by ``start_latest_table``."""
-    versions = _committed_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(os.path.join(table, f"version={versions[-1]}"))
