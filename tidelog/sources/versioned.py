@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators.tables import ORDER, merge_latest, table_latest
@@ -19,12 +20,12 @@ from tidelog.operators.tables import ORDER, merge_latest, table_latest
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Committed version numbers of a table, oldest first (a small list)."""
     marker = os.path.join(table, "_committed")
-    if not os.path.isdir(marker) and "://" not in marker:
-        return []
     try:
         rows = spark.read.parquet(marker).select("version").collect()
-    except Exception:
-        return []
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return []
+        raise
     return sorted(r.version for r in rows)
 
 
