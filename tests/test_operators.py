@@ -216,3 +216,26 @@ def test_decode_log_text_and_long(spark):
     n = {r.offset: r for r in decode_log(log, key_as="long", value_as="long").collect()}
     assert (n[4].key, n[4].value) == (5, -(2 ** 63))
     assert (n[5].key, bytes(n[5].raw_key), n[5].value, bytes(n[5].raw_value)) == (None, b"\x01\x02", None, b"x")
+
+
+def test_lookup_as_of_follows_renames_and_deletes(spark):
+    from tidelog.operators.lookup import lookup_as_of
+    def be(n):
+        return n.to_bytes(8, "big", signed=True)
+    # lookup changes made up for the test: id 1 named a, renamed b, deleted, re-added as c
+    lk = spark.createDataFrame([(be(1), b"a", "item-names", 0, 0, ts(10)), (be(1), b"b", "item-names", 0, 1, ts(20)),
+                                (be(1), None, "item-names", 0, 2, ts(30)), (be(1), b"c", "item-names", 0, 3, ts(40)),
+                                (be(2), b"z", "item-names", 0, 4, ts(1))], ENVELOPE)
+    recs = spark.createDataFrame([(1, t, t) for t in (5, 15, 25, 35, 45)] + [(2, 50, 50), (3, 50, 51)],
+                                 "item_id long, sec long, offset long").withColumn("timestamp", F.timestamp_seconds("sec"))
+    got = {(r.item_id, r.sec): r.name for r in lookup_as_of(recs, lk, "item_id").collect()}
+    assert got == {(1, 15): "a", (1, 25): "b", (1, 45): "c", (2, 50): "z"}
+
+
+def test_coalesce_changes_keeps_last_change_per_interval(spark):
+    from tidelog.operators.tables import coalesce_changes
+    rows = [("k", "1", 0, 0, 0.1), ("k", "2", 0, 1, 0.2), ("k", None, 0, 2, 3.0), ("j", "x", 1, 0, 0.3)]
+    df = spark.createDataFrame([(k, v, p, o, ts(s)) for k, v, p, o, s in rows],
+                               "key string, value string, partition int, offset long, timestamp timestamp")
+    got = bag((r.key, r.value, r.offset) for r in coalesce_changes(df).collect())
+    assert got == bag([("k", "2", 1), ("k", None, 2), ("j", "x", 0)])
