@@ -43,6 +43,15 @@ def table_latest(changelog: DataFrame, key: str | Sequence[str] = "key",
     return out
 
 
+def order_key(offset: str = "offset", partition: str = "partition") -> Column:
+    """(offset, partition) packed into one DECIMAL(38,0) that sorts the same way.
+
+    Partitions are non-negative 32-bit integers. A fixed-width ordering lets
+    ``max_by`` of fixed-width columns run as a hash aggregate.
+    """
+    return F.col(offset).cast("decimal(38,0)") * F.lit(2 ** 32) + F.col(partition).cast("decimal(38,0)")
+
+
 def table_filter(changelog: DataFrame, predicate: Column, value: str = "value") -> DataFrame:
     """Filter a table as a changelog: a failing update becomes a delete.
 

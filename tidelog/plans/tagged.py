@@ -15,7 +15,7 @@ from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.operators.aggregates import count_by_key, running_count
 from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
 from tidelog.operators.sizing import broadcast_if_small
-from tidelog.operators.tables import coalesce_changes, merge_latest, table_latest
+from tidelog.operators.tables import coalesce_changes, merge_latest, order_key, table_latest
 from tidelog.operators.tagged import (
     DEFAULT_LIMIT, classify_tagged, counted_good, filter_below, good_changelog, parsed_good,
 )
@@ -349,13 +349,15 @@ SELECT key, value, partition, "offset", timestamp FROM r WHERE rn = 1 AND value
 
 def deleted_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys whose latest record is a delete, when it happened, and whether they ever had a value."""
-    t = log(spark, root, TAGGED).filter(F.col("key").isNotNull())
-    latest = F.max_by(F.struct(F.col("value").isNull().alias("deleted"), "partition", "offset", "timestamp"),
-                      F.struct("offset", "partition"))
-    agg = t.groupBy("key").agg(latest.alias("l"), F.max(F.col("value").isNotNull()).alias("had_value"))
-    return agg.filter(F.col("l.deleted")).select(
-        "key", F.col("l.partition").alias("partition"), F.col("l.offset").alias("offset"),
-        F.col("l.timestamp").alias("deleted_at"), "had_value")
+    t = log(spark, root, TAGGED).filter(F.col("key").isNotNull()).withColumn("_order", order_key())
+    # every carried column is fixed-width, so this stays a hash aggregate
+    agg = t.groupBy("key").agg(
+        F.max_by(F.col("value").isNull(), "_order").alias("deleted"),
+        F.max_by("partition", "_order").alias("partition"),
+        F.max_by("offset", "_order").alias("offset"),
+        F.max_by("timestamp", "_order").alias("deleted_at"),
+        F.max(F.col("value").isNotNull()).alias("had_value"))
+    return agg.filter(F.col("deleted")).select("key", "partition", "offset", "deleted_at", "had_value")
 
 
 DELETED_KEYS_SQL = """
