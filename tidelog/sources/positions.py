@@ -25,7 +25,7 @@ def group_positions(offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
             .select("partition", "committed_offset").distinct())
 
 
-def resume_records(log: DataFrame, positions: DataFrame) -> DataFrame:
+def resume_records(log: DataFrame, positions: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Records a group reads after a restart.
 
     In a partition with a saved position: the records at or past it (a
@@ -33,7 +33,7 @@ def resume_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     none: every record, from the earliest. ``positions`` has one row per
     partition, so it is broadcast when its checked size allows.
     """
-    pos = broadcast_if_small(positions)
+    pos = broadcast_if_small(positions) if max_broadcast_rows is None else broadcast_if_small(positions, max_broadcast_rows)
     j = log.join(pos, "partition", "left")
     return (j.filter(F.col("committed_offset").isNull()
                      | (F.col("offset") >= F.col("committed_offset")))
