@@ -12,11 +12,15 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Recommended settings for sessions built here: UTC times, and adaptive
-# execution re-planning joins and skewed partitions from runtime sizes.
+# Recommended settings for sessions built here: UTC times, adaptive
+# execution re-planning joins and skewed partitions from runtime sizes, and
+# streaming state (record ids, counts, windows) kept in RocksDB, which spills
+# to disk instead of holding every key in executor memory.
 JOB_CONF = {
     **REQUIRED_CONF,
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

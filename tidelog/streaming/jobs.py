@@ -317,8 +317,9 @@ def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str
     kept records into counts per key and window. A group is one log
     partition's records in one micro-batch, so ``max_files_per_trigger``
     (or ``maxOffsetsPerTrigger`` on a broker source) bounds it, also when a
-    restarted query catches up; micro-batches are assumed to arrive in
-    offset order.
+    restarted query catches up. Micro-batches must arrive in offset order:
+    a file stream reads files by modification time, so exported files
+    should be written in offset order.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
