@@ -94,3 +94,10 @@ def test_merge_into_saved_snapshot_is_repeatable(spark, odd_dir):
     want = bag(tagged.latest_value_per_key(spark, odd_dir).collect())
     assert bag(read_latest_table(spark, table).collect()) == want
     assert bag(read_version(spark, table, 1).collect()) == want
+
+
+def test_catalogue_lists_every_job():
+    from tidelog.jobs import catalogue
+    jobs = catalogue()
+    assert len(jobs) == 51
+    assert "good_changelog" not in jobs and "small_good_values" in jobs
