@@ -424,6 +424,28 @@ def start_latest_table(spark: SparkSession, source: str, table: str, checkpoint:
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+def start_good_changelog_coalesced(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                   trigger: dict | None = None, max_files_per_trigger: int | None = None
+                                   ) -> StreamingQuery:
+    """The filtered, mapped tagged table emitted as one update per changed key per trigger.
+
+    The latest change per key (offset, then partition) is state; each
+    trigger (2.5 s by default) writes the keys that changed, deletes as null
+    values, with the batch id. The last row per key is the table's content.
+    """
+    cl = good_changelog(classify_tagged(records_stream(spark, source, max_files_per_trigger)))
+    latest = cl.groupBy("key").agg(F.max_by(F.struct("value", "partition", "offset"),
+                                            F.struct("offset", "partition")).alias("_l"))
+    out = latest.select("key", F.col("_l.value").alias("value"), F.col("_l.partition").alias("partition"),
+                        F.col("_l.offset").alias("offset"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, batch_id)
+
+    w = out.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
+
+
 def start_good_changelog(spark: SparkSession, source: str, output: str, checkpoint: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The filtered, mapped tagged table's change stream written as an output log.
