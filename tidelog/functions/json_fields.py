@@ -10,7 +10,7 @@ two wrappers give the same count.
 
 Repeated member names keep their last value; the session must have
 ``spark.sql.variant.allowDuplicateKeys`` set to true when the plan is built
-(``tidelog.session.JOB_CONF``).
+(``tidelog.session.configure`` sets it; the event operators call it).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tidelog.functions.binary import is_utf8
 
 _JSON_SPACE = " \t\n\r"
 
-# Spark's variant schema names for JSON integers, any JSON number.
+# The variant schema name Spark gives every JSON integer that fits in 64 bits.
 _INTEGER = "BIGINT"
 
 

@@ -58,14 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered; on a cluster an unset value is an error, because a folder
     local to one machine would not survive the loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
         return d
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     d = tempfile.mkdtemp(prefix="tidelog-ckpt-")
     spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    sc.setCheckpointDir(d)
     return d
