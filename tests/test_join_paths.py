@@ -35,3 +35,15 @@ def test_resume_records_beyond_the_broadcast_bound(spark, odd_dir):
     pos = group_positions(table(spark, odd_dir, "group_offsets"), "count-app", "tagged-values")
     got = resume_records(t, pos, max_broadcast_rows=0).collect()
     assert bag(got) == bag(_duck(odd_dir).sql(tagged.GROUP_RESUME_RECORDS_SQL).fetchall())
+
+
+def test_advanced_positions_leave_nothing_pending(spark, odd_dir):
+    from tidelog.sources.positions import advance_positions
+    t = log(spark, odd_dir, "tagged_log").select("partition", "offset", "key", "value", "timestamp").distinct()
+    offsets = table(spark, odd_dir, "group_offsets")
+    pos = group_positions(offsets, "count-app", "tagged-values")
+    read = resume_records(t, pos)
+    new = advance_positions(offsets, read, "count-app", "tagged-values")
+    assert new.count() == t.select("partition").distinct().count()
+    again = resume_records(t, group_positions(new, "count-app", "tagged-values"))
+    assert again.count() == 0

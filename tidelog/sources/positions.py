@@ -38,3 +38,20 @@ def resume_records(log: DataFrame, positions: DataFrame, max_broadcast_rows: int
     return (j.filter(F.col("committed_offset").isNull()
                      | (F.col("offset") >= F.col("committed_offset")))
             .drop("committed_offset"))
+
+
+def advance_positions(positions: DataFrame, processed: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """The group's positions after it has processed ``processed`` records.
+
+    Per partition the new position is one past the largest processed offset,
+    never behind the saved one; partitions with nothing processed keep
+    their saved position. The result has the columns of the positions table,
+    stamped with the time of the update, ready to replace the group's rows.
+    """
+    mine = positions.filter((F.col("group_id") == group_id) & (F.col("topic") == topic))
+    done = processed.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+    both = mine.select("partition", "committed_offset", "metadata").join(done, "partition", "full")
+    return both.select(
+        F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition",
+        F.greatest(F.col("committed_offset"), F.col("_next")).alias("committed_offset"),
+        F.current_timestamp().alias("committed_at"), F.col("metadata"))
