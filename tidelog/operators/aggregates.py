@@ -56,7 +56,14 @@ def _ranged(df: DataFrame, group: list[str], order_col: str, range_size: int, de
     exchange, so removing copies, the window and the per-range summary all
     use one shuffle of the rows.
     """
-    d = df.withColumn("_range", _range_of(order_col, range_size)).repartition(*group, "_range")
+    d = df.withColumn("_range", _range_of(order_col, range_size))
+    # Rows with a null group or order value join nothing later; dropping them
+    # here, before the exchange, keeps both consumers of this frame identical,
+    # so the exchange is computed once and reused.
+    keyed = F.col("_range").isNotNull()
+    for g in group:
+        keyed = keyed & F.col(g).isNotNull()
+    d = d.filter(keyed).repartition(*group, "_range")
     return d.distinct() if dedup else d
 
 
@@ -66,7 +73,8 @@ def running_count(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
     The first order column (an offset) is cut into ranges; the rank inside a
     (key, range) window plus the counts of the key's earlier ranges gives the
-    running count. ``dedup`` removes identical copies of rows first.
+    running count. ``dedup`` removes identical copies of rows first. Rows
+    with a null key or order value are dropped.
     """
     keys = [key] if isinstance(key, str) else list(key)
     d = _ranged(df, keys, order[0], range_size, dedup)
@@ -87,7 +95,8 @@ def running_max(df: DataFrame, group: Sequence[str], value: str, order: str = "o
     """Largest ``value`` among the group's rows at or before (or strictly before) each row.
 
     ``order`` must be unique within a group (after ``dedup`` removes
-    identical copies, if asked). Null when nothing precedes.
+    identical copies, if asked). Null when nothing precedes. Rows with a
+    null group or order value are dropped.
     """
     group = list(group)
     d = _ranged(df, group, order, range_size, dedup)
