@@ -67,3 +67,29 @@ def test_strict_cases(log):
     acc = {r.offset: r for r in accepted_events(c).collect()}
     assert (acc[0].event_type, acc[0].user_id, acc[0].item_id, acc[0].timestamp) == ("click", 1, 2, 3.5)
     assert acc[21].timestamp == float("inf")
+
+
+# payload times made up for the test: (payload, floor of the timestamp member in seconds)
+TIME_CASES = [
+    ('{"timestamp":1772409601.311}', 1772409601),
+    ('{"timestamp":1772409601}', 1772409601),
+    ('{"timestamp":2.9999999999999999999}', 2),
+    ('{"timestamp":-0.5}', -1),
+    ('{"timestamp":-2}', -2),
+    ('{"timestamp":1e2}', 100),
+    ('{"timestamp":1.5E1}', 15),
+    ('{"timestamp":"5"}', None),
+    ('{"timestamp":null}', None),
+    ('{"timestamp":1,"timestamp":7.5}', 7),
+    ('{"ts":1}', None),
+    ('[1,2,3,4]', None),
+    ('{"timestamp":1} x', None),
+]
+
+
+def test_payload_time_cases(spark):
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(b"1", p.encode(), "activity", 0, i, ts) for i, (p, _) in enumerate(TIME_CASES)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    got = {r.offset: r.payload_second for r in decode_lenient(log, with_payload_time=True).collect()}
+    assert [got[i] for i in range(len(TIME_CASES))] == [want for _, want in TIME_CASES]
