@@ -3,7 +3,8 @@
 Outputs that a plain file sink cannot express (two outputs from one input,
 update-mode totals, merged tables) are written from ``foreachBatch`` into
 one folder per micro-batch id, overwritten if the batch is replayed after a
-failure, which keeps them exactly-once.
+failure, which keeps them exactly-once. Outputs made of log records (key and
+value bytes) may instead name a Kafka topic by its writer options.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tidelog.operators.tap import stream_tap
 from tidelog.operators.windows import REPORTED_TYPES
 from tidelog.session import configure
 from tidelog.sources.logs import read_log_stream
+from tidelog.sources.publish import write_log
 from tidelog.sources.versioned import merge_into, read_latest_table
 
 # How far behind the newest record time a record may be and still be read
@@ -51,8 +53,18 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch={batch_id}")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+def _write_batch(df: DataFrame, output: str | dict, batch_id: int) -> None:
+    """Write one micro-batch's rows to an output.
+
+    A folder gets ``batch=<id>``, overwritten if the batch is replayed, so
+    the output is exactly-once. A dict of Kafka options sends the rows'
+    ``key`` and ``value`` to that topic; a replayed batch is sent again
+    (at-least-once), as with any Kafka producer.
+    """
+    if isinstance(output, dict):
+        write_log(df.select("key", "value"), kafka=output)
+    else:
+        df.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
 
 
 def start_small_good_values(spark: SparkSession, source: str, output: str, rejects: str, checkpoint: str,
