@@ -239,3 +239,11 @@ def test_coalesce_changes_keeps_last_change_per_interval(spark):
                                "key string, value string, partition int, offset long, timestamp timestamp")
     got = bag((r.key, r.value, r.offset) for r in coalesce_changes(df).collect())
     assert got == bag([("k", "2", 1), ("k", None, 2), ("j", "x", 0)])
+
+
+def test_stream_tap_counts_without_changing_rows(spark):
+    from tidelog.operators.tap import stream_tap
+    df = spark.createDataFrame([("good-1",), ("bad-2",), (None,), ("good-x",)], "text string")
+    tapped, obs = stream_tap(df, "tap", [("read", F.lit(True)), ("good", F.col("text").contains("good-"))])
+    assert bag(tapped.collect()) == bag(df.collect())
+    assert obs.get == {"read": 4, "good": 2}
