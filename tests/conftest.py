@@ -1,5 +1,3 @@
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
@@ -31,20 +29,3 @@ def sf_small():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_DIR, "odd")
-
-
-def norm(v):
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    return v
-
-
-def bag(rows):
-    from collections import Counter
-    return Counter(tuple(norm(x) for x in r) for r in rows)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 import brute
-from conftest import bag
+from helpers import bag
 from tidelog.plans import activity
 from tidelog.plans.tagged import LOOKUP_SNAPSHOT_SQL
 

@@ -2,7 +2,7 @@
 
 import duckdb
 
-from conftest import bag
+from helpers import bag
 from tidelog.plans import tagged
 from tidelog.plans.common import log, table
 from tidelog.sources.positions import group_positions, resume_records

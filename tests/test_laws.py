@@ -7,7 +7,7 @@ import tempfile
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import bag
+from helpers import bag
 from tidelog.functions.tags import has_tag, text_after_first_dash
 from tidelog.operators.lookup import decode_lookup_log
 from tidelog.operators.tables import table_filter, table_latest, table_map_values

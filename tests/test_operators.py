@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import bag
+from helpers import bag
 from tidelog.functions import long_from_be8, long_to_be8, parse_long_strict, text_after_first_dash
 from tidelog.operators.tables import merge_latest, table_filter, table_latest, table_map_values
 from tidelog.operators.tagged import classify_tagged, extract_suffix_long

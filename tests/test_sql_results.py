@@ -7,7 +7,7 @@ repeated keys.
 import duckdb
 import pytest
 
-from conftest import bag
+from helpers import bag
 from tidelog.plans import activity, logs, lookup, tagged
 
 TABLES = ["event_log", "tagged_log", "lookup_log", "outbound_events", "word_list", "group_offsets"]
