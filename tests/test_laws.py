@@ -99,5 +99,13 @@ def test_merge_into_saved_snapshot_is_repeatable(spark, odd_dir):
 def test_catalogue_lists_every_job():
     from tidelog.jobs import catalogue
     jobs = catalogue()
-    assert len(jobs) == 51
+    assert len(jobs) == 52
     assert "good_changelog" not in jobs and "small_good_values" in jobs
+
+
+def test_window_label_records_decode_back(spark, sf_small):
+    from tidelog.plans import tagged
+    recs = tagged.window_count_label_records(spark, sf_small).select(
+        F.col("key").cast("string").alias("label"), F.conv(F.hex("value"), 16, -10).cast("bigint").alias("n"))
+    want = tagged.window_count_labels(spark, sf_small).select("label", "good_count")
+    assert bag(recs.collect()) == bag(want.collect())

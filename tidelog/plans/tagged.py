@@ -328,6 +328,17 @@ def window_count_labels(spark: SparkSession, root: str) -> DataFrame:
                     "key", "window_start", "good_count")
 
 
+def window_count_label_records(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled window counts as output-log records: UTF-8 label key, 8-byte big-endian count.
+
+    Labels repeat across days and may collide between keys, so a reader
+    keeping the last record per label sees only one of them; the records
+    are for display, the labelled counts table is the source of truth.
+    """
+    labels = window_count_labels(spark, root)
+    return labels.select(utf8_bytes(F.col("label")).alias("key"), long_to_be8(F.col("good_count")).alias("value"))
+
+
 WINDOW_COUNT_LABELS_SQL = f"""
 WITH g AS ({GRACE_GOOD_COUNTS_SQL})
 SELECT key || ':' || strftime(window_end, '%H:%M:%S') AS label, key, window_start, good_count FROM g

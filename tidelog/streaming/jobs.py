@@ -282,6 +282,47 @@ def start_watermark_good_counts(spark: SparkSession, source: str, output: str, c
     return q.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+# Output of the running count per counted record, and the state per key.
+_UPDATES_SCHEMA = "key string, partition int, offset bigint, running_count bigint"
+_UPDATES_STATE = "count bigint"
+
+
+def _running_count_rule(key, frames, state):
+    """Number each key's records in (offset, partition) order, continuing its count."""
+    import pandas as pd
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["offset", "partition"], kind="stable")
+    before = state.get[0] if state.exists else 0
+    counts = before + pd.Series(range(1, len(pdf) + 1), dtype="int64")
+    state.update((int(counts.iloc[-1]),))
+    yield pd.DataFrame({"key": pdf["key"].values, "partition": pdf["partition"].values,
+                        "offset": pdf["offset"].values, "running_count": counts.values})
+
+
+def start_good_count_updates(spark: SparkSession, source: str, output: str, checkpoint: str,
+                             trigger: dict | None = None, max_files_per_trigger: int | None = 16
+                             ) -> StreamingQuery:
+    """The running good count per key at each counted record, as a stream.
+
+    Each key's total so far is state in the checkpoint, so after a restart
+    the numbering continues. A group is one key's records in one
+    micro-batch, so ``max_files_per_trigger`` (or ``maxOffsetsPerTrigger``)
+    bounds even a key that holds a large share of the log; micro-batches
+    must arrive in offset order.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    c = classify_tagged(records_stream(spark, source, max_files_per_trigger)).filter(counted_good())
+    rows = c.select(F.col("key_text").alias("key"), "partition", "offset")
+    out = rows.groupBy("key").applyInPandasWithState(
+        _running_count_rule, _UPDATES_SCHEMA, _UPDATES_STATE, "append", GroupStateTimeout.NoTimeout)
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
+         .option("checkpointLocation", checkpoint))
+    return q.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
+
+
 # Output of the grace rule per counted record, and the state per log partition.
 _GRACE_SCHEMA = ("key string, partition int, offset bigint, timestamp timestamp, window_start timestamp, "
                  "window_end timestamp, stream_time timestamp, dropped boolean")
