@@ -12,6 +12,9 @@ Subpackages:
   operators  DataFrame -> DataFrame building blocks.
   plans      Whole jobs over a folder of tables, one function per job.
   streaming  The same jobs as checkpointed Structured Streaming queries.
+
+``tidelog.jobs.catalogue()`` lists the batch jobs by name and
+``python -m tidelog`` runs one from the command line.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "session"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "session", "jobs"]
