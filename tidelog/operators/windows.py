@@ -63,17 +63,25 @@ def fill_indexes(agg: DataFrame, k: str, fill: dict[str, object]) -> DataFrame:
 
 
 def interval_report(events: DataFrame, k: Column, width_seconds: int,
-                    types: Sequence[str] = REPORTED_TYPES, fill_idle: bool = True) -> DataFrame:
+                    types: Sequence[str] = REPORTED_TYPES, fill_idle: bool = True,
+                    dedup: bool = False) -> DataFrame:
     """Per window: one count per listed event type and exact distinct users.
 
     ``events`` has ``event_type`` and ``user_id``; ``k`` is the window index
     of each event. Counts use exact matches, distinct users count non-null
     ids over events of every type. With ``fill_idle`` every window between
     the first and the last reports, idle ones with zeros.
+
+    With ``dedup`` identical copies of an event row are removed first. The
+    rows are hash-partitioned by (window, user) for that, which is also the
+    partitioning the exact distinct count groups by, so removing copies and
+    counting users share one exchange.
     """
+    d = events.withColumn("_k", k)
+    if dedup:
+        d = d.repartition("_k", "user_id").distinct()
     aggs = [F.count_if(F.col("event_type") == F.lit(t)).alias(t) for t in types]
-    agg = (events.withColumn("_k", k).groupBy("_k")
-           .agg(*aggs, F.count_distinct("user_id").alias("distinct_users")))
+    agg = d.groupBy("_k").agg(*aggs, F.count_distinct("user_id").alias("distinct_users"))
     if fill_idle:
         agg = fill_indexes(agg, "_k", {t: 0 for t in (*types, "distinct_users")})
     start, end = window_bounds(F.col("_k"), width_seconds)

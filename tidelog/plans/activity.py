@@ -41,8 +41,8 @@ def activity_interval_report(spark: SparkSession, root: str, seconds: int = REPO
     """Per 3 s interval of record time: page_view, click and purchase counts and
     exact distinct users, every interval from the first to the last, idle ones
     with zeros."""
-    ev = records(_lenient(spark, root).select("partition", "offset", "timestamp", "event_type", "user_id"))
-    return interval_report(ev, window_index(F.col("timestamp"), seconds), seconds)
+    ev = _lenient(spark, root).select("partition", "offset", "timestamp", "event_type", "user_id")
+    return interval_report(ev, window_index(F.col("timestamp"), seconds), seconds, dedup=True)
 
 
 def activity_report_payload_time(spark: SparkSession, root: str, seconds: int = REPORT_SECONDS) -> DataFrame:
@@ -51,11 +51,11 @@ def activity_report_payload_time(spark: SparkSession, root: str, seconds: int =
     Records whose payload has no numeric ``timestamp`` member are left out;
     the interval holding the number is found from its exact value.
     """
-    ev = records(_lenient(spark, root, with_payload_time=True)
-                 .filter(F.col("payload_second").isNotNull())
-                 .select("partition", "offset", "payload_second", "event_type", "user_id"))
+    ev = (_lenient(spark, root, with_payload_time=True)
+          .filter(F.col("payload_second").isNotNull())
+          .select("partition", "offset", "payload_second", "event_type", "user_id"))
     k = F.floor(F.col("payload_second") / F.lit(seconds)).cast("bigint")
-    return interval_report(ev, k, seconds)
+    return interval_report(ev, k, seconds, dedup=True)
 
 
 def distinct_users_total(spark: SparkSession, root: str) -> DataFrame:
