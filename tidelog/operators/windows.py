@@ -72,14 +72,15 @@ def interval_report(events: DataFrame, k: Column, width_seconds: int,
     ids over events of every type. With ``fill_idle`` every window between
     the first and the last reports, idle ones with zeros.
 
-    With ``dedup`` identical copies of an event row are removed first. The
-    rows are hash-partitioned by (window, user) for that, which is also the
-    partitioning the exact distinct count groups by, so removing copies and
-    counting users share one exchange.
+    With ``dedup`` identical copies of an event row are removed first, by an
+    exchange on the whole row (which holds the record identity, so it is
+    even). Partitioning by (window, user) instead would let one busy user in
+    one window fill a task; here the (window, user) step runs after a
+    map-side partial aggregation, which collapses such a pair first.
     """
     d = events.withColumn("_k", k)
     if dedup:
-        d = d.repartition("_k", "user_id").distinct()
+        d = d.distinct()
     aggs = [F.count_if(F.col("event_type") == F.lit(t)).alias(t) for t in types]
     agg = d.groupBy("_k").agg(*aggs, F.count_distinct("user_id").alias("distinct_users"))
     if fill_idle:
