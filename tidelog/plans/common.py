@@ -29,11 +29,16 @@ def log(spark: SparkSession, root: str, name: str, spread: bool = False) -> Data
     df = read_log(spark, table_path(root, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if _read_tasks(df) < cores:
             df = df.repartition(cores, "partition", "offset")
     return df
 
 
+def _read_tasks(df: DataFrame) -> int:
+    """Number of read tasks the scan of ``df`` plans (from its file splits)."""
+    return df.rdd.getNumPartitions()
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name``."""
     configure(spark)
