@@ -45,7 +45,8 @@ def decode_lenient(log: DataFrame, with_payload_time: bool = False, skip_null: b
 
 
 def classify_strict(log: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when accepted) and the four typed event columns.
+    """Add ``reason`` (null when accepted) and the typed fields ``event_type_``,
+    ``user_id_``, ``item_id_`` and ``timestamp_`` (see ``accepted_events``).
 
     Accepted: valid UTF-8 with exactly one JSON value, an object with a
     string ``event_type``, 32-bit integer ``user_id`` and ``item_id`` and a
