@@ -1,0 +1,28 @@
+"""The size check behind broadcasts."""
+
+import contextlib
+import io
+
+from tidelog.operators.sizing import broadcast_if_small
+
+
+def _plan(df):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("simple")
+    return buf.getvalue()
+
+
+def test_broadcast_only_within_the_bound(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        at_bound = big.join(broadcast_if_small(small, max_rows=10), "k")
+        over = big.join(broadcast_if_small(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" in _plan(at_bound)
+        assert "BroadcastHashJoin" not in _plan(over)
+        assert at_bound.count() == over.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
