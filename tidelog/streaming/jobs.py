@@ -67,7 +67,7 @@ def _write_batch(df: DataFrame, output: str | dict, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
 
 
-def start_small_good_values(spark: SparkSession, source: str, output: str, rejects: str, checkpoint: str,
+def start_small_good_values(spark: SparkSession, source: str, output: str | dict, rejects: str, checkpoint: str,
                             limit: int = DEFAULT_LIMIT, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Good values below ``limit`` as output-log records; rejects to their own folder.
@@ -96,7 +96,7 @@ def start_small_good_values(spark: SparkSession, source: str, output: str, rejec
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, output: str, rejects: str,
+def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, output: str | dict, rejects: str,
                             checkpoint: str, refresh_lookup: bool = False, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Good tagged records named from the lookup table, written as output-log records.
@@ -135,7 +135,7 @@ def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, o
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def start_good_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+def start_good_counts(spark: SparkSession, source: str, output: str | dict, checkpoint: str,
                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running good counts per key, emitted as changed totals every 2.5 s.
 
