@@ -247,3 +247,11 @@ def test_stream_tap_counts_without_changing_rows(spark):
     tapped, obs = stream_tap(df, "tap", [("read", F.lit(True)), ("good", F.col("text").contains("good-"))])
     assert bag(tapped.collect()) == bag(df.collect())
     assert obs.get == {"read": 4, "good": 2}
+
+
+def test_filter_contains_is_anywhere_and_case_sensitive(spark):
+    from tidelog.operators.tagged import filter_contains, filter_below
+    df = spark.createDataFrame([("good-1",), ("xgood-2",), ("GOOD-3",), (None,), ("bad-4",), ("a good-5 b",)], "text string")
+    assert sorted(r.text for r in filter_contains(df).collect()) == ["a good-5 b", "good-1", "xgood-2"]
+    nums = spark.createDataFrame([(99,), (100,), (-5,), (None,)], "number long")
+    assert sorted(r.number for r in filter_below(nums).collect()) == [-5, 99]
