@@ -30,6 +30,7 @@ def env(spark, rows):
     return spark.createDataFrame(data, ENVELOPE)
 
 
+# tagged values made up for the test, odd ones included
 @pytest.mark.parametrize("text,expected", [
     ("good-+5", 5), ("good-005", 5), ("good--5", -5), ("xgood-0", 0), ("good-", None), ("good-1.5", None),
     ("good- 5", None), ("not-good-5", None), ("good-9223372036854775808", None),
@@ -65,7 +66,7 @@ def test_be8_rejects_other_lengths(spark):
 
 
 def test_one_log_through_the_table_jobs(spark):
-    # offsets 0..7 of one partition; the value names each case
+    # a log made up for the test: offsets 0..7 of one partition
     log = env(spark, [("key1", "good-7", 0, 0, 1), ("key2", "bad-3", 0, 1, 2), ("key1", "good-99", 0, 2, 3),
                       ("key2", "good-100", 0, 3, 4), ("key1", "bad-5", 0, 4, 5), ("key3", "xgood-0", 0, 5, 6),
                       ("key3", "good--5", 0, 6, 7), (None, "good-69", 0, 7, 8)])
@@ -79,6 +80,7 @@ def test_one_log_through_the_table_jobs(spark):
 
 
 def test_table_latest_ties_and_deletes(spark):
+    # records made up for the test: a tie on offset across partitions, a delete, a re-add, a null key
     log = env(spark, [("a", "1", 0, 5, 9), ("a", "2", 1, 5, 1), ("b", "x", 0, 1, 1), ("b", None, 0, 2, 1),
                       ("c", None, 0, 1, 1), ("c", "back", 0, 3, 1), (None, "n", 0, 9, 1)])
     got = table_latest(log).select("key", "value").collect()
@@ -86,6 +88,7 @@ def test_table_latest_ties_and_deletes(spark):
 
 
 def test_merge_is_idempotent_and_cut_independent(spark):
+    # records made up for the test
     log = env(spark, [("a", "1", 0, 1, 1), ("a", "2", 0, 4, 1), ("b", "x", 1, 2, 1), ("b", None, 1, 6, 1),
                       ("c", "z", 0, 7, 1)])
     full = bag(table_latest(log).collect())
