@@ -96,6 +96,23 @@ def start_small_good_values(spark: SparkSession, source: str, output: str | dict
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
+def start_unparsable_good_values(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                 trigger: dict | None = None, max_files_per_trigger: int | None = None
+                                 ) -> StreamingQuery:
+    """The quarantine of the tagged jobs as a stream: rejected records as they arrive.
+
+    Records whose value is not valid UTF-8, or that hold 'good-' without a
+    parsable number, are appended with their stored bytes and the reason.
+    Run it beside the counting or enrichment streams to keep what they set
+    aside; the file sink commits each micro-batch once.
+    """
+    c = classify_tagged(records_stream(spark, source, max_files_per_trigger)).filter(F.col("reject").isNotNull())
+    out = c.select("partition", "offset", "key", "value", F.col("reject").alias("reason"))
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
+         .option("checkpointLocation", checkpoint))
+    return q.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
 def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, output: str | dict, rejects: str,
                             checkpoint: str, refresh_lookup: bool = False, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
