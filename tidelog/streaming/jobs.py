@@ -253,6 +253,24 @@ def start_activity_report(spark: SparkSession, source: str, output: str, checkpo
     return q.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
 
 
+def read_activity_report(spark: SparkSession, output: str, seconds: int = 3) -> DataFrame:
+    """The report written by ``start_activity_report`` with idle intervals filled in.
+
+    Every interval between the first and the last one written gets a row;
+    those the stream never wrote (no records) report zeros.
+    """
+    from tidelog.operators.windows import fill_indexes, window_bounds
+
+    rows = spark.read.parquet(output)
+    k = F.floor(F.unix_micros("window_start") / F.lit(seconds * 1_000_000)).cast("bigint")
+    counts = [*REPORTED_TYPES, "distinct_users"]
+    agg = rows.select(k.alias("_k"), *counts)
+    filled = fill_indexes(agg, "_k", {c: 0 for c in counts})
+    start, end = window_bounds(F.col("_k"), seconds)
+    return filled.select(start.alias("window_start"), end.alias("window_end"),
+                         *[F.col(c).cast("bigint").alias(c) for c in counts])
+
+
 def start_activity_report_processing_time(spark: SparkSession, source: str, output: str, checkpoint: str,
                                           seconds: int = 3, max_files_per_trigger: int | None = None,
                                           available_now: bool = False) -> StreamingQuery:
