@@ -93,3 +93,13 @@ def test_payload_time_cases(spark):
     log = spark.createDataFrame(rows, ENVELOPE)
     got = {r.offset: r.payload_second for r in decode_lenient(log, with_payload_time=True).collect()}
     assert [got[i] for i in range(len(TIME_CASES))] == [want for _, want in TIME_CASES]
+
+
+def test_decoders_set_the_option_they_need(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # a payload made up for the test, with a repeated member
+    log = spark.createDataFrame([(b"1", b'{"event_type":"a","user_id":1,"user_id":2}', "activity", 0, 0, ts)], ENVELOPE)
+    row = decode_lenient(log).collect()[0]
+    assert (row.event_type, row.user_id) == ("a", 2)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
