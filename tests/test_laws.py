@@ -109,3 +109,11 @@ def test_window_label_records_decode_back(spark, sf_small):
         F.col("key").cast("string").alias("label"), F.conv(F.hex("value"), 16, -10).cast("bigint").alias("n"))
     want = tagged.window_count_labels(spark, sf_small).select("label", "good_count")
     assert bag(recs.collect()) == bag(want.collect())
+
+
+def test_saved_merge_job_equals_latest_values(spark, odd_dir):
+    from tidelog.plans import tagged
+    table = os.path.join(tempfile.mkdtemp(prefix="tidelog-saved-"), "t")
+    want = bag(tagged.latest_value_per_key(spark, odd_dir).collect())
+    assert bag(tagged.table_latest_merge_saved(spark, odd_dir, table).collect()) == want
+    assert bag(tagged.table_latest_merge_saved(spark, odd_dir, table).collect()) == want

@@ -24,4 +24,4 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 # Public functions of the plan modules that are building blocks, not jobs.
-_HELPERS = {"good_changelog"}
+_HELPERS = {"good_changelog", "table_latest_merge_saved"}

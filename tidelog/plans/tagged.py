@@ -442,3 +442,24 @@ def table_latest_merge(spark: SparkSession, root: str, group: str = "table-app",
     snapshot = table_latest(j.filter(before))
     changes = j.filter(~before)
     return merge_latest(snapshot, changes).select("key", "value", "partition", "offset", "timestamp")
+
+
+def table_latest_merge_saved(spark: SparkSession, root: str, table_dir: str, group: str = "table-app",
+                             topic: str = "tagged-values") -> DataFrame:
+    """``table_latest_merge`` with its table written: snapshot first, then the merge.
+
+    Writes the latest-value table of the records before the group's
+    committed positions as a version of ``table_dir``, merges every other
+    record into it as upserts and deletes (a new version), and returns the
+    merged table. Running it again over the same log gives the same table.
+    """
+    from tidelog.sources.versioned import merge_into, read_latest_table
+
+    t = log(spark, root, TAGGED).filter(F.col("key").isNotNull())
+    pos = broadcast_if_small(group_positions(table(spark, root, "group_offsets"), group, topic))
+    j = t.join(pos, "partition", "left")
+    before = F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False))
+    cols = ["key", "value", "partition", "offset", "timestamp"]
+    merge_into(spark, table_dir, j.filter(before).select(*cols))
+    merge_into(spark, table_dir, j.filter(~before).select(*cols))
+    return read_latest_table(spark, table_dir).select(*cols)
