@@ -99,7 +99,7 @@ def test_merge_into_saved_snapshot_is_repeatable(spark, odd_dir):
 def test_catalogue_lists_every_job():
     from tidelog.jobs import catalogue
     jobs = catalogue()
-    assert len(jobs) == 52
+    assert len(jobs) == 53
     assert "good_changelog" not in jobs and "small_good_values" in jobs
 
 

@@ -36,6 +36,7 @@ CASES = [
     (lookup.lookup_log_decode, lookup.LOOKUP_LOG_DECODE_SQL),
     (lookup.lookup_snapshot, tagged.LOOKUP_SNAPSHOT_SQL),
     (lookup.shared_lookup_names, lookup.SHARED_LOOKUP_NAMES_SQL),
+    (lookup.lookup_changes_by_id, lookup.LOOKUP_CHANGES_BY_ID_SQL),
     (logs.log_dedup, logs.LOG_DEDUP_SQL),
     (logs.invalid_utf8_records, logs.INVALID_UTF8_RECORDS_SQL),
     (logs.keys_in_many_partitions, logs.KEYS_IN_MANY_PARTITIONS_SQL),

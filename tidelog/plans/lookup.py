@@ -48,3 +48,38 @@ SHARED_LOOKUP_NAMES_SQL = f"""
 WITH d AS ({LOOKUP_SNAPSHOT_SQL})
 SELECT name, count(*) AS ids, min(id) AS min_id, max(id) AS max_id FROM d GROUP BY name HAVING count(*) >= 2
 """
+
+
+def lookup_changes_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """How often each lookup id changed: records, deletes, distinct names, first
+    and last change time, and whether it is live after the whole changelog.
+
+    Ids whose names churn make enriched output unstable over time. Records
+    without an 8-byte id are left out; each (partition, offset) counts once.
+    """
+    decoded = records(decode_lookup_log(log(spark, root, LOOKUP)).filter(F.col("id").isNotNull())
+                      .select("id", "partition", "offset", "timestamp", "name",
+                              F.col("raw_value").isNotNull().alias("_raw")))
+    per_id = decoded.groupBy("id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("name").isNull() & ~F.col("_raw")).alias("deletes"),
+        F.count_distinct("name").alias("names"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"))
+    live = dimension_table(log(spark, root, LOOKUP)).select("id", F.lit(True).alias("live"))
+    return (per_id.join(live, "id", "left")
+            .select("id", "records", "deletes", "names", "first_at", "last_at",
+                    F.coalesce(F.col("live"), F.lit(False)).alias("live")))
+
+
+LOOKUP_CHANGES_BY_ID_SQL = f"""
+WITH l AS (SELECT DISTINCT partition, "offset", key, value, timestamp FROM lookup_log WHERE octet_length(key) = 8),
+u AS (SELECT ('0x' || hex(key))::UBIGINT AS u, value, timestamp FROM l),
+i AS (SELECT CAST(CASE WHEN u >= 9223372036854775808::UBIGINT THEN u::HUGEINT - 18446744073709551616::HUGEINT
+                       ELSE u::HUGEINT END AS BIGINT) AS id, value, try(decode(value)) AS name, timestamp FROM u),
+d AS ({LOOKUP_SNAPSHOT_SQL})
+SELECT i.id, count(*) AS records, count(*) FILTER (WHERE i.value IS NULL) AS deletes,
+       count(DISTINCT i.name) AS names, min(i.timestamp) AS first_at, max(i.timestamp) AS last_at,
+       bool_or(d.id IS NOT NULL) AS live
+FROM i LEFT JOIN d ON i.id = d.id GROUP BY i.id
+"""
