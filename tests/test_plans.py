@@ -67,3 +67,10 @@ def test_running_count_uses_one_exchange_for_rows(spark, sf_small):
     big = [m for m in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p) if "_range" in m and "key" in m]
     assert all(m.startswith("key") for m in big)
     assert "Window" in p
+
+
+def test_interval_report_computes_its_aggregate_once(spark, sf_small):
+    p = plan(activity.activity_interval_report(spark, sf_small))
+    # both the bounds and the join read the checkpointed aggregate, not the log
+    assert p.count("Scan ExistingRDD") == 2
+    assert "FileScan" not in p
