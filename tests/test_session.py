@@ -1,5 +1,9 @@
 """Where checkpoints go."""
 
+import os
+import subprocess
+import sys
+
 import pytest
 
 from tidelog.session import checkpoint_root
@@ -49,4 +53,17 @@ def test_configured_folder_is_used_and_registered():
 def test_local_sessions_get_a_fresh_folder():
     s = _Session("local[2]")
     d = checkpoint_root(s)
-    assert d and s.conf.get("spark.checkpoint.dir") == d
+    assert d and s.sparkContext.getCheckpointDir() == d == checkpoint_root(s)
+
+
+def test_plain_session_without_the_setting():
+    """A real session in a process of its own, where nothing names a folder."""
+    code = """
+from pyspark.sql import SparkSession
+from tidelog.session import checkpoint_root
+s = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+assert checkpoint_root(s) == checkpoint_root(s)
+assert s.range(3).checkpoint().count() == 3
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code], cwd=root, check=True, timeout=300)

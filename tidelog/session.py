@@ -66,7 +66,5 @@ def checkpoint_root(spark: SparkSession) -> str:
         return d
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    d = tempfile.mkdtemp(prefix="tidelog-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    sc.setCheckpointDir(d)
-    return d
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog-ckpt-"))
+    return sc.getCheckpointDir()
