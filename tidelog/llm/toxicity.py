@@ -80,7 +80,7 @@ def fit(examples: DataFrame, most: int = 10_000, epochs: int = 5, alpha: float =
     are no weights, and every score is 0.5.
     """
     rows = examples.where("label in (0, 1)").select(whole_text().alias("text"), F.col("label").cast("int").alias("label"))
-    rows = rows.withColumn("h", F.xxhash64("text", F.lit(3)))
+    rows = rows.withColumns({"h": F.xxhash64("text", F.lit(3)), "learner": F.lit(0)})
     there = rows.count()
     if there > most:
         rows = rows.where(F.pmod("h", F.lit(1_000_000)) < int(1_000_000 * most / there))
@@ -93,7 +93,7 @@ def fit(examples: DataFrame, most: int = 10_000, epochs: int = 5, alpha: float =
         at = np.flatnonzero(w)
         return pa.table({"at": at, "w": w[at]})
 
-    learned: pd.DataFrame = rows.groupBy(F.lit(0)).applyInArrow(learn, "at long, w double").toPandas()
+    learned: pd.DataFrame = rows.groupBy("learner").applyInArrow(learn, "at long, w double").toPandas()
     return learned["at"].to_numpy(np.int64), learned["w"].to_numpy(float)
 
 
