@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from tidelog.llm.hashing import byte_symbols, gram_hashes, prefix_sums, run_hashes, slices
 from tidelog.llm.tables import row_id, text_bytes, text_keys, whole_text
 
-BLOCK_BYTES = 8 << 20
-PART_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
+PART_BYTES = 12 << 20
 _POSITION = np.uint64(2**32 - 1)
 _CODEC = "zstd"
 
