@@ -305,12 +305,12 @@ def _apply(scheme: Scheme, parts: int, with_text: bool) -> Callable[[pa.Table, p
                 start = first[(mask >> np.uint32(j) & np.uint32(1)).astype(bool) & (j < count)] + j
                 np.add.at(edges, start, 1)
                 np.add.at(edges, start + scheme.window, -1)
-        lost = np.cumsum(edges[:-1]) > 0
+        lost = np.cumsum(edges[:-1], dtype=np.int32) > 0
         rise = lost.copy()
         rise[1:] &= ~lost[:-1]
         begin = block.offsets[:-1][np.diff(block.offsets) > 0]
         rise[begin] = lost[begin]
-        total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[block.offsets]).tolist()
+        total = lambda x: [int(np.count_nonzero(x[i:j])) for i, j in zip(block.offsets, block.offsets[1:], strict=False)]
         rows = []
         for i, (key, removed, spans) in enumerate(zip(block.keys, total(lost), total(rise), strict=True)):
             lo, hi = block.offsets[i], block.offsets[i + 1]
