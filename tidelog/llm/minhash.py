@@ -16,6 +16,7 @@ from tidelog.llm.tables import components, kept, whole_text
 BANDS = 24
 PERMUTATIONS = 2 * BANDS  # a band holds the minimum and maximum of two
 _ROWS = 4096
+BLOCK_ROWS = 512
 _HASH_BITS = np.uint64(51)
 _SALTS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODEC = "zstd"
@@ -97,17 +98,19 @@ def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["id", "text"])
 
 
-def _confirm(words: int, percent: int):
-    def plain(column: pa.Array) -> list[bytes]:
-        return [pa.decompress(t[8:], int.from_bytes(t[:8], "little"), _CODEC, asbytes=True) for t in column.to_pylist()]
+def _plain(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """Texts as they were before ``_compress``."""
+    return pa.array([pa.decompress(t[8:], int.from_bytes(t[:8], "little"), _CODEC, asbytes=True) for t in column.to_pylist()], pa.large_binary())
+
 
+def _confirm(words: int, percent: int):
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [int.from_bytes(t.as_py()[:8], "little") for k in (2, 3) for t in batch.column(k)]
             both = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64).reshape(2, -1).sum(0))])
             for a, b in _row_slices(both):
                 own = batch.slice(a, b - a)
-                left, right = (shingle_sets(*text_buffer(pa.array(plain(own.column(k)), pa.large_binary())), words) for k in (2, 3))
+                left, right = (shingle_sets(*text_buffer(_plain(own.column(k))), words) for k in (2, 3))
                 rows = np.arange(b - a + 1, dtype=np.uint64) << _HASH_BITS
                 union = np.diff(np.searchsorted(np.union1d(left[0], right[0]), rows))
                 common = np.diff(left[1]) + np.diff(right[1]) - union
@@ -115,6 +118,54 @@ def _confirm(words: int, percent: int):
     return confirm
 
 
+def _common(sets: list[np.ndarray], asks: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each of ``asks``, how many values it shares with each of ``sets``."""
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    for ask in asks:
+        lo, hi = np.searchsorted(values, ask, "left"), np.searchsorted(values, ask, "right")
+        n = hi - lo
+        yield np.bincount(owner[np.repeat(hi - np.cumsum(n), n) + np.arange(n.sum())], minlength=len(sets))
+
+
+def _compare_blocks(words: int, percent: int):
+    """Links from the asking rows of each block to its other rows, as far as
+    they connect different components."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("head", "ascending"), ("i", "ascending"), ("j", "ascending"), ("asks", "ascending"), ("id", "ascending")])
+        texts = _plain(table["text"])
+        _, offsets = text_buffer(texts)
+        sets: list[np.ndarray] = []
+        for a, b in _row_slices(offsets):
+            found, begin = shingle_sets(*text_buffer(texts.slice(a, b - a)), words)
+            found &= (np.uint64(1) << _HASH_BITS) - np.uint64(1)
+            sets += [found[i:j] for i, j in zip(begin, begin[1:], strict=False)]
+        asks, ids, roots = (table[c].to_pylist() for c in ("asks", "id", "root"))
+        blocks: dict[tuple, tuple[list[int], list[int]]] = {}
+        for k, block in enumerate(zip(*(table[c].to_pylist() for c in ("head", "i", "j")), strict=True)):
+            blocks.setdefault(block, ([], []))[asks[k]].append(k)
+        links, above = [], {r: r for r in roots}
+
+        def top(r: int) -> int:
+            while above[r] != r:
+                above[r] = r = above[above[r]]
+            return r
+
+        for others, own in blocks.values():
+            if not others or not own:
+                continue
+            sizes = np.array([len(sets[k]) for k in others])
+            for q, common in zip(own, _common([sets[k] for k in others], [sets[k] for k in own]), strict=True):
+                for k in np.flatnonzero(100 * common >= percent * (len(sets[q]) + sizes - common)).tolist():
+                    a, b = sorted((top(roots[q]), top(roots[others[k]])))
+                    if a != b:
+                        above[b] = a
+                        links.append((ids[q], ids[others[k]]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts linked by ``percent`` or more of common shingles.
 
@@ -127,11 +178,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     no rows.
 
     Texts with the same shingles form a class, and its smallest id stands for
-    it. Classes that share a band are candidates, and pairs are confirmed on
-    their texts in three steps, so that large groups don't meet pair by pair:
-    every member with the smallest of its band; then members of other
-    components with another one of the band's first component; and last, all
-    pairs of a band that still lie in different components.
+    it. Classes that share a band are candidates. They are confirmed on their
+    texts in two steps, so that large groups never turn into pairs of rows:
+    first every member with the head (the smallest id) of its band; then, among
+    members with a common head, those that lie outside the head's component
+    are asked against all others, in blocks of bounded size.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     signed = kept(rows.mapInArrow(_signatures(words), "id long, n long, s1 long, s2 long, c1 long, c2 long, keys array<long>"))
@@ -153,25 +204,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         with_both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         return kept(with_both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"))
 
-    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The smallest id of each linked id, and bands that still hold several components."""
-        roots = components(links)
-        placed = (bands.select("key", "m", F.col("m.id").alias("id")).join(roots, "id", "left")
-                  .select("key", "m", F.coalesce("root", "id").alias("root")))
-        mixed = placed.groupBy("key").agg(F.min("root").alias("main"), F.max("root").alias("last")).where("main < last").drop("last")
-        return roots, placed.join(mixed, "key")
-
     links = confirmed(bands.select(F.col("head").alias("a"), F.col("m").alias("b")))
-    _, mixed = grouped(links)
-    mixed = kept(mixed)
-    other = mixed.where("root = main").groupBy("key").agg(F.min_by("m", F.xxhash64("m.id", "key")).alias("a"))
-    links = links.unionAll(confirmed(mixed.where("root != main").join(other, "key").select("a", F.col("m").alias("b"))))
-    _, mixed = grouped(links)
-    mixed = kept(mixed.select("key", "m", "root"))
-    left, right = mixed.select("key", F.col("m").alias("a"), F.col("root").alias("root_a")), mixed.select("key", F.col("m").alias("b"), F.col("root").alias("root_b"))
-    apart = left.join(right, (left.key == right.key) & (F.col("root_a") < F.col("root_b")) & _alike(F.col("a"), F.col("b"), percent))
-    links = links.unionAll(confirmed(apart.select("a", "b")))
-    roots = components(links)
+    members = bands.select(F.col("head.id").alias("head"), F.col("m.id").alias("id")).distinct()
+    members = kept(members.join(components(links), "id", "left").select("head", "id", F.coalesce("root", "id").alias("root")))
+    main = members.groupBy("head").agg(F.min("root").alias("main"), F.max("root").alias("last"), F.count("*").alias("n")).where("main < last")
+    apart = members.join(main, "head").select("head", "id", "root", "n", (F.col("root") != F.col("main")).alias("asks"))
+    asking = apart.where("asks").groupBy("head").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("own"))
+    apart = kept(apart.join(asking, "head").withColumn("others", F.ceil(F.col("n") / BLOCK_ROWS)))
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    columns = ["head", "i", "j", "asks", "id", "root"]
+    blocks = (apart.where("asks").withColumns({"i": place("own"), "j": F.explode(F.expr("sequence(0L, others - 1)"))}).select(columns)
+              .unionAll(apart.withColumns({"asks": F.lit(False), "i": F.explode(F.expr("sequence(0L, own - 1)")), "j": place("others")}).select(columns)))
+    bins = blocks.count() // (2 * BLOCK_ROWS) + 12
+    blocks = blocks.join(texts, "id").withColumn("bin", F.pmod(F.xxhash64("head", "i", "j"), F.lit(bins)))
+    more = blocks.groupBy("bin").applyInArrow(_compare_blocks(words, percent), "a long, b long")
+    roots = components(links.unionAll(more))
 
     found = (classes.select(*same, "id").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("component_id")))
     return (signed.select(F.col("id").alias("doc_id"), *same).join(found, same, "left")
