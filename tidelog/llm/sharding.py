@@ -44,7 +44,7 @@ def longest_walk(spark, rows: int, seed: int) -> int:
     and the size of the domain (less than its square root), so following those
     gives the exact bound.
     """
-    steps, out = 1, spark.range(rows, _domain(rows))
+    steps, out = 1, spark.range(rows, _domain(rows) if rows else 0)
     while out.limit(1).count():
         out = kept(out.select(feistel(F.col("id"), rows, seed).alias("id")).where(F.col("id") >= rows))
         steps += 1
