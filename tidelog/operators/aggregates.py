@@ -100,10 +100,12 @@ def running_max(df: DataFrame, group: Sequence[str], value: str, order: str = "o
     """
     group = list(group)
     d = _ranged(df, group, order, range_size, dedup)
-    per_range = d.groupBy(*group, "_range").agg(F.max(value).alias("_m"))
-    before = (per_range.withColumn("_before", F.max("_m").over(
+    # The count keeps the removal of copies on this side too, so that both
+    # sides of the join below read one and the same exchange.
+    per_range = d.groupBy(*group, "_range").agg(F.max(value).alias("_m"), F.count(F.lit(1)).alias("_n"))
+    before = (per_range.filter("_n > 0").withColumn("_before", F.max("_m").over(
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .drop("_m"))
+        .drop("_m", "_n"))
     end = 0 if inclusive else -1
     inside = d.withColumn("_inside", F.max(value).over(
         Window.partitionBy(*group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, end)))

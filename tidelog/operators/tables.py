@@ -91,13 +91,16 @@ def coalesce_changes(changelog: DataFrame, interval: str = "2500 milliseconds",
 
 def merge_latest(snapshot: DataFrame, changes: DataFrame, key: str = "key",
                  carry: Sequence[str] = ("value", "partition", "offset", "timestamp"),
-                 order: Sequence[str] = ORDER, value: str = "value") -> DataFrame:
+                 order: Sequence[str] = ORDER, value: str = "value",
+                 keep_deletes: bool = False) -> DataFrame:
     """Upsert changes into a snapshot of latest values.
 
     Per key, a change later than the snapshot's record (higher offset, then
     partition) replaces it, a delete removes it, and new keys are inserted.
-    Applying the same changes twice gives the same table.
+    Applying the same changes twice gives the same table. Changes may hold
+    older records than the snapshot only if it was made, and is kept, with
+    ``keep_deletes``: a deleted key's older value is then known to be old.
     """
     cols = [key, *carry]
     both = snapshot.select(*cols).unionByName(changes.select(*cols))
-    return table_latest(both, key=key, carry=carry, order=order, value=value)
+    return table_latest(both, key=key, carry=carry, order=order, value=value, keep_deletes=keep_deletes)

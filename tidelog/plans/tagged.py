@@ -413,9 +413,9 @@ FROM tagged_log
 def group_resume_records(spark: SparkSession, root: str, group: str = "count-app",
                          topic: str = "tagged-values") -> DataFrame:
     """Tagged records a reader group reads after a restart (from its saved positions)."""
-    t = records(log(spark, root, TAGGED).select("partition", "offset", "key", "value", "timestamp"))
     pos = group_positions(table(spark, root, "group_offsets"), group, topic)
-    return resume_records(t, pos).select("partition", "offset", "key", "value", "timestamp")
+    unread = resume_records(log(spark, root, TAGGED), pos)
+    return records(unread.select("partition", "offset", "key", "value", "timestamp"))
 
 
 GROUP_RESUME_RECORDS_SQL = """
@@ -439,7 +439,7 @@ def table_latest_merge(spark: SparkSession, root: str, group: str = "table-app",
     pos = broadcast_if_small(group_positions(table(spark, root, "group_offsets"), group, topic))
     j = t.join(pos, "partition", "left")
     before = F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False))
-    snapshot = table_latest(j.filter(before))
+    snapshot = table_latest(j.filter(before), keep_deletes=True)
     changes = j.filter(~before)
     return merge_latest(snapshot, changes).select("key", "value", "partition", "offset", "timestamp")
 

@@ -3,7 +3,8 @@
 Each write goes to ``<table>/version=<n>`` and is committed afterwards by a
 marker under ``<table>/_committed``; readers take the newest committed
 version, so a failed write is never read and rewriting a version from the
-same inputs changes nothing.
+same inputs changes nothing. Stored versions keep deleted keys, marked by
+``_deleted``, so that an older record that arrives later can't revive one.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ def write_version(spark: SparkSession, table: str, version: int, df: DataFrame)
         os.path.join(table, "_committed", f"version={version}"))
 
 
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    """One version of the table."""
+def _stored(spark: SparkSession, table: str, version: int) -> DataFrame:
     return spark.read.parquet(os.path.join(table, f"version={version}"))
 
 
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The live keys of one version of the table."""
+    return _stored(spark, table, version).filter("not _deleted").drop("_deleted")
+
+
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed version of the table."""
     versions = committed_versions(spark, table)
@@ -64,9 +69,8 @@ def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "
         version = (versions[-1] + 1) if versions else 0
     latest = table_latest(changes, key=key, carry=carry, order=order, value=value, keep_deletes=True)
     if prior:
-        merged = merge_latest(read_version(spark, table, prior[-1]), latest, key=key, carry=carry,
-                              order=order, value=value)
-    else:
-        merged = latest.filter(latest[value].isNotNull())
+        latest = merge_latest(_stored(spark, table, prior[-1]), latest, key=key, carry=carry,
+                              order=order, value=value, keep_deletes=True)
+    merged = latest.withColumn("_deleted", latest[value].isNull())
     write_version(spark, table, version, merged)
     return version

@@ -10,6 +10,8 @@ value bytes) may instead name a Kafka topic by its writer options.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,34 +21,49 @@ from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.operators.events import accepted_events, classify_strict, decode_lenient, rejected_events
 from tidelog.operators.tagged import DEFAULT_LIMIT, classify_tagged, counted_good, good_changelog, parsed_good
 from tidelog.operators.tap import stream_tap
-from tidelog.operators.windows import REPORTED_TYPES
+from tidelog.operators.windows import REPORTED_TYPES, window_index
 from tidelog.session import configure
 from tidelog.sources.logs import read_log_stream
 from tidelog.sources.publish import write_log
 from tidelog.sources.versioned import merge_into, read_latest_table
 
-# How far behind the newest record time a record may be and still be read
-# (and its copies recognised); record identities are held in state that long.
+# How long after a record's arrival its copies are recognised; record
+# identities are held in state that long.
 DEFAULT_DEDUP_DELAY = "7 days"
 
 
 def records_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None,
-                   dedup_delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                   dedup_delay: str | None = DEFAULT_DEDUP_DELAY, lateness: str | None = None) -> DataFrame:
     """A log folder as a stream of records, each (partition, offset) once.
 
-    Exported files can repeat records. Copies share their timestamp, so the
-    state for a record is dropped once the watermark (newest record time
-    minus ``dedup_delay``) passes it; a record older than the watermark when
-    it arrives is dropped as late. A log source that never repeats records
-    (a broker) needs no de-duplication: pass ``dedup_delay=None``. ``path``
-    may also be a streaming frame in the envelope schema, such as
+    Exported files can repeat records. A record's identity is kept for
+    ``dedup_delay`` after it arrived, whatever time its producer gave it, so
+    a wrong clock never makes other records late. Jobs that close event-time
+    windows pass ``lateness`` instead: the watermark then follows the record
+    times, and a record older than the newest time less ``lateness`` is
+    dropped. A log source that never repeats records (a broker) needs no
+    de-duplication: pass ``dedup_delay=None``. ``path`` may also be a
+    streaming frame in the envelope schema, such as
     ``sources.read_kafka_stream``.
     """
     configure(spark)
     s = path if isinstance(path, DataFrame) else read_log_stream(spark, path, max_files_per_trigger)
+    if lateness is not None:
+        return s.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
     if dedup_delay is None:
         return s
-    return s.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return (s.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", dedup_delay)
+            .dropDuplicatesWithinWatermark(["partition", "offset"]).drop("_arrived"))
+
+
+@contextmanager
+def _computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that several outputs read, computed by the first of them."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def _batch_dir(path: str, batch_id: int) -> str:
@@ -84,13 +101,14 @@ def start_small_good_values(spark: SparkSession, source: str, output: str | dict
     c = c.select("key", "value", "partition", "offset", "key_text", "good", "number", "reject")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(parsed_good() & (F.col("number") < limit)).select(
-            utf8_bytes(F.col("key_text")).alias("key"), long_to_be8(F.col("number")).alias("value"),
-            "partition", "offset")
-        bad = batch.filter(F.col("reject").isNotNull()).select(
-            "partition", "offset", "key", "value", F.col("reject").alias("reason"))
-        _write_batch(good, output, batch_id)
-        _write_batch(bad, rejects, batch_id)
+        with _computed_once(batch):
+            good = batch.filter(parsed_good() & (F.col("number") < limit)).select(
+                utf8_bytes(F.col("key_text")).alias("key"), long_to_be8(F.col("number")).alias("value"),
+                "partition", "offset")
+            bad = batch.filter(F.col("reject").isNotNull()).select(
+                "partition", "offset", "key", "value", F.col("reject").alias("reason"))
+            _write_batch(good, output, batch_id)
+            _write_batch(bad, rejects, batch_id)
 
     w = c.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
@@ -139,14 +157,15 @@ def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, o
 
     def each(batch: DataFrame, batch_id: int) -> None:
         dim = fixed if fixed is not None else build_table()
-        good = batch.filter(parsed_good())
-        named = good.join(dim, good["number"] == dim["id"]).select(
-            utf8_bytes(F.col("key_text")).alias("key"), utf8_bytes(F.col("name")).alias("value"),
-            F.col("number").alias("item_id"), "partition", "offset")
-        bad = batch.filter(F.col("reject").isNotNull()).select(
-            "partition", "offset", "key", "value", F.col("reject").alias("reason"))
-        _write_batch(named, output, batch_id)
-        _write_batch(bad, rejects, batch_id)
+        with _computed_once(batch):
+            good = batch.filter(parsed_good())
+            named = good.join(dim, good["number"] == dim["id"]).select(
+                utf8_bytes(F.col("key_text")).alias("key"), utf8_bytes(F.col("name")).alias("value"),
+                F.col("number").alias("item_id"), "partition", "offset")
+            bad = batch.filter(F.col("reject").isNotNull()).select(
+                "partition", "offset", "key", "value", F.col("reject").alias("reason"))
+            _write_batch(named, output, batch_id)
+            _write_batch(bad, rejects, batch_id)
 
     w = c.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
@@ -179,8 +198,7 @@ def start_key_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
     ``what='records'``: tagged records per key as stored bytes, null keys and
     deletes ignored. ``what='tumbling'``: counted good records per key and
-    5 s window of record time (windows are dropped from state once the
-    watermark passes them). Each micro-batch writes the changed rows with
+    5 s window of record time, however late a record comes. Each micro-batch writes the changed rows with
     its batch id; the last row per key (and window) is the current total.
     """
     recs = records_stream(spark, source, max_files_per_trigger)
@@ -220,53 +238,47 @@ def read_count_log(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_activity_report(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          seconds: int = 3, lateness: str = "10 minutes", trigger: dict | None = None,
+                          seconds: int = 3, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """The interval report as an append-mode stream: each interval once, when closed.
-
-    Exact distinct users on a stream use two chained aggregates: per
-    (interval, user) with the type counts, then per interval. An interval is
-    written once the watermark (largest record time minus ``lateness``)
-    passes its end; records arriving after that are not counted. Idle
-    intervals have no rows here (the batch report fills them). Stage counts
-    (read, null_payload, unreadable, reported_type, with_user) appear in each
-    micro-batch's progress under ``activity_report``.
+    """The interval report as a stream, which counts every record however late.
+
+    Each micro-batch writes its own counts per interval and user;
+    ``read_activity_report`` adds them up, so a late record raises the counts
+    of its interval and a user seen in several batches counts once. Stage
+    counts (read, null_payload, unreadable, reported_type, with_user) appear
+    in each micro-batch's progress under ``activity_report``.
     """
-    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger, dedup_delay=lateness),
-                        skip_null=False)
+    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger), skip_null=False)
     nn = F.col("value").isNotNull()
     ev, _ = stream_tap(ev, "activity_report", [
         ("read", F.lit(True)), ("null_payload", ~nn), ("unreadable", nn & ~F.col("readable")),
         ("reported_type", nn & F.col("event_type").isin(*REPORTED_TYPES)),
         ("with_user", nn & F.col("user_id").isNotNull())])
     ev = ev.filter(nn)
-    w = F.window("timestamp", f"{seconds} seconds")
-    per_user = ev.groupBy(w.alias("window"), F.col("user_id")).agg(
-        *[F.count_if(F.col("event_type") == t).alias(t) for t in REPORTED_TYPES])
-    report = per_user.groupBy("window").agg(
-        *[F.sum(t).alias(t) for t in REPORTED_TYPES], F.count("user_id").alias("distinct_users"))
-    out = report.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                        *[F.col(t).cast("bigint").alias(t) for t in REPORTED_TYPES],
-                        F.col("distinct_users").cast("bigint"))
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
-         .option("checkpointLocation", checkpoint))
-    return q.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        per_user = batch.groupBy(window_index(F.col("timestamp"), seconds).alias("interval"), "user_id").agg(
+            *[F.count_if(F.col("event_type") == t).alias(t) for t in REPORTED_TYPES])
+        _write_batch(per_user, output, batch_id)
+
+    w = ev.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
 
 
 def read_activity_report(spark: SparkSession, output: str, seconds: int = 3) -> DataFrame:
-    """The report written by ``start_activity_report`` with idle intervals filled in.
+    """The report over everything ``start_activity_report`` has written so far.
 
-    Every interval between the first and the last one written gets a row;
-    those the stream never wrote (no records) report zeros.
+    Every interval between the first and the last one with records gets a
+    row; idle ones report zeros.
     """
     from tidelog.operators.windows import fill_indexes, window_bounds
 
-    rows = spark.read.parquet(output)
-    k = F.floor(F.unix_micros("window_start") / F.lit(seconds * 1_000_000)).cast("bigint")
+    per_user = spark.read.parquet(output).groupBy("interval", "user_id").agg(*[F.sum(t).alias(t) for t in REPORTED_TYPES])
     counts = [*REPORTED_TYPES, "distinct_users"]
-    agg = rows.select(k.alias("_k"), *counts)
-    filled = fill_indexes(agg, "_k", {c: 0 for c in counts})
-    start, end = window_bounds(F.col("_k"), seconds)
+    report = per_user.groupBy("interval").agg(*[F.sum(t).alias(t) for t in REPORTED_TYPES],
+                                              F.count("user_id").alias("distinct_users"))
+    filled = fill_indexes(report, "interval", {c: 0 for c in counts})
+    start, end = window_bounds(F.col("interval"), seconds)
     return filled.select(start.alias("window_start"), end.alias("window_end"),
                          *[F.col(c).cast("bigint").alias(c) for c in counts])
 
@@ -306,7 +318,7 @@ def start_watermark_good_counts(spark: SparkSession, source: str, output: str, c
     admits some records the per-partition grace rule drops and drops
     nothing inside a batch; ``grace_good_counts`` is the exact replay.
     """
-    c = classify_tagged(records_stream(spark, source, max_files_per_trigger, dedup_delay=lateness))
+    c = classify_tagged(records_stream(spark, source, max_files_per_trigger, lateness=lateness))
     c = c.filter(counted_good())
     counts = (c.groupBy(F.col("key_text").alias("key"), F.window("timestamp", width).alias("w"))
               .agg(F.count(F.lit(1)).alias("good_count"))
@@ -419,8 +431,9 @@ def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str
         _GRACE_SCHEMA, _GRACE_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.filter(~F.col("dropped")).drop("dropped"), kept, batch_id)
-        _write_batch(batch.filter(F.col("dropped")).drop("dropped"), dropped, batch_id)
+        with _computed_once(batch):
+            _write_batch(batch.filter(~F.col("dropped")).drop("dropped"), kept, batch_id)
+            _write_batch(batch.filter(F.col("dropped")).drop("dropped"), dropped, batch_id)
 
     w = marked.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
@@ -436,7 +449,7 @@ def start_hourly_users(spark: SparkSession, source: str, output: str, checkpoint
                        lateness: str = "1 hour", rsd: float = 0.01, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Estimated distinct users per hour, each hour written once it closes."""
-    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger, dedup_delay=lateness))
+    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger, lateness=lateness))
     ev = ev.filter(F.col("user_id").isNotNull())
     out = (ev.groupBy(F.window("timestamp", "1 hour").alias("w"))
            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
@@ -464,12 +477,13 @@ def start_events_ingest(spark: SparkSession, source: str, accepted: str, rejects
         dim.count()
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ok = accepted_events(batch)
-        _write_batch(ok, accepted, batch_id)
-        _write_batch(rejected_events(batch), rejects, batch_id)
-        if dim is not None:
-            j = ok.join(dim, ok["item_id"].cast("bigint") == dim["id"])
-            _write_batch(j.select("partition", "offset", "user_id", "event_type", "item_id", "name"), named, batch_id)
+        with _computed_once(batch):
+            ok = accepted_events(batch)
+            _write_batch(ok, accepted, batch_id)
+            _write_batch(rejected_events(batch), rejects, batch_id)
+            if dim is not None:
+                j = ok.join(dim, ok["item_id"].cast("bigint") == dim["id"])
+                _write_batch(j.select("partition", "offset", "user_id", "event_type", "item_id", "name"), named, batch_id)
 
     w = c.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
