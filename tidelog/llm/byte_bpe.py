@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = np.uint64(2**64 - 1)
 _LOW = np.uint64(2**32 - 1)
 _CELLS = 1 << 18
-_CACHED = 800_000
+_CACHED = 200_000
 
 
 class Vocabulary:
@@ -175,7 +175,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) ->
         vocabulary = _vocabulary(ranks, pattern)
         for batch in batches:
             _, offsets = text_buffer(batch.column(1))
-            for a, b in slices(offsets, 4 << 20):
+            for a, b in slices(offsets, 1 << 20):
                 ids = vocabulary.encode(batch.column(1).slice(a, b - a).to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -197,7 +197,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             ids = column.flatten().to_numpy(zero_copy_only=False)
             texts = []
-            for a, b in slices(offsets, 1 << 20):
+            for a, b in slices(offsets, 1 << 17):
                 own = ids[offsets[a]:offsets[b]]
                 data = vocabulary.decode(own).tobytes()
                 ends = np.concatenate([[0], np.cumsum(vocabulary.sizes[own])])[offsets[a:b + 1] - offsets[a]].tolist()
