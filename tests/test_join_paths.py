@@ -30,10 +30,15 @@ def test_lookup_join_without_broadcast(spark, odd_dir):
     assert bag(miss) == bag(con.sql(tagged.ENRICH_MISSES_SQL).fetchall())
 
 
-def test_resume_records_beyond_the_broadcast_bound(spark, odd_dir):
+def test_resume_records_without_broadcast(spark, odd_dir):
     t = log(spark, odd_dir, "tagged_log").select("partition", "offset", "key", "value", "timestamp").distinct()
     pos = group_positions(table(spark, odd_dir, "group_offsets"), "count-app", "tagged-values")
-    got = resume_records(t, pos, max_broadcast_rows=0).collect()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = resume_records(t, pos).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert bag(got) == bag(_duck(odd_dir).sql(tagged.GROUP_RESUME_RECORDS_SQL).fetchall())
 
 

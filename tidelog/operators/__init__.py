@@ -8,6 +8,5 @@
   windows     interval reports with idle intervals, tumbling/hopping counts, grace rule
   audit       invalid UTF-8, keys across partitions, late records, extents, backlog
   tap         stage counters that leave rows unchanged
-  sizing      size-checked broadcasts
   fence       keeps costly derived columns from being recomputed by later filters
 """

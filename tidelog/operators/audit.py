@@ -3,12 +3,11 @@ timestamps, partition extents and reader backlog."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.binary import is_utf8
 from tidelog.operators.aggregates import DEFAULT_RANGE, running_max
-from tidelog.operators.sizing import broadcast_if_small
 
 _ID = ["topic", "partition", "offset"]
 
@@ -18,15 +17,10 @@ def invalid_utf8_fields(log: DataFrame, check_key: bool = True) -> DataFrame:
 
     Columns: topic, partition, offset, field ('key' or 'value'), bytes.
     """
-    fields = [("value", F.col("value"))]
-    if check_key:
-        fields.insert(0, ("key", F.col("key")))
-    parts = [log.filter(c.isNotNull() & ~is_utf8(c))
-             .select(*_ID, F.lit(n).alias("field"), c.alias("bytes")) for n, c in fields]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = ["key", "value"] if check_key else ["value"]
+    bad = [F.when(F.col(n).isNotNull() & ~is_utf8(F.col(n)), F.struct(F.lit(n).alias("field"), F.col(n).alias("bytes")))
+           for n in names]
+    return log.select(*_ID, F.inline(F.array_compact(F.array(*bad))))
 
 
 def keys_in_many_partitions(records: DataFrame) -> DataFrame:
@@ -78,16 +72,18 @@ def backlog(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Per saved position: the partition's end offset and the records still to read.
 
     ``positions`` has (group_id, topic, partition, committed_offset);
-    ``records`` one row per record (topic, partition, offset). Positions are
-    broadcast when their checked size allows, so the log is not shuffled by
-    partition (a few partitions would get all of it).
+    ``records`` one row per record (topic, partition, offset). Each record is
+    counted once, at the last saved position before it; a position's backlog is
+    the sum of the counts from there on, so more groups add no work per record.
     """
-    pos = broadcast_if_small(positions.select("group_id", "topic", "partition", "committed_offset"))
-    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = (records.join(pos, ["topic", "partition"])
-               .filter(F.col("offset") >= F.col("committed_offset"))
-               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
-    return (positions.join(ends, ["topic", "partition"], "left")
-            .join(pending, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "committed_offset", "end_offset",
-                    F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending")))
+    place = ["topic", "partition"]
+    cuts = positions.groupBy(*place).agg(F.collect_set("committed_offset").alias("cuts"))
+    last = F.array_max(F.filter("cuts", lambda c: c <= F.col("offset")))
+    counts = (records.join(cuts, place).groupBy(*place, last.alias("committed_offset"))
+              .agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end")))
+    saved = positions.select(*place, "committed_offset", "group_id", F.lit(True).alias("saved"))
+    both = saved.unionByName(counts, allowMissingColumns=True)
+    onward = Window.partitionBy(*place).orderBy(F.desc_nulls_last("committed_offset")).rangeBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn("pending", F.coalesce(F.sum("n").over(onward), F.lit(0)))
+            .withColumn("end_offset", F.max("end").over(Window.partitionBy(*place)))
+            .where("saved").select("group_id", *place, "committed_offset", "end_offset", "pending"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.operators.sizing import broadcast_if_small
-
 # Saved positions of reader groups, one row per (group_id, topic, partition).
 GROUP_OFFSETS = T.StructType([
     T.StructField("group_id", T.StringType(), False),
@@ -25,16 +23,15 @@ def group_positions(offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
             .select("partition", "committed_offset").distinct())
 
 
-def resume_records(log: DataFrame, positions: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def resume_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records a group reads after a restart.
 
     In a partition with a saved position: the records at or past it (a
     position may fall in an offset gap or past the end). In a partition with
     none: every record, from the earliest. ``positions`` has one row per
-    partition, so it is broadcast when its checked size allows.
+    partition; Spark picks the join by its size.
     """
-    pos = broadcast_if_small(positions) if max_broadcast_rows is None else broadcast_if_small(positions, max_broadcast_rows)
-    j = log.join(pos, "partition", "left")
+    j = log.join(positions, "partition", "left")
     return (j.filter(F.col("committed_offset").isNull()
                      | (F.col("offset") >= F.col("committed_offset")))
             .drop("committed_offset"))
@@ -55,3 +52,19 @@ def advance_positions(positions: DataFrame, processed: DataFrame, group_id: str,
         F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition",
         F.greatest(F.col("committed_offset"), F.col("_next")).alias("committed_offset"),
         F.current_timestamp().alias("committed_at"), F.col("metadata"))
+
+
+def save_positions(positions: DataFrame, path: str) -> None:
+    """Add reader positions to the table at ``path``; earlier rows stay as history."""
+    positions.select(*GROUP_OFFSETS.fieldNames()).write.mode("append").parquet(path)
+
+
+def saved_positions(spark: SparkSession, path: str) -> DataFrame:
+    """The furthest position saved for each (group_id, topic, partition).
+
+    Saving the same positions twice, or older ones late, changes nothing.
+    """
+    rest = F.struct("committed_at", "metadata")
+    return (spark.read.schema(GROUP_OFFSETS).parquet(path).groupBy("group_id", "topic", "partition")
+            .agg(F.max(F.struct("committed_offset", rest.alias("rest"))).alias("last"))
+            .select("group_id", "topic", "partition", "last.committed_offset", "last.rest.committed_at", "last.rest.metadata"))
