@@ -102,7 +102,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     label. Other columns are not read. An empty table gives no rows.
 
     Equal vectors form a class that is compared once. Labels of more than
-    4096 classes are divided around pivots (at most 512 in all), and cells are
+    4096 classes are divided around pivots, about one for 2048 classes and at most
+    512 in all: more would copy most vectors to most cells. Cells are
     joined in blocks of bounded size, each by itself. The angle between
     vectors is the metric.
     """
@@ -115,7 +116,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     classes = kept(rows.where("usable").groupBy("k0", "k1", "label").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
 
     large = classes.groupBy("label").count().where(F.col("count") > CELL_ROWS).orderBy(F.desc("count"), "label").limit(MOST_PIVOTS // 2)
-    chosen = (classes.join(F.broadcast(large), "label").where(F.xxhash64("id") % F.greatest(F.lit(1), F.floor(F.col("count") / 64)) == 0)
+    chosen = (classes.join(F.broadcast(large), "label").where(F.xxhash64("id") % max(1, CELL_ROWS // 2) == 0)
               .orderBy(F.xxhash64("id", F.lit(5))).limit(MOST_PIVOTS).select("label", "embedding").collect())
     pivots: dict[int, list] = {}
     for r in chosen:
