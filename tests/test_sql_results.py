@@ -33,6 +33,7 @@ CASES = [
     (tagged.group_resume_records, tagged.GROUP_RESUME_RECORDS_SQL),
     (tagged.table_latest_merge, tagged.LATEST_VALUE_PER_KEY_SQL),
     (activity.records_per_user_key, activity.RECORDS_PER_USER_KEY_SQL),
+    (activity.events_without_resends, activity.EVENTS_WITHOUT_RESENDS_SQL),
     (lookup.lookup_log_decode, lookup.LOOKUP_LOG_DECODE_SQL),
     (lookup.lookup_snapshot, tagged.LOOKUP_SNAPSHOT_SQL),
     (lookup.shared_lookup_names, lookup.SHARED_LOOKUP_NAMES_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.aggregates import DEFAULT_RANGE, running_max
@@ -91,6 +91,28 @@ def interval_report(events: DataFrame, k: Column, width_seconds: int,
                       F.col("distinct_users").cast("bigint"))
 
 
+def sessions(events: DataFrame, gap_seconds: int, types: Sequence[str] = REPORTED_TYPES) -> DataFrame:
+    """Each user's events in sessions parted by more than ``gap_seconds`` of silence.
+
+    ``events`` has ``user_id``, ``timestamp`` and ``event_type``; rows without
+    a user are left out. Returns the session's first and last time, its events
+    and one count per listed type. Events of a user in one block of time as
+    long as the gap always share a session, so they are added up before the
+    shuffle, and a busy user's window holds blocks instead of events.
+    """
+    us, gap = epoch_us(F.col("timestamp")), F.lit(gap_seconds * _US)
+    blocks = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id", (us - F.pmod(us, gap)).alias("_block"))
+              .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_events"),
+                   *[F.count_if(F.col("event_type") == t).alias(t) for t in types]))
+    by_user = Window.partitionBy("user_id").orderBy("_block")
+    silence = epoch_us(F.col("_first")) - epoch_us(F.lag("_last").over(by_user))
+    numbered = blocks.withColumn("_new", silence > gap).withColumn("_session", F.count_if("_new").over(by_user))
+    return (numbered.groupBy("user_id", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_events").alias("events"),
+                 *[F.sum(t).alias(t) for t in types])
+            .drop("_session"))
+
+
 def tumbling_count(df: DataFrame, key: str, width: str = "5 seconds", time_col: str = "timestamp",
                    out: str = "count") -> DataFrame:
     """Rows per key in epoch-aligned tumbling windows (start inclusive)."""

@@ -15,11 +15,11 @@ from tidelog.operators.aggregates import count_by_category, count_by_key, distin
 from tidelog.operators.events import (
     accepted_events, classify_strict, decode_lenient, rejected_events,
 )
-from tidelog.operators.lookup import dimension_table, lookup_join
+from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
 from tidelog.operators.tap import stage_counts
-from tidelog.operators.windows import REPORTED_TYPES, interval_report, window_index
+from tidelog.operators.windows import REPORTED_TYPES, interval_report, sessions, window_index
 from tidelog.plans.common import log
-from tidelog.sources.logs import records
+from tidelog.sources.logs import messages, records
 
 EVENTS = "event_log"
 LOOKUP = "lookup_log"
@@ -156,3 +156,48 @@ def events_named_items(spark: SparkSession, root: str, broadcast: bool | None =
     dim = dimension_table(log(spark, root, LOOKUP))
     j = lookup_join(ev, dim, ev["item_id"].cast("bigint") == dim["id"], "inner", broadcast)
     return j.select("partition", "offset", "user_id", "event_type", "item_id", "name")
+
+
+def events_named_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted events with the name their item had at the record's time.
+
+    Events whose item had no name then, or a deleted or undecodable one, are
+    left out.
+    """
+    ok = _strict(spark, root).filter(F.col("reason").isNull())
+    ev = records(ok.select("partition", "offset", F.col("user_id_").alias("user_id"), F.col("event_type_").alias("event_type"),
+                           F.col("item_id_").alias("item_id"), F.col("timestamp").alias("event_time")))
+    return lookup_as_of(ev, log(spark, root, LOOKUP), "item_id", "event_time").select(*ev.columns, "name")
+
+
+def item_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per item of the accepted events: its live name, views, clicks, purchases
+    and exact distinct users.
+
+    Events are first added up per item and user, so a popular item reaches
+    its last step as one row per user and task, already counted.
+    """
+    ev = records(accepted_events(_strict(spark, root)).select("partition", "offset", "item_id", "user_id", "event_type"))
+    per_user = ev.groupBy("item_id", "user_id").agg(*[F.count_if(F.col("event_type") == t).alias(t) for t in REPORTED_TYPES])
+    items = per_user.groupBy("item_id").agg(*[F.sum(t).alias(t) for t in REPORTED_TYPES],
+                                            F.count("user_id").alias("distinct_users"))
+    names = dimension_table(log(spark, root, LOOKUP))
+    named = lookup_join(items, names, items["item_id"].cast("bigint") == names["id"], "left")
+    return named.select("item_id", "name", *REPORTED_TYPES, "distinct_users")
+
+
+def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's visits, parted by more than 30 minutes without a record."""
+    ev = records(_lenient(spark, root).select("partition", "offset", "timestamp", "event_type", "user_id"))
+    return sessions(ev, gap_seconds)
+
+
+def events_without_resends(spark: SparkSession, root: str) -> DataFrame:
+    """One record per message sent, with how often its producer sent it."""
+    return messages(log(spark, root, EVENTS)).select("partition", "offset", "key", "value", "timestamp", "sendings")
+
+
+EVENTS_WITHOUT_RESENDS_SQL = """
+SELECT partition, min("offset") AS "offset", key, value, timestamp, count(DISTINCT "offset") AS sendings
+FROM event_log GROUP BY partition, key, value, timestamp
+"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.session import configure
+from tidelog.session import checkpoint_root, configure
 from tidelog.sources.logs import read_log, read_table
 
 
@@ -39,6 +40,11 @@ def _read_tasks(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder, shared by all executors, for what one run of a job writes."""
+    return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex}")
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name``."""
     configure(spark)

@@ -23,9 +23,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def all_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the three exported logs."""
+    return _union([log(spark, root, n).select(*ENVELOPE_COLUMNS) for n in ALL_LOGS])
+
+
 def log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per (topic, partition, offset) over the three logs."""
-    return records(_union([log(spark, root, n).select(*ENVELOPE_COLUMNS) for n in ALL_LOGS]))
+    return records(all_logs(spark, root))
 
 
 LOG_DEDUP_SQL = """

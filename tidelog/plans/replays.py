@@ -8,17 +8,13 @@ checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.plans.common import table_path
-from tidelog.session import checkpoint_root
+from tidelog.plans.common import run_dir, table_path
+from tidelog.sources.logs import read_log
 from tidelog.streaming import jobs
-
-
-def _run_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_root(spark), "replays", f"{name}-{uuid.uuid4().hex}")
+from tidelog.streaming.progress import read_stage_counts, run_counted
 
 
 def watermark_good_counts(spark: SparkSession, root: str, width: str = "5 seconds",
@@ -28,7 +24,7 @@ def watermark_good_counts(spark: SparkSession, root: str, width: str = "5 second
     Only windows the watermark has closed by the end of the input appear;
     records behind the watermark when they arrive are not counted.
     """
-    run = _run_dir(spark, "watermark_good_counts")
+    run = run_dir(spark, "watermark_good_counts")
     out = os.path.join(run, "out")
     q = jobs.start_watermark_good_counts(spark, table_path(root, "tagged_log"), out, os.path.join(run, "ck"),
                                          width=width, lateness=lateness, trigger={"availableNow": True})
@@ -43,10 +39,42 @@ def activity_report_processing_time(spark: SparkSession, root: str, seconds: int
     Each row counts the events that arrived since the previous trigger,
     stamped with the time it was reported; nothing carries over between rows.
     """
-    run = _run_dir(spark, "activity_report_processing_time")
+    run = run_dir(spark, "activity_report_processing_time")
     out = os.path.join(run, "out")
     q = jobs.start_activity_report_processing_time(spark, table_path(root, "event_log"), out,
                                                    os.path.join(run, "ck"), seconds=seconds, available_now=True)
     q.awaitTermination()
     return spark.read.parquet(out).select("reported_at", "batch_id", "page_view", "click", "purchase",
                                           "distinct_users")
+
+
+def hopping_grace_counts(spark: SparkSession, root: str, width_seconds: int = 5, slide_seconds: int = 2,
+                         grace_seconds: int = 1) -> DataFrame:
+    """Good tagged records per key in 5 s windows every 2 s, without those that
+    come after a window's 1 s of grace."""
+    run = run_dir(spark, "hopping_grace_counts")
+    kept = os.path.join(run, "kept")
+    jobs.start_grace_counts(spark, table_path(root, "tagged_log"), kept, os.path.join(run, "dropped"), os.path.join(run, "ck"),
+                            width_seconds, grace_seconds, slide_seconds, trigger={"availableNow": True}).awaitTermination()
+    return jobs.read_grace_counts(spark, kept)
+
+
+def good_values_named_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Good tagged records named by a stream that rebuilds its lookup table in
+    each micro-batch, as its output log holds them."""
+    run = run_dir(spark, "good_values_named")
+    named = os.path.join(run, "named")
+    jobs.start_good_values_named(spark, table_path(root, "tagged_log"), table_path(root, "lookup_log"), named,
+                                 os.path.join(run, "rejects"), os.path.join(run, "ck"), refresh_lookup=True,
+                                 trigger={"availableNow": True}).awaitTermination()
+    return read_log(spark, named).select("key", "value")
+
+
+def report_stage_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """What the streaming activity report reads, skips and counts at each stage,
+    added up from the progress of its micro-batches."""
+    run = run_dir(spark, "report_stage_counts")
+    counts = os.path.join(run, "counts")
+    run_counted(spark, "activity_report", counts, lambda: jobs.start_activity_report(
+        spark, table_path(root, "event_log"), os.path.join(run, "report"), os.path.join(run, "ck"), trigger={"availableNow": True}))
+    return read_stage_counts(spark, counts)

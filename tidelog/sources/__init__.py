@@ -7,8 +7,9 @@ from tidelog.sources.logs import (
 from tidelog.sources.decode import CODECS, decode_log
 from tidelog.sources.versioned import committed_versions, merge_into, read_latest_table, write_version
 from tidelog.sources.positions import (
-    GROUP_OFFSETS, advance_positions, group_positions, resume_records, save_positions, saved_positions,
+    GROUP_OFFSETS, advance_positions, group_positions, process_unread, resume_records, save_positions, saved_positions,
 )
+from tidelog.sources.tables import load_export, topic_table
 from tidelog.sources.publish import (
     append_records, encode_records, write_log, events_publish, dimension_publish, json_string,
     shortest_decimal,
@@ -18,7 +19,7 @@ __all__ = [
     "ENVELOPE", "ENVELOPE_COLUMNS", "read_log", "read_log_stream", "read_table", "records",
     "kafka_options", "read_kafka", "read_kafka_stream",
     "CODECS", "decode_log", "committed_versions", "merge_into", "read_latest_table", "write_version",
-    "GROUP_OFFSETS", "advance_positions", "group_positions", "resume_records", "save_positions", "saved_positions",
+    "GROUP_OFFSETS", "advance_positions", "group_positions", "process_unread", "resume_records", "save_positions", "saved_positions",
     "append_records", "encode_records", "write_log", "events_publish", "dimension_publish", "json_string",
-    "shortest_decimal",
+    "shortest_decimal", "load_export", "topic_table",
 ]

@@ -13,7 +13,9 @@ import glob
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The envelope of a log record, as a log source delivers it.
@@ -33,9 +35,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported log (Parquet) in the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+def read_log(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read an exported log (Parquet, in one or more places) in the envelope schema."""
+    return spark.read.schema(ENVELOPE).parquet(*paths)
+
+
+def read_log_so_far(spark: SparkSession, path: str) -> DataFrame:
+    """Read a log that may not have been written yet; then it is empty."""
+    try:
+        return read_log(spark, path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ENVELOPE)
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,3 +101,16 @@ def records(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     if columns is not None:
         df = df.select(*columns)
     return df.distinct()
+
+
+def messages(log: DataFrame) -> DataFrame:
+    """One record per message: a producer that sends a record again, unsure
+    whether it arrived, repeats its key, value and timestamp in the same partition.
+
+    The smallest offset stays; ``sendings`` counts the records. Nulls equal
+    each other. Export copies, which share an offset, count once. Both steps
+    use one exchange of the rows.
+    """
+    same = ["partition", "key", "value", "timestamp"]
+    sent = log.select(*same, "offset").repartition(*same).distinct()
+    return sent.groupBy(*same).agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("sendings"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,3 +70,16 @@ def saved_positions(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(GROUP_OFFSETS).parquet(path).groupBy("group_id", "topic", "partition")
             .agg(F.max(F.struct("committed_offset", rest.alias("rest"))).alias("last"))
             .select("group_id", "topic", "partition", "last.committed_offset", "last.rest.committed_at", "last.rest.metadata"))
+
+
+def process_unread(log: DataFrame, path: str, group_id: str, topic: str, process: Callable[[DataFrame], None]) -> None:
+    """Hand a group the records past its saved positions, then save its new ones.
+
+    ``log`` holds the records of ``topic``, ``path`` the saved positions.
+    Positions are saved only once ``process`` has returned: after a failure
+    the group starts again where it was.
+    """
+    saved = saved_positions(log.sparkSession, path)
+    unread = resume_records(log, group_positions(saved, group_id, topic))
+    process(unread)
+    save_positions(advance_positions(saved, unread, group_id, topic), path)

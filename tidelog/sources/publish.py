@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.session import checkpoint_root
-from tidelog.sources.logs import ENVELOPE_COLUMNS, read_log
+from tidelog.sources.logs import ENVELOPE_COLUMNS, read_log_so_far
 
 # JSON short escapes for control characters, as the JSON grammar names them.
 _SHORT_ESCAPES = [("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\b", "\\b"), ("\f", "\\f")]
@@ -125,24 +124,15 @@ def encode_records(df: DataFrame, key: Column, value: Column) -> DataFrame:
     return df.select(key.alias("key"), value.alias("value"))
 
 
-def _next_offsets(spark: SparkSession, path: str) -> DataFrame | None:
-    """Per partition of a file log, the offset after its last; None before the first write."""
-    try:
-        old = read_log(spark, path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return old.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
-
-
-def append_records(df: DataFrame, path: str, topic: str, partitions: int = 8) -> None:
+def append_records(df: DataFrame, path: str, topic: str, partitions: int = 8, after: DataFrame | None = None) -> None:
     """Append (key, value) records to a file log that ``read_log`` and
     ``read_log_stream`` can read.
 
-    Records of a key share a partition and keep the order of ``df``; those
+    Records of a key share a partition (the CRC-32 of the key bytes modulo
+    ``partitions``) and keep the order of ``df``; those
     without a key are dealt over all partitions. Offsets go on, without gaps,
-    from the last one in the folder, so a log has one writer at a time. Only a
+    from the last one in the folder, so a log has one writer at a time. Where
+    the log's earlier records lie elsewhere, ``after`` is those records. Only a
     count per task and partition is added up to number the records, so a hot
     key stays spread over the tasks that hold it.
     """
@@ -150,15 +140,17 @@ def append_records(df: DataFrame, path: str, topic: str, partitions: int = 8) ->
     checkpoint_root(spark)
     place = F.monotonically_increasing_id()
     rows = (df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), place.alias("_place"))
-            .withColumn("partition", F.pmod(F.coalesce(F.xxhash64("key"), F.col("_place")), F.lit(partitions)).cast("int"))
+            .withColumn("partition", F.pmod(F.coalesce(F.crc32("key"), F.col("_place")), F.lit(partitions)).cast("int"))
             .withColumn("_task", F.shiftright("_place", 33))
             .checkpoint())
     counts = rows.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("partition", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
-    ends = _next_offsets(spark, path)
-    if ends is not None:
-        first = first.join(ends, "partition", "left").withColumn("_first", F.col("_first") + F.coalesce("_next", F.lit(0)))
+    old = read_log_so_far(spark, path).select("partition", "offset")
+    if after is not None:
+        old = old.unionAll(after.select("partition", "offset"))
+    ends = old.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+    first = first.join(ends, "partition", "left").withColumn("_first", F.col("_first") + F.coalesce("_next", F.lit(0)))
     rank = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_place"))
     numbered = (rows.withColumn("_rank", rank).join(first, ["partition", "_task"])
                 .withColumn("offset", F.col("_first") + F.col("_rank") - 1)

@@ -13,11 +13,12 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.binary import long_to_be8, utf8_bytes
+from tidelog.operators.aggregates import running_max
 from tidelog.operators.events import accepted_events, classify_strict, decode_lenient, rejected_events
 from tidelog.operators.tagged import DEFAULT_LIMIT, classify_tagged, counted_good, good_changelog, parsed_good
 from tidelog.operators.tap import stream_tap
@@ -84,13 +85,21 @@ def _write_batch(df: DataFrame, output: str | dict, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
 
 
+def _output_records(df: DataFrame, key: Column, value: Column, output: str | dict, *more: Column) -> DataFrame:
+    """Output-log records, at most one for each input record, whose partition,
+    offset and time they keep; the folder's name is their topic."""
+    topic = output["topic"] if isinstance(output, dict) else os.path.basename(output.rstrip("/"))
+    return df.select(utf8_bytes(key).alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
+                     "partition", "offset", "timestamp", *more)
+
+
 def start_small_good_values(spark: SparkSession, source: str, output: str | dict, rejects: str, checkpoint: str,
                             limit: int = DEFAULT_LIMIT, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Good values below ``limit`` as output-log records; rejects to their own folder.
 
     Output records: key as UTF-8 bytes, value the number as 8 big-endian
-    bytes, plus partition and offset. Stage counts are attached to each
+    bytes, in the envelope that ``read_log`` reads. Stage counts are attached to each
     micro-batch's progress under the name ``small_good_values``.
     """
     c = classify_tagged(records_stream(spark, source, max_files_per_trigger))
@@ -98,13 +107,12 @@ def start_small_good_values(spark: SparkSession, source: str, output: str | dict
         ("read", F.lit(True)), ("undecodable", F.col("reject") == "invalid_utf8"),
         ("contains_good", F.col("good")), ("parsed", parsed_good()),
         ("rejected", F.col("reject").isNotNull()), ("below_limit", parsed_good() & (F.col("number") < limit))])
-    c = c.select("key", "value", "partition", "offset", "key_text", "good", "number", "reject")
+    c = c.select("key", "value", "partition", "offset", "timestamp", "key_text", "good", "number", "reject")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         with _computed_once(batch):
-            good = batch.filter(parsed_good() & (F.col("number") < limit)).select(
-                utf8_bytes(F.col("key_text")).alias("key"), long_to_be8(F.col("number")).alias("value"),
-                "partition", "offset")
+            good = _output_records(batch.filter(parsed_good() & (F.col("number") < limit)),
+                                   F.col("key_text"), long_to_be8(F.col("number")), output)
             bad = batch.filter(F.col("reject").isNotNull()).select(
                 "partition", "offset", "key", "value", F.col("reject").alias("reason"))
             _write_batch(good, output, batch_id)
@@ -140,7 +148,7 @@ def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, o
     stream starts. With ``refresh_lookup`` it is rebuilt at the start of
     every micro-batch, so later batches see later names; rows already
     written are never revised. Output records: the tagged key and the name
-    as UTF-8 bytes, plus item_id, partition and offset. Rejected tagged
+    as UTF-8 bytes, in the envelope that ``read_log`` reads, plus item_id. Rejected tagged
     records go to ``rejects`` with their reason.
     """
     from tidelog.operators.lookup import dimension_table
@@ -153,15 +161,14 @@ def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, o
     if fixed is not None:
         fixed.count()
     c = classify_tagged(records_stream(spark, source, max_files_per_trigger))
-    c = c.select("key", "value", "partition", "offset", "key_text", "good", "number", "reject")
+    c = c.select("key", "value", "partition", "offset", "timestamp", "key_text", "good", "number", "reject")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         dim = fixed if fixed is not None else build_table()
         with _computed_once(batch):
             good = batch.filter(parsed_good())
-            named = good.join(dim, good["number"] == dim["id"]).select(
-                utf8_bytes(F.col("key_text")).alias("key"), utf8_bytes(F.col("name")).alias("value"),
-                F.col("number").alias("item_id"), "partition", "offset")
+            named = _output_records(good.join(dim, good["number"] == dim["id"]), F.col("key_text"),
+                                    utf8_bytes(F.col("name")), output, F.col("number").alias("item_id"))
             bad = batch.filter(F.col("reject").isNotNull()).select(
                 "partition", "offset", "key", "value", F.col("reject").alias("reason"))
             _write_batch(named, output, batch_id)
@@ -370,72 +377,44 @@ def start_good_count_updates(spark: SparkSession, source: str, output: str, chec
     return q.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
 
 
-# Output of the grace rule per counted record, and the state per log partition.
-_GRACE_SCHEMA = ("key string, partition int, offset bigint, timestamp timestamp, window_start timestamp, "
-                 "window_end timestamp, stream_time timestamp, dropped boolean")
-_GRACE_STATE = "stream_time_us bigint"
-
-
-def _grace_rule(width_us: int, grace_us: int):
-    """The per-partition grace rule over one micro-batch of one log partition."""
-    import pandas as pd
-
-    def apply(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("offset", kind="stable")
-        ts = pdf["ts_us"].astype("int64")
-        before = state.get[0] if state.exists else None
-        run = ts.cummax()
-        if before is not None:
-            run = run.clip(lower=before)
-        start = (ts // width_us) * width_us
-        out = pd.DataFrame({
-            "key": pdf["key"].values, "partition": pdf["partition"].values, "offset": pdf["offset"].values,
-            "timestamp": pd.to_datetime(ts.values, unit="us", utc=True),
-            "window_start": pd.to_datetime(start.values, unit="us", utc=True),
-            "window_end": pd.to_datetime((start + width_us).values, unit="us", utc=True),
-            "stream_time": pd.to_datetime(run.values, unit="us", utc=True),
-            "dropped": (start + width_us + grace_us <= run).values,
-        })
-        state.update((int(run.iloc[-1]),))
-        yield out
-
-    return apply
-
-
 def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str, checkpoint: str,
-                       width_seconds: int = 5, grace_seconds: int = 1, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = 16) -> StreamingQuery:
+                       width_seconds: int = 5, grace_seconds: int = 1, slide_seconds: int | None = None,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The exact grace rule on a stream, keeping each log partition's stream time.
 
-    Stream time per log partition (the largest timestamp of counted good
-    records so far, in offset order) is state in the checkpoint, so a
-    restarted query continues where it stopped. Each micro-batch writes the
-    records it keeps and the ones it drops; ``read_grace_counts`` turns the
-    kept records into counts per key and window. A group is one log
-    partition's records in one micro-batch, so ``max_files_per_trigger``
-    (or ``maxOffsetsPerTrigger`` on a broker source) bounds it, also when a
-    restarted query catches up. Micro-batches must arrive in offset order:
-    a file stream reads files by modification time, so exported files
-    should be written in offset order.
+    Stream time per log partition is the largest timestamp of counted good
+    records so far, in offset order. Each micro-batch saves it beside the
+    query's checkpoint and the next one starts from there, so a restarted
+    query continues where it stopped. A record is judged for each of its
+    windows by itself; with ``slide_seconds`` windows overlap. Each
+    micro-batch writes the records and windows it keeps and those it drops;
+    ``read_grace_counts`` turns the kept ones into counts per key and window.
+    Micro-batches must arrive in offset order: a file stream reads files by
+    modification time, so exported files should be written in offset order.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     c = classify_tagged(records_stream(spark, source, max_files_per_trigger)).filter(counted_good())
-    rows = c.select(F.col("key_text").alias("key"), "partition", "offset",
-                    F.unix_micros("timestamp").alias("ts_us"))
-    marked = rows.groupBy("partition").applyInPandasWithState(
-        _grace_rule(width_seconds * 1_000_000, grace_seconds * 1_000_000),
-        _GRACE_SCHEMA, _GRACE_STATE, "append", GroupStateTimeout.NoTimeout)
+    rows = c.select(F.col("key_text").alias("key"), "partition", "offset", "timestamp")
+    times = os.path.join(checkpoint, "stream_time")
+    window = F.window("timestamp", f"{width_seconds} seconds", f"{slide_seconds or width_seconds} seconds")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        with _computed_once(batch):
-            _write_batch(batch.filter(~F.col("dropped")).drop("dropped"), kept, batch_id)
-            _write_batch(batch.filter(F.col("dropped")).drop("dropped"), dropped, batch_id)
-
-    w = marked.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        schema = "partition int, _seen timestamp"
+        seen = (spark.read.schema(schema).parquet(_batch_dir(times, batch_id - 1)) if batch_id
+                else spark.createDataFrame([], schema))
+        judged = (running_max(batch, ["partition"], "timestamp", out="_max").join(seen, "partition", "left")
+                  .withColumn("stream_time", F.greatest("_max", "_seen")).drop("_max", "_seen"))
+        with _computed_once(judged):
+            placed = (judged.select("*", window.alias("w")).filter(F.unix_micros("w.start") >= 0)
+                      .select("key", "partition", "offset", "timestamp", F.col("w.start").alias("window_start"),
+                              F.col("w.end").alias("window_end"), "stream_time"))
+            late = F.col("window_end") + F.expr(f"interval {grace_seconds} seconds") <= F.col("stream_time")
+            _write_batch(placed.filter(~late), kept, batch_id)
+            _write_batch(placed.filter(late), dropped, batch_id)
+            now = seen.unionAll(judged.select("partition", "stream_time")).groupBy("partition").agg(F.max("_seen").alias("_seen"))
+            _write_batch(now, times, batch_id)
+
+    w = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
