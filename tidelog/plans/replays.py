@@ -44,8 +44,7 @@ def activity_report_processing_time(spark: SparkSession, root: str, seconds: int
     q = jobs.start_activity_report_processing_time(spark, table_path(root, "event_log"), out,
                                                    os.path.join(run, "ck"), seconds=seconds, available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(out).select("reported_at", "batch_id", "page_view", "click", "purchase",
-                                          "distinct_users")
+    return jobs.read_activity_report_processing_time(spark, out, seconds)
 
 
 def hopping_grace_counts(spark: SparkSession, root: str, width_seconds: int = 5, slide_seconds: int = 2,

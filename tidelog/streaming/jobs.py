@@ -296,8 +296,9 @@ def start_activity_report_processing_time(spark: SparkSession, source: str, outp
     """The report reset by wall-clock time: one row per micro-batch, every ``seconds``.
 
     Each trigger counts what arrived since the previous one and stamps the
-    row with the time the batch ran; a trigger with no new records still
-    writes a row of zeros. Counts and users are not carried across rows.
+    row with the time the batch ran. Counts and users are not carried across
+    rows. Spark runs no batch when nothing arrived;
+    ``read_activity_report_processing_time`` adds the rows of zeros.
     ``available_now`` reads what is there in as many batches as needed and
     stops, for replays.
     """
@@ -316,6 +317,18 @@ def start_activity_report_processing_time(spark: SparkSession, source: str, outp
     return w.trigger(processingTime=f"{seconds} seconds").start()
 
 
+def read_activity_report_processing_time(spark: SparkSession, output: str, seconds: int = 3) -> DataFrame:
+    """The wall-clock report written so far, with a row of zeros, stamped with its
+    end, for each interval between its first and last row in which nothing arrived."""
+    from tidelog.operators.windows import fill_indexes, window_bounds
+
+    counts = [*REPORTED_TYPES, "distinct_users"]
+    rows = spark.read.parquet(output).select("reported_at", "batch_id", *counts)
+    filled = fill_indexes(rows.withColumn("interval", window_index(F.col("reported_at"), seconds)), "interval", {c: 0 for c in counts})
+    _, end = window_bounds(F.col("interval"), seconds)
+    return filled.select(F.coalesce("reported_at", end).alias("reported_at"), "batch_id", *counts)
+
+
 def start_watermark_good_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                                 width: str = "5 seconds", lateness: str = "1 second", trigger: dict | None = None,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -425,17 +438,27 @@ def read_grace_counts(spark: SparkSession, kept: str) -> DataFrame:
 
 
 def start_hourly_users(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       lateness: str = "1 hour", rsd: float = 0.01, trigger: dict | None = None,
+                       log2_size: int = 14, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Estimated distinct users per hour, each hour written once it closes."""
-    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger, lateness=lateness))
-    ev = ev.filter(F.col("user_id").isNotNull())
-    out = (ev.groupBy(F.window("timestamp", "1 hour").alias("w"))
-           .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
-           .select(F.col("w.start").alias("window_start"), "approx_users"))
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
-         .option("checkpointLocation", checkpoint))
-    return q.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    """Sketches of the users seen in each hour, however late a record comes.
+
+    Each micro-batch writes one HyperLogLog sketch per hour it touches, of
+    ``2 ** log2_size`` registers; ``read_hourly_users`` merges them.
+    """
+    ev = decode_lenient(records_stream(spark, source, max_files_per_trigger)).filter(F.col("user_id").isNotNull())
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.hll_sketch_agg("user_id", log2_size).alias("users"))
+        _write_batch(hours.select(F.col("w.start").alias("window_start"), "users"), output, batch_id)
+
+    w = ev.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+
+
+def read_hourly_users(spark: SparkSession, output: str) -> DataFrame:
+    """Estimated distinct users per hour over everything written so far."""
+    merged = spark.read.parquet(output).groupBy("window_start").agg(F.hll_union_agg("users").alias("users"))
+    return merged.select("window_start", F.hll_sketch_estimate("users").alias("approx_users"))
 
 
 def start_events_ingest(spark: SparkSession, source: str, accepted: str, rejects: str, checkpoint: str,
