@@ -2,6 +2,7 @@
 
 import os
 import string
+import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidelog.llm import phrase_dedup
 from tidelog.llm.byte_bpe import decode_ids, encode_texts, rank_file
 from tidelog.llm.exact_dedup import exact_duplicates
 from tidelog.llm.line_dedup import drop_common_lines
 from tidelog.llm.minhash import near_duplicates
 from tidelog.llm.packing import Limits, pack_texts
 from tidelog.llm.phrase_dedup import remove_repeated_phrases
+from tidelog.llm.repeats import Scheme, without_repeats
 from tidelog.llm.sharding import shuffle_into_shards
 from tidelog.llm.suffix_dedup import remove_repeated_passages
 from tidelog.llm.toxicity import fit, score
@@ -121,6 +124,26 @@ def test_repeated_phrases(documents, rows):
     assert sum(w[2] for w in want) > 100
 
 
+@pytest.fixture(scope="module")
+def quoting(spark):
+    """Made-up documents that quote one passage, each amid other words."""
+    rnd = random.Random(5)
+    some = lambda n: " ".join(f"w{rnd.randrange(200)}" for _ in range(n))
+    passage = some(20)
+    return spark.createDataFrame([(i, f"{some(12)} {passage} {some(12)}") for i in range(6000)], "doc_id long, text string")
+
+
+def test_a_phrase_amid_other_words_is_not_judged_in_one_group(quoting):
+    def judge(runs, scheme):
+        prefixes = Counter(tuple(region.split()[:scheme.anchor]) for (regions,), _ in runs for region in regions)
+        assert max(prefixes.values(), default=0) <= 4096
+        return phrase_dedup._judge(runs, scheme)
+
+    left = without_repeats(quoting, Scheme(words=True, window=13, anchor=5), phrase_dedup._encode, judge)
+    want = bag(without_windows([tuple(r) for r in quoting.collect()], bytes.split, b" ".join, 13))
+    assert bag(left.select("first_id", "n_symbols", "n_removed", "n_spans", "kept_sha256").collect()) == want
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates(documents, rows, words):
     sets = []

@@ -94,7 +94,8 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 13, prefix: int = 5,
     than each other. An empty table gives no rows.
 
     Suffixes are partitioned by prefixes of ``prefix`` words, chosen within
-    each window; see ``repeats`` for which of them need to travel.
+    each window, and those of a very common prefix by all their words; see
+    ``repeats`` for which of them need to travel.
     """
     scheme = Scheme(words=True, window=length, anchor=min(prefix, length))
     left = without_repeats(docs, scheme, _encode, _judge, with_text)

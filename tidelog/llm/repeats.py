@@ -17,6 +17,11 @@ anchor serves many neighbouring windows. The work then goes in three steps:
 A text is shuffled once; copies of a text are merged before that. No step needs
 all regions of one document, or all documents with one passage, in one place:
 a block sends a common region once, however many of its documents share it.
+
+Where a common passage meets other text in every document, its outermost anchors
+have a region for each. Step 1 therefore also counts regions. An anchor with more
+than ``MOST_REGIONS`` is crowded: its windows are dealt one by one, by their own
+hash, each once per block with the smallest id there.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ from tidelog.llm.tables import row_id, text_bytes, text_keys, whole_text
 
 BLOCK_BYTES = 4 << 20
 PART_BYTES = 12 << 20
+MOST_REGIONS = 4096
+_CROWD = 4  # parts for windows of crowded anchors, for each part of anchors
 _POSITION = np.uint64(2**32 - 1)
 _CODEC = "zstd"
 
@@ -67,10 +74,11 @@ def unpack(data: bytes) -> tuple:
 
 
 def anchored(symbols: np.ndarray, offsets: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, ...]:
-    """For each anchor: its row, first window, number of windows, position and hash."""
+    """For each anchor: its row, first window, number of windows, position, hash,
+    and a hash of its region."""
     n = len(symbols) - scheme.window + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     hashes = gram_hashes(symbols, scheme.anchor)
     # The position in the low bits picks the first of equal hashes.
     least = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
@@ -89,7 +97,8 @@ def anchored(symbols: np.ndarray, offsets: np.ndarray, scheme: Scheme) -> tuple[
     # A run of windows also ends where they would leave the document.
     edge = np.flatnonzero(turn | np.append(~inside, True))
     count = edge[np.searchsorted(edge, first, "right")] - first
-    return row[first], first, count, at[first], hashes[at[first]]
+    around = run_hashes(prefix_sums(symbols), first, first + count - 1 + scheme.window) + (at[first] - first).astype(np.uint64)
+    return row[first], first, count, at[first], hashes[at[first]], around
 
 
 class Block:
@@ -123,21 +132,21 @@ class Block:
         found = [self._slice(a, b) for a, b in slices(self.offsets)]
         join = lambda k: np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64)
         self.row, self.first, self.count, self.at = (join(k) for k in range(4))
-        self.hash = join(4).astype(np.uint64)
+        self.hash, self.around = join(4).astype(np.uint64), join(5).astype(np.uint64)
+
+    def _symbols(self, lo: int, hi: int) -> np.ndarray:
+        if not self.scheme.words:
+            return byte_symbols(np.frombuffer(self.data, np.uint8)[lo:hi])
+        if lo == hi:
+            return np.zeros(0, np.uint64)
+        base = self.starts[lo]
+        raw = np.frombuffer(self.data, np.uint8)[base:self.ends[hi - 1]]
+        return run_hashes(prefix_sums(byte_symbols(raw)), self.starts[lo:hi] - base, self.ends[lo:hi] - base)
 
     def _slice(self, a: int, b: int) -> tuple[np.ndarray, ...]:
         lo, hi = self.offsets[a], self.offsets[b]
-        if self.scheme.words:
-            if lo == hi:
-                symbols = np.zeros(0, np.uint64)
-            else:
-                base = self.starts[lo]
-                raw = np.frombuffer(self.data, np.uint8)[base:self.ends[hi - 1]]
-                symbols = run_hashes(prefix_sums(byte_symbols(raw)), self.starts[lo:hi] - base, self.ends[lo:hi] - base)
-        else:
-            symbols = byte_symbols(np.frombuffer(self.data, np.uint8)[lo:hi])
-        row, first, count, at, hashes = anchored(symbols, self.offsets[a:b + 1] - lo, self.scheme)
-        return row + a, first + lo, count, at + lo, hashes
+        row, first, count, at, hashes, around = anchored(self._symbols(lo, hi), self.offsets[a:b + 1] - lo, self.scheme)
+        return row + a, first + lo, count, at + lo, hashes, around
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted different anchor hashes, the last bit telling whether several
@@ -154,6 +163,14 @@ class Block:
             return np.zeros(0, np.uint64), place
         return ranked[begin] << np.uint64(1) | (rows[begin] != rows[end]).astype(np.uint64), place
 
+    def variety(self, place: np.ndarray, anchors: int) -> np.ndarray:
+        """How many different regions each of the sorted anchors has here."""
+        order = np.lexsort((self.around, place))
+        place, around = place[order], self.around[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (place[1:] != place[:-1]) | (around[1:] != around[:-1])
+        return np.bincount(place[new], minlength=anchors).astype(np.uint32)
+
     def region(self, first: int, at: int, count: int) -> bytes:
         """What the windows of an anchor cover: from the anchor on, then what
         stands before it."""
@@ -172,18 +189,48 @@ class Block:
         chosen, part = chosen[order], part[order]
         for lo, hi in zip(*_groups(part), strict=True):
             own = chosen[lo:hi]
-            seen: dict[bytes, int] = {}
-            index = np.fromiter((seen.setdefault(self.region(f, a, c), len(seen)) for f, a, c in
-                                 zip(self.first[own].tolist(), self.at[own].tolist(), self.count[own].tolist(), strict=True)),
-                                np.int64, len(own))
-            ranked = sorted(seen)
-            place = np.empty(len(seen), np.int64)
-            place[[seen[r] for r in ranked]] = np.arange(len(ranked))
-            index = place[index]
-            least = np.full(len(ranked), np.iinfo(np.int64).max)
-            np.minimum.at(least, index, self.ids[self.row[own]])
+            found = (self.region(f, a, c) for f, a, c in
+                     zip(self.first[own].tolist(), self.at[own].tolist(), self.count[own].tolist(), strict=True))
+            ranked, least, index = _different(found, self.ids[self.row[own]])
             yield int(part[lo]), ranked, least, own, index
 
+    def windows(self, crowded: np.ndarray, parts: int) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """By part, numbered after those of regions: the sorted different windows
+        of crowded anchors, the smallest id with each, where windows start, the
+        id there, and which window it is."""
+        count = self.count[crowded]
+        start = np.repeat(self.first[crowded] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        ids = np.repeat(self.ids[self.row[crowded]], count)
+        hashes = np.zeros(len(start), np.uint64)
+        size = self.scheme.window
+        for a, b in slices(self.offsets) if len(start) else ():
+            lo, hi = self.offsets[a], self.offsets[b]
+            i, j = np.searchsorted(start, (lo, hi))
+            if i < j:
+                hashes[i:j] = gram_hashes(self._symbols(lo, hi), size)[start[i:j] - lo]
+        part = part_of(hashes, _CROWD * parts)
+        order = np.argsort(part, kind="stable")
+        start, ids, part = start[order], ids[order], part[order]
+        for lo, hi in zip(*_groups(part), strict=True):
+            own = start[lo:hi]
+            begin, end = (self.starts[own], self.ends[own + size - 1]) if self.scheme.words else (own, own + size)
+            found = (self.data[i:j] for i, j in zip(begin.tolist(), end.tolist(), strict=True))
+            ranked, least, index = _different(found, ids[lo:hi])
+            yield parts + int(part[lo]), ranked, least, own, ids[lo:hi], index
+
+
+def _different(strings: Iterable[bytes], ids: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The sorted different strings, the smallest id of each, and each one's place."""
+    seen: dict[bytes, int] = {}
+    index = np.fromiter((seen.setdefault(s, len(seen)) for s in strings), np.int64, len(ids))
+    ranked = sorted(seen)
+    place = np.empty(len(seen), np.int64)
+    place[[seen[r] for r in ranked]] = np.arange(len(ranked))
+    index = place[index]
+    least = np.full(len(ranked), np.iinfo(np.int64).max)
+    np.minimum.at(least, index, ids)
+    return ranked, least, index
+
 
 def _groups(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     begin = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
@@ -217,34 +264,43 @@ def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _send_anchors(scheme: Scheme, parts: int) -> Callable[[pa.Table], pa.Table]:
     def send(table: pa.Table) -> pa.Table:
-        hashes, _ = Block(table, scheme).anchors()
-        block = table["block"][0].as_py()
+        block = Block(table, scheme)
+        hashes, place = block.anchors()
+        regions = block.variety(place, len(hashes))
+        own = table["block"][0].as_py()
         part = part_of(hashes, parts)
-        return _table([(block, int(part[a]), 0, hashes[a:b].tobytes()) for a, b in zip(*_groups(part), strict=True)], _RUNS)
+        return _table([(own, int(part[a]), 0, hashes[a:b].tobytes() + regions[a:b].tobytes())
+                       for a, b in zip(*_groups(part), strict=True)], _RUNS)
     return send
 
 
 def _mark_shared(table: pa.Table) -> pa.Table:
-    runs = [np.frombuffer(x, np.uint64) for x in table["data"].to_pylist()]
+    """Two bits for each anchor of each run: is it shared, and is it crowded?"""
+    data = table["data"].to_pylist()
+    runs = [np.frombuffer(x, np.uint64, len(x) // 12) for x in data]
     hashes = np.concatenate(runs)
+    regions = np.concatenate([np.frombuffer(x, np.uint32, offset=8 * len(r)) for x, r in zip(data, runs, strict=True)])
     order = np.argsort(hashes >> np.uint64(1), kind="stable")
     ranked = hashes[order]
     begin, end = _groups(ranked >> np.uint64(1))
     several = (end - begin > 1) | (np.bitwise_or.reduceat(ranked, begin) & np.uint64(1)).astype(bool)
-    shared = np.empty(len(hashes), bool)
-    shared[order] = np.repeat(several, end - begin)
-    cut = np.split(shared, np.cumsum([len(r) for r in runs])[:-1])
+    crowded = several & (np.add.reduceat(regions[order].astype(np.int64), begin) > MOST_REGIONS)
+    marks = np.empty((2, len(hashes)), bool)
+    marks[:, order] = np.repeat([several, crowded], end - begin, axis=1)
+    cut = np.split(marks, np.cumsum([len(r) for r in runs])[:-1], axis=1)
     part = table["part"][0].as_py()
     return _table([(b, part, 1, np.packbits(c).tobytes()) for b, c in zip(table["block"].to_pylist(), cut, strict=True)], _RUNS)
 
 
-def _shared(block: Block, answers: pa.Table, parts: int) -> np.ndarray:
-    """Whether each anchor of the block stands in another document too."""
+def _shared(block: Block, answers: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each anchor of the block stands in another document too: those
+    judged by their regions, and the crowded ones."""
     hashes, place = block.anchors()
     sizes = np.bincount(part_of(hashes, parts), minlength=parts)
     marks = {p: d for p, s, d in zip(*(answers[c].to_pylist() for c in ("part", "step", "data")), strict=True) if s == 1}
-    flags = [np.unpackbits(np.frombuffer(marks[p], np.uint8), count=sizes[p]).astype(bool) for p in sorted(marks)]
-    return np.concatenate(flags)[place] if flags else np.zeros(len(place), bool)
+    flags = [np.unpackbits(np.frombuffer(marks[p], np.uint8), count=2 * sizes[p]).astype(bool).reshape(2, -1) for p in sorted(marks)]
+    shared, crowded = np.concatenate(flags, axis=1)[:, place] if flags else np.zeros((2, len(place)), bool)
+    return shared & ~crowded, crowded
 
 
 def _send_regions(scheme: Scheme, parts: int, encode: Callable) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -253,13 +309,35 @@ def _send_regions(scheme: Scheme, parts: int, encode: Callable) -> Callable[[pa.
             return _table([], _RUNS)
         block = Block(table, scheme)
         own = table["block"][0].as_py()
-        return _table([(own, part, 2, pack(*encode(ranked), least.tobytes()))
-                       for part, ranked, least, _, _ in block.regions(_shared(block, answers, parts), parts)], _RUNS)
+        shared, crowded = _shared(block, answers, parts)
+        rows = [(own, part, 2, pack(*encode(ranked), least.tobytes())) for part, ranked, least, _, _ in block.regions(shared, parts)]
+        rows += [(own, part, 4, pack(ranked, least.tobytes())) for part, ranked, least, *_ in block.windows(crowded, parts)]
+        return _table(rows, _RUNS)
     return send
 
 
+def _judge_windows(table: pa.Table) -> pa.Table:
+    """A bit for each window of each run: does a smaller id hold it?"""
+    runs = []
+    smallest: dict[bytes, int] = {}
+    for data in table["data"].to_pylist():
+        windows, least = unpack(data)
+        least = np.frombuffer(least, np.int64)
+        runs.append((windows, least))
+        for w, at in zip(windows, least.tolist(), strict=True):
+            if at < smallest.get(w, 2**63):
+                smallest[w] = at
+    rows = []
+    for block, part, (windows, least) in zip(table["block"].to_pylist(), table["part"].to_pylist(), runs, strict=True):
+        before = np.fromiter((smallest[w] for w in windows), np.int64, len(windows)) < least
+        rows.append((block, part, 5, np.packbits(before).tobytes()))
+    return _table(rows, _RUNS)
+
+
 def _judge(scheme: Scheme, judge: Callable) -> Callable[[pa.Table], pa.Table]:
     def compare(table: pa.Table) -> pa.Table:
+        if table["step"][0].as_py() == 4:
+            return _judge_windows(table)
         runs = []
         for data in table["data"].to_pylist():
             *coded, least = unpack(data)
@@ -292,10 +370,16 @@ def _apply(scheme: Scheme, parts: int, with_text: bool) -> Callable[[pa.Table, p
         if not table.num_rows:
             return _table([], columns)
         block = Block(table, scheme)
-        masks = {p: np.frombuffer(unpack(d)[0], np.uint32) for p, s, d in
-                 zip(*(answers[c].to_pylist() for c in ("part", "step", "data")), strict=True) if s == 3}
+        judged = [x for x in zip(*(answers[c].to_pylist() for c in ("part", "step", "data")), strict=True) if x[1] > 1]
+        masks = {p: np.frombuffer(unpack(d)[0], np.uint32) for p, s, d in judged if s == 3}
+        before = {p: np.unpackbits(np.frombuffer(d, np.uint8)).astype(bool) for p, s, d in judged if s == 5}
         edges = np.zeros(block.offsets[-1] + 1, np.int32)
-        for part, _, least, own, index in block.regions(_shared(block, answers, parts), parts):
+        shared, crowded = _shared(block, answers, parts)
+        for part, _, least, start, ids, index in block.windows(crowded, parts):
+            start = start[(ids > least[index]) | before[part][index]]
+            np.add.at(edges, start, 1)
+            np.add.at(edges, start + scheme.window, -1)
+        for part, _, least, own, index in block.regions(shared, parts):
             later = block.ids[block.row[own]] > least[index]
             first, count = block.first[own], block.count[own]
             np.add.at(edges, first[later], 1)
