@@ -1,8 +1,8 @@
 """Every operator on documents against a direct computation on small made-up rows."""
 
 import os
-import string
 import random
+import string
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidelog.llm import phrase_dedup
+from tidelog.llm import phrase_dedup, suffix_dedup
 from tidelog.llm.byte_bpe import decode_ids, encode_texts, rank_file
 from tidelog.llm.exact_dedup import exact_duplicates
 from tidelog.llm.line_dedup import drop_common_lines
@@ -144,6 +144,17 @@ def test_a_phrase_amid_other_words_is_not_judged_in_one_group(quoting):
     assert bag(left.select("first_id", "n_symbols", "n_removed", "n_spans", "kept_sha256").collect()) == want
 
 
+def test_a_passage_amid_other_text_is_not_judged_in_one_group(quoting):
+    def judge(runs, scheme):
+        anchors = Counter(region[:scheme.anchor] for coded, _ in runs for region, _ in suffix_dedup.decode_run(*coded))
+        assert max(anchors.values(), default=0) <= 4096
+        return suffix_dedup._judge(runs, scheme)
+
+    left = without_repeats(quoting, Scheme(words=False, window=50, anchor=19), suffix_dedup.front_code, judge)
+    want = bag(without_windows([tuple(r) for r in quoting.collect()], bytes, bytes, 50))
+    assert bag(left.select("first_id", "n_symbols", "n_removed", "n_spans", "kept_sha256").collect()) == want
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates(documents, rows, words):
     sets = []
