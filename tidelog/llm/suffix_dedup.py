@@ -1,4 +1,4 @@
-"""Removal of repeated passages, by merging sorted suffixes of all documents."""
+"""Removal of repeated passages, brought together by merging sorted suffixes."""
 
 from __future__ import annotations
 
@@ -142,8 +142,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, with_text: bool
     gives no rows.
 
     Blocks of documents sort suffixes, truncated where no window reaches
-    further, and exchange them front-coded; see ``repeats`` for which suffixes
-    need to travel.
+    further, and exchange them front-coded. A merge brings those with a common
+    start together, and their windows are compared. See ``repeats`` for which
+    suffixes need to travel.
     """
     scheme = Scheme(words=False, window=length, anchor=max(1, min(length, max(_ANCHOR, length - 31))))
     left = without_repeats(docs, scheme, front_code, _judge, with_text)
