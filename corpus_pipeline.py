@@ -28,8 +28,9 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose toxicity score is below 0.5."""
-    return score(docs, fit(labelled_toxic(spark, root, docs))).where("score < 0.5").select(docs.columns)
+    """Documents without a toxicity score above 0.5, which is also the score of a
+    text that nothing is known about."""
+    return score(docs, fit(labelled_toxic(spark, root, docs))).where("score <= 0.5").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -81,7 +81,7 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every one of ``documents``."""
     docs = _table(spark, root, "documents")
     scored = score(docs.select("doc_id", "text"), fit(labelled_toxic(spark, root, docs)))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
 def minhash_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -77,13 +77,14 @@ def fit(examples: DataFrame, most: int = 10_000, epochs: int = 5, alpha: float =
     label are left out). About ``most`` of them are used, chosen by a hash of
     the text, so that one task can learn from them in order; the weights have at
     most 2**20 + 1 entries, and usually about a thousand. Without examples there
-    are no weights, and every score is 0.5.
+    are no weights, and every score is 0.5, which speaks neither for nor against
+    a text: only higher scores call it toxic.
     """
     rows = examples.where("label in (0, 1)").select(whole_text().alias("text"), F.col("label").cast("int").alias("label"))
     rows = rows.withColumns({"h": F.xxhash64("text", F.lit(3)), "learner": F.lit(0)})
     there = rows.count()
     if there > most:
-        rows = rows.where(F.pmod("h", F.lit(1_000_000)) < int(1_000_000 * most / there))
+        rows = rows.where(F.pmod("h", F.lit(2**62)) < 2**62 * most // there)
 
     def learn(table: pa.Table) -> pa.Table:
         table = table.sort_by([("h", "ascending"), ("label", "ascending")])
