@@ -213,6 +213,15 @@ def test_toxicity_learns_and_leaves_other_columns(spark, documents):
     assert {r.score for r in score(documents, none).collect()} == {0.5}
 
 
+def test_toxicity_learns_from_a_share_of_the_copies_of_a_text(spark):
+    """Two made-up texts with a thousand copies each."""
+    examples = [(i, ("you worthless clown", "a friend wrote it")[i % 2], 1 - i % 2) for i in range(2000)]
+    model = fit(spark.createDataFrame(examples, "doc_id long, text string, label int"), most=200)
+    asked = spark.createDataFrame([("you worthless clown",), ("a friend wrote it",)], "text string")
+    toxic, clean = (r.score for r in score(asked, model).collect())
+    assert clean < 0.5 < toxic
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     ranks = rank_file()

@@ -74,14 +74,17 @@ def fit(examples: DataFrame, most: int = 10_000, epochs: int = 5, alpha: float =
     """Non-zero weights, as positions and values, learned from labelled texts.
 
     ``examples`` has columns text and label (0 or 1; rows with another or null
-    label are left out). About ``most`` of them are used, chosen by a hash of
-    the text, so that one task can learn from them in order; the weights have at
+    label are left out). About ``most`` of them are used, so that one task can
+    learn from them in order. They are chosen by a hash of the text and, if there
+    is such a column, doc_id; without it, copies of a text are chosen or left out
+    together. The weights have at
     most 2**20 + 1 entries, and usually about a thousand. Without examples there
     are no weights, and every score is 0.5, which speaks neither for nor against
     a text: only higher scores call it toxic.
     """
-    rows = examples.where("label in (0, 1)").select(whole_text().alias("text"), F.col("label").cast("int").alias("label"))
-    rows = rows.withColumns({"h": F.xxhash64("text", F.lit(3)), "learner": F.lit(0)})
+    chance = F.xxhash64(whole_text(), F.lit(3), *[F.col(c) for c in examples.columns if c == "doc_id"])
+    rows = examples.where("label in (0, 1)").select(whole_text().alias("text"), F.col("label").cast("int").alias("label"),
+                                                    chance.alias("h"), F.lit(0).alias("learner"))
     there = rows.count()
     if there > most:
         rows = rows.where(F.pmod("h", F.lit(2**62)) < 2**62 * most // there)
