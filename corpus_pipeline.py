@@ -18,6 +18,7 @@ from tidelog.llm.minhash import near_duplicates
 from tidelog.llm.packing import pack_texts
 from tidelog.llm.queries import labelled_toxic
 from tidelog.llm.suffix_dedup import remove_repeated_passages
+from tidelog.llm.tables import kept, whole_text
 from tidelog.llm.toxicity import fit, score
 from tidelog.session import checkpoint_root
 
@@ -38,10 +39,26 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return _like(docs, drop_common_lines(docs, min_docs=10, min_chars=1))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents that have an id, with a column ``_id``: that id, or where several
+    texts have the same, a hash above 2**62 for all but one of them."""
+    named, text = docs.where("doc_id is not null"), F.xxhash64(whole_text())
+    texts = named.groupBy("doc_id").agg(F.min(text).alias("_text"), F.max(text).alias("_last"))
+    several = kept(texts.where("_text < _last").drop("_last"))
+    own = F.col("doc_id").cast("long")
+    if several.isEmpty():
+        return named.withColumn("_id", own)
+    other = F.xxhash64("doc_id", whole_text()).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    return named.join(several, "doc_id", "left").withColumn("_id", F.when(text != F.col("_text"), other).otherwise(own))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, and those without an id."""
-    stay = near_duplicates(docs, words=5, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, and those without an id.
+    Different texts with the same id are different documents."""
+    named = _numbered(docs)
+    groups = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), words=5, percent=80)
+    stay = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+    named = named.join(stay, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
     return named.unionByName(docs.where("doc_id is null"))
 
 

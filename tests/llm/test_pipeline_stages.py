@@ -6,3 +6,9 @@ import corpus_pipeline
 def test_without_labels_no_document_is_toxic(spark, documents, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.drop_toxic(spark, documents, str(tmp_path)).count() == documents.count()
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, "a b c d e f g"), (5, "a b c d e f g"), (5, "h i j k l m n"), (5, "o p q r s t u"), (5, "o p q r s t u")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect())) == [rows[0], rows[2], rows[3]]
