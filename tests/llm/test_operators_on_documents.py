@@ -168,6 +168,15 @@ def test_near_duplicates(documents, rows, words):
     assert bag(near_duplicates(documents, words=words).collect()) == bag(want)
 
 
+def test_near_duplicates_with_half_of_the_shingles_in_common(spark):
+    texts = [" ".join([*(f"both{i // 2}x{k}" for k in range(20)), *(f"own{i}x{k}" for k in range(10))]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates(docs, words=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(200)}
+    with pytest.raises(ValueError, match="13 or more"):
+        near_duplicates(docs, percent=5)
+
+
 def test_byte_bpe_equals_the_library_and_turns_back(documents, rows, token_ids):
     ranks = rank_file()
     got = decode_ids(encode_texts(documents, ranks), ranks).collect()

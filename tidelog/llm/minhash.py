@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tidelog.llm.hashing import mix, prefix_sums, run_hashes, slices, text_buffer, word_hashes, word_runs
 from tidelog.llm.tables import components, kept, whole_text
 
-BANDS = 24
-PERMUTATIONS = 2 * BANDS  # a band holds the minimum and maximum of two
+PERMUTATIONS = 48
+_VALUES = 2 * PERMUTATIONS  # the minimum and maximum of each
+_MISSED = 4e-6
 _ROWS = 4096
 BLOCK_ROWS = 512
 _HASH_BITS = np.uint64(51)
@@ -49,7 +50,18 @@ def _row_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
             yield i, min(b, i + _ROWS)
 
 
-def _signatures(words: int):
+def band_size(percent: int) -> int:
+    """How many hash values make a band: as many as still let a pair with just
+    ``percent`` of common shingles share one of the bands, but for few in a million."""
+    for size in (4, 3, 2, 1):
+        if (1 - (percent / 100) ** size) ** (_VALUES // size) <= _MISSED:
+            return size
+    raise ValueError(f"percent must be 13 or more, not {percent}")
+
+
+def _signatures(words: int, size: int):
+    bands = _VALUES // size
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
@@ -58,7 +70,7 @@ def _signatures(words: int):
                 sizes = np.diff(begin)
                 some, cut = np.flatnonzero(sizes), begin[:-1][sizes > 0]
                 h = mix(found & (np.uint64(1) << _HASH_BITS) - np.uint64(1))
-                values = np.zeros((b - a, 2 * PERMUTATIONS), np.uint64)
+                values = np.zeros((b - a, _VALUES), np.uint64)
                 whole = np.zeros((b - a, 2), np.uint64)
                 if len(some):
                     for k, salt in enumerate(_SALTS):
@@ -68,15 +80,15 @@ def _signatures(words: int):
                     whole[some, 0] = np.add.reduceat(h, cut)
                     whole[some, 1] = np.add.reduceat(mix(h), cut)
                 values = mix(values)
-                keys = np.zeros((b - a, BANDS), np.uint64)
-                for j in range(4):
-                    keys = mix(keys * np.uint64(31) + values[:, j::4] + np.arange(BANDS, dtype=np.uint64))
+                keys = np.zeros((b - a, bands), np.uint64)
+                for j in range(size):
+                    keys = mix(keys * np.uint64(31) + values[:, j::size] + np.arange(bands, dtype=np.uint64))
                 bits = np.packbits((values & np.uint64(1)).astype(bool), axis=1)
                 bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(np.int64)
                 yield pa.record_batch([
                     batch.column(0).slice(a, b - a), pa.array(sizes), *(pa.array(whole[:, k].view(np.int64)) for k in range(2)),
                     *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(2)),
-                    pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
+                    pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64())),
                 ], ["id", "n", "s1", "s2", "c1", "c2", "keys"])
     return sign
 
@@ -87,7 +99,7 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     A bit differs with half the chance that the value does. The limit lies
     seven standard deviations beyond what pairs at the threshold show.
     """
-    n, q = 2 * PERMUTATIONS, (100 - percent) / 200
+    n, q = _VALUES, (100 - percent) / 200
     differ = F.bit_count(a["c1"].bitwiseXOR(b["c1"])) + F.bit_count(a["c2"].bitwiseXOR(b["c2"]))
     return differ <= int(n * q + 7 * sqrt(n * q * (1 - q)))
 
@@ -172,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Columns: doc_id, n_shingles, component_id (the smallest doc_id reachable by
     links, the row's own included) and kept (it is that one). Two texts are
     linked if 100 * common shingles >= percent * all their shingles, counted on
-    the full sets. A null or empty text, or one without words, has no shingles
+    the full sets; ``percent`` is 13 or more. A null or empty text, or one without words, has no shingles
     and links with nothing, like a row without doc_id. Rows that repeat a
     doc_id are one document. Other columns are not read. An empty table gives
     no rows.
@@ -185,7 +197,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     are asked against all others, in blocks of bounded size.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
-    signed = kept(rows.mapInArrow(_signatures(words), "id long, n long, s1 long, s2 long, c1 long, c2 long, keys array<long>"))
+    signed = kept(rows.mapInArrow(_signatures(words, band_size(percent)), "id long, n long, s1 long, s2 long, c1 long, c2 long, keys array<long>"))
     same = ["s1", "s2", "n"]
     classes = kept(signed.where("n > 0 and id is not null").groupBy(*same)
                    .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by(F.struct("c1", "c2", "keys"), "id").alias("m")))
