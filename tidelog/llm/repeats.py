@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.hashing import byte_symbols, gram_hashes, prefix_sums, run_hashes, slices
+from tidelog.llm.hashing import byte_symbols, gram_hashes, mix, prefix_sums, run_hashes, slices
 from tidelog.llm.tables import row_id, text_bytes, text_keys, whole_text
 
 BLOCK_BYTES = 4 << 20
@@ -98,7 +98,8 @@ def anchored(symbols: np.ndarray, offsets: np.ndarray, scheme: Scheme) -> tuple[
     edge = np.flatnonzero(turn | np.append(~inside, True))
     count = edge[np.searchsorted(edge, first, "right")] - first
     around = run_hashes(prefix_sums(symbols), first, first + count - 1 + scheme.window) + (at[first] - first).astype(np.uint64)
-    return row[first], first, count, at[first], hashes[at[first]], around
+    # Anchors are the smallest hashes around, so they are mixed again to fill the parts evenly.
+    return row[first], first, count, at[first], mix(hashes[at[first]]), around
 
 
 class Block:
