@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -19,6 +20,8 @@ from tidelog.llm.hashing import slices, text_buffer
 from tidelog.llm.tables import whole_text
 
 END_OF_TEXT = "<|endoftext|>"
+# Runs that the library's search for where white space ends would give up on.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _POOL_TOKENS = 1 << 20
 _POOL_ITEMS = 2048
 
@@ -103,10 +106,31 @@ class Packer:
         self.pool = [i for i, t in zip(pool, there, strict=True) if t]
 
 
-@lru_cache(2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(4)
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     tokens = {base64.b64decode(t): int(n) for t, n in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
+
+
+def token_ids(ranks: bytes, text: str) -> np.ndarray:
+    """The ids of a whole text.
+
+    A run of white space is one piece but for its last character, which begins
+    the next one unless the text or a special token follows. Long runs are cut
+    there and encoded as the pieces they are.
+    """
+    encoding = _encoding(ranks)
+    if len(text) < 10_000 or not (runs := list(_LONG_SPACE.finditer(text))):
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    ids, at = [], 0
+    for run in runs:
+        end = run.end()
+        if end < len(text) and not text.startswith(END_OF_TEXT, end):
+            end -= 1
+        ids += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                _encoding(ranks, r"\s+").encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def pack_texts(docs: DataFrame, ranks: bytes, end_id: int, limits: Limits = Limits(), cut: bool = True,
@@ -127,7 +151,7 @@ def pack_texts(docs: DataFrame, ranks: bytes, end_id: int, limits: Limits = Limi
     task packs what it reads, so nothing is shuffled, and keeps a bounded pool.
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = _encoding(ranks), Packer(limits, cut)
+        packer = Packer(limits, cut)
         number = TaskContext.get().partitionId() << 33
         end = np.array([end_id], np.uint32)
 
@@ -150,7 +174,7 @@ def pack_texts(docs: DataFrame, ranks: bytes, end_id: int, limits: Limits = Limi
             for a, b in slices(offsets):
                 own = batch.slice(a, b - a)
                 for doc_id, text, prompt in zip(*(c.to_pylist() for c in own.columns), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end).astype("<u4")
+                    ids = np.append(token_ids(ranks, text), end).astype("<u4")
                     packer.add(Item((doc_id, len(ids)), ids, 0, prompt))
                     if packer.full():
                         yield rows(packer.sequences(least=50))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.byte_bpe import decode_ids, encode_texts, rank_file
 from tidelog.llm.exact_dedup import exact_duplicates
+from tidelog.llm.infilling import fill_in_middle, restored_text
 from tidelog.llm.line_dedup import drop_common_lines
 from tidelog.llm.metric_join import near_vectors
 from tidelog.llm.minhash import near_duplicates
-from tidelog.llm.packing import pack_texts
+from tidelog.llm.packing import Limits, pack_texts
 from tidelog.llm.phrase_dedup import remove_repeated_phrases
+from tidelog.llm.resampling import resample
 from tidelog.llm.sharding import shuffle_into_shards
 from tidelog.llm.suffix_dedup import remove_repeated_passages
 from tidelog.llm.toxicity import fit, score
@@ -62,7 +64,7 @@ def byte_bpe(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All ``documents`` packed into sequences of 2048 tokens, each document
     followed by id 1."""
-    pieces = pack_texts(_table(spark, root, "documents"), rank_file(), end_id=1)
+    pieces = pack_texts(_table(spark, root, "documents"), rank_file(), end_id=1, limits=Limits(segments=2048))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -81,7 +83,7 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every one of ``documents``."""
     docs = _table(spark, root, "documents")
     scored = score(docs.select("doc_id", "text"), fit(labelled_toxic(spark, root, docs)))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def minhash_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +94,16 @@ def minhash_dedup(spark: SparkSession, root: str) -> DataFrame:
 def vector_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Links between ``embeddings`` of one label with a cosine of 0.98 or more."""
     return near_vectors(_table(spark, root, "embeddings"), cosine=0.98)
+
+
+def fill_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every text of ``documents`` rearranged for filling in its middle, and the
+    text restored from that, as digests."""
+    out = fill_in_middle(_table(spark, root, "documents"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def importance_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of ``documents``, drawn by how much they look like ``benchmark``."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=25, min_words=20)
