@@ -102,9 +102,10 @@ def test_fingerprints_follow_changed_paragraphs():
 
 def test_likeness_of_fingerprints(spark, documents, rows):
     texts = documents.withColumn("twice", F.concat_ws("\n", "text", "text")).withColumn("n", F.lit(1))
-    out = with_fingerprints(texts, {"text": "own", "twice": "two"})
-    assert out.columns == ["doc_id", "kept", "n", "own", "two"]
-    seen = out.select("doc_id", "own", "two", likeness("own", "two").alias("near")).collect()
+    out = with_fingerprints(texts, {"text": "own", "twice": "two"}, near={"near": ("text", "twice")})
+    assert out.columns == ["doc_id", "kept", "n", "own", "two", "near"]
+    seen = out.withColumn("again", likeness("own", "two")).collect()
+    assert all(r.near == r.again for r in seen)
     want = {(i, *fingerprints([t.encode()])) for i, t in rows}
     assert {(r.doc_id, bytes(r.own)) for r in seen} == want
     assert all(r.near > 0.999 for r in seen if len(dict(rows)[r.doc_id]) > 1)

@@ -69,17 +69,19 @@ def fingerprints(texts: list[bytes]) -> list[bytes]:
     return [a.tobytes() + b.tobytes() for a, b in zip(identity, likeness, strict=True)]
 
 
-def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+def with_fingerprints(rows: DataFrame, columns: dict[str, str], near: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """The rows with binary fingerprint columns in place of text columns.
 
-    ``columns`` names the new column for each text column. A new column replaces
-    one with the same name; all others pass through as they are, with nulls and
+    ``columns`` names the new column for each text column; ``near`` names columns
+    for the likeness (see there) of two of the texts. A new column replaces one
+    with the same name; all others pass through as they are, with nulls and
     repeats. A null text is empty. An empty table gives no rows. Whole texts are
     read where they lie. A text that stands in several columns or rows of a
     batch is hashed once.
     """
-    others = [f for f in rows.schema if f.name not in {*columns, *columns.values()}]
-    names = [f.name for f in others] + list(columns.values())
+    near = near or {}
+    others = [f for f in rows.schema if f.name not in {*columns, *columns.values(), *near}]
+    names = [f.name for f in others] + [*columns.values(), *near]
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,11 +90,14 @@ def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
                 texts = [[data[i:j].tobytes() for i, j in zip(offsets[a:b].tolist(), offsets[a + 1:b + 1].tolist(), strict=True)] for data, offsets in own]
                 different = list(dict.fromkeys(t for column in texts for t in column))
                 found = dict(zip(different, fingerprints(different), strict=True))
+                vectors = {c: [found[t] for t in column] for c, column in zip(columns, texts, strict=True)}
                 yield pa.record_batch([*[c.slice(a, b - a) for c in batch.columns[:len(others)]],
-                                       *[pa.array([found[t] for t in column], pa.binary()) for column in texts]], names)
+                                       *[pa.array(v, pa.binary()) for v in vectors.values()],
+                                       *[pa.array(_likeness(vectors[x], vectors[y])) for x, y in near.values()]], names)
 
     texts = rows.select(*[F.col(f"`{f.name}`") for f in others], *[whole_text(f"`{c}`").alias(new) for c, new in columns.items()])
-    return texts.mapInArrow(add, T.StructType([*others, *[T.StructField(c, T.BinaryType()) for c in columns.values()]]))
+    return texts.mapInArrow(add, T.StructType([*others, *[T.StructField(c, T.BinaryType()) for c in columns.values()],
+                                              *[T.StructField(c, T.DoubleType()) for c in near]]))
 
 
 def _likeness(a: Sequence[bytes], b: Sequence[bytes]) -> np.ndarray:
