@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from hypothesis import given, settings, strategies as st
@@ -96,11 +97,11 @@ def test_merge_into_saved_snapshot_is_repeatable(spark, odd_dir):
     assert bag(read_version(spark, table, 1).collect()) == want
 
 
-def test_catalogue_lists_every_job():
+def test_catalogue_holds_exactly_the_documented_jobs():
     from tidelog.jobs import catalogue
-    jobs = catalogue()
-    assert len(jobs) == 53
-    assert "good_changelog" not in jobs and "small_good_values" in jobs
+    with open(os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "README.md")) as f:
+        section = f.read().split("\n## Jobs\n")[1].split("\n## ")[0]
+    assert set(catalogue()) == set(re.findall(r"`(\w+)`", section))
 
 
 def test_window_label_records_decode_back(spark, sf_small):
@@ -115,5 +116,5 @@ def test_saved_merge_job_equals_latest_values(spark, odd_dir):
     from tidelog.plans import tagged
     table = os.path.join(tempfile.mkdtemp(prefix="tidelog-saved-"), "t")
     want = bag(tagged.latest_value_per_key(spark, odd_dir).collect())
-    assert bag(tagged.table_latest_merge_saved(spark, odd_dir, table).collect()) == want
-    assert bag(tagged.table_latest_merge_saved(spark, odd_dir, table).collect()) == want
+    assert bag(tagged.table_latest_merge(spark, odd_dir, table).collect()) == want
+    assert bag(tagged.table_latest_merge(spark, odd_dir, table).collect()) == want

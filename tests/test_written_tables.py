@@ -6,7 +6,7 @@ import zlib
 from helpers import bag
 from tidelog.operators.windows import sessions
 from tidelog.plans import activity, logs, replays, tagged, written
-from tidelog.plans.common import table_path
+from tidelog.plans.common import all_logs, table_path
 from tidelog.sources.logs import ENVELOPE, read_log
 from tidelog.sources.tables import load_export, topic_table
 
@@ -56,7 +56,7 @@ def test_loading_an_export_again_adds_nothing(spark, odd_dir, tmp_path):
     assert {k[1:]: v[1] for k, v in rows.items() if k[0] == 1} == extents
     assert all(added == 0 for (load, *_), (_, added) in rows.items() if load == 2)
     tables = str(tmp_path / "tables")
-    export = logs.all_logs(spark, odd_dir)
+    export = all_logs(spark, odd_dir)
     load_export(export.filter("offset % 3 = 0"), tables)
     load_export(export, tables)
     held = read_log(spark, topic_table(tables, "activity")).collect()

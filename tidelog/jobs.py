@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.plans import activity, logs, lookup, replays, tagged
+from tidelog.plans import activity, logs, lookup, replays, tagged, written
 
-_MODULES = (tagged, activity, lookup, logs, replays)
+_MODULES = (tagged, activity, lookup, logs, replays, written)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public job function of ``tidelog.plans`` by its name."""
-    out = {}
-    for m in _MODULES:
-        for name in dir(m):
-            fn = getattr(m, name)
-            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__
-                    and name not in _HELPERS):
-                out[name] = fn
-    return dict(sorted(out.items()))
-
-
-# Public functions of the plan modules that are building blocks, not jobs.
-_HELPERS = {"good_changelog", "table_latest_merge_saved"}
+    """Every public function of ``tidelog.plans``'s job modules by its name."""
+    own = {name: fn for m in _MODULES for name, fn in inspect.getmembers(m, inspect.isfunction)
+           if fn.__module__ == m.__name__ and not name.startswith("_")}
+    return dict(sorted(own.items()))

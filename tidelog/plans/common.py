@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.session import checkpoint_root, configure
-from tidelog.sources.logs import read_log, read_table
+from tidelog.sources.logs import ENVELOPE_COLUMNS, read_log, read_table
+
+ALL_LOGS = ("event_log", "tagged_log", "lookup_log")
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,3 +52,13 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name``."""
     configure(spark)
     return read_table(spark, table_path(root, name))
+
+
+def union(frames: list[DataFrame]) -> DataFrame:
+    """The rows of all frames, columns matched by name."""
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def all_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the three exported logs."""
+    return union([log(spark, root, n).select(*ENVELOPE_COLUMNS) for n in ALL_LOGS])

@@ -4,30 +4,16 @@ publishing rows as log records."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators.audit import (
     backlog, invalid_utf8_fields, keys_in_many_partitions as _keys_in_many_partitions,
     late_records, partition_extents,
 )
-from tidelog.plans.common import log, table
-from tidelog.sources.logs import ENVELOPE_COLUMNS, records
+from tidelog.plans.common import ALL_LOGS, all_logs, log, table, union
+from tidelog.sources.logs import records
 from tidelog.sources.publish import dimension_publish, events_publish as _events_publish
 
-ALL_LOGS = ("event_log", "tagged_log", "lookup_log")
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def all_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the three exported logs."""
-    return _union([log(spark, root, n).select(*ENVELOPE_COLUMNS) for n in ALL_LOGS])
-
-
 def log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per (topic, partition, offset) over the three logs."""
     return records(all_logs(spark, root))
@@ -44,7 +30,7 @@ def invalid_utf8_records(spark: SparkSession, root: str) -> DataFrame:
     Lookup keys are binary integers and are not checked.
     """
     parts = [invalid_utf8_fields(log(spark, root, n), check_key=(n != "lookup_log")) for n in ALL_LOGS]
-    return records(_union(parts))
+    return records(union(parts))
 
 
 INVALID_UTF8_RECORDS_SQL = """
@@ -60,7 +46,7 @@ WHERE value IS NOT NULL AND try(decode(value)) IS NULL
 
 def keys_in_many_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Keys (as bytes) found in two or more partitions of the tagged or activity log."""
-    recs = records(_union([log(spark, root, n).select("topic", "partition", "offset", "key")
+    recs = records(union([log(spark, root, n).select("topic", "partition", "offset", "key")
                            for n in ("tagged_log", "event_log")]))
     return _keys_in_many_partitions(recs).select("topic", "key", "partitions", "records")
 
@@ -75,7 +61,7 @@ GROUP BY topic, key HAVING count(DISTINCT partition) >= 2
 
 def late_records_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition of the activity and tagged logs: late records and largest lateness."""
-    return late_records(_union([log(spark, root, n).select("topic", "partition", "offset", "timestamp")
+    return late_records(union([log(spark, root, n).select("topic", "partition", "offset", "timestamp")
                                 for n in ("event_log", "tagged_log")]))
 
 
@@ -92,7 +78,7 @@ FROM p GROUP BY topic, partition
 
 def log_partition_extents(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: records, offset range, next offset and time range."""
-    return partition_extents(_union([log(spark, root, n).select("topic", "partition", "offset", "timestamp")
+    return partition_extents(union([log(spark, root, n).select("topic", "partition", "offset", "timestamp")
                                      for n in ALL_LOGS]))
 
 
@@ -107,7 +93,7 @@ GROUP BY topic, partition
 
 def group_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per saved reader position: the partition's end offset and the records left to read."""
-    recs = records(_union([log(spark, root, n).select("topic", "partition", "offset")
+    recs = records(union([log(spark, root, n).select("topic", "partition", "offset")
                            for n in ("event_log", "tagged_log")]))
     return backlog(table(spark, root, "group_offsets"), recs)
 

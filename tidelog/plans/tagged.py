@@ -8,13 +8,15 @@ a job keeps.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.operators.aggregates import count_by_key, running_count
 from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
-from tidelog.operators.tables import coalesce_changes, merge_latest, order_key, table_latest
+from tidelog.operators.tables import coalesce_changes, order_key, table_latest
 from tidelog.operators.tagged import (
     DEFAULT_LIMIT, classify_tagged, counted_good, filter_below, good_changelog, parsed_good,
 )
@@ -22,9 +24,10 @@ from tidelog.operators.tap import stage_counts
 from tidelog.operators.windows import (
     grace_verdicts, hopping_count, tumbling_count, window_label,
 )
-from tidelog.plans.common import log, table
+from tidelog.plans.common import log, run_dir, table
 from tidelog.sources.logs import records
 from tidelog.sources.positions import group_positions, resume_records
+from tidelog.sources.versioned import merge_into, read_latest_table
 
 TAGGED = "tagged_log"
 LOOKUP = "lookup_log"
@@ -426,34 +429,17 @@ WHERE p.committed_offset IS NULL OR t."offset" >= p.committed_offset
 """
 
 
-def table_latest_merge(spark: SparkSession, root: str, group: str = "table-app",
+def table_latest_merge(spark: SparkSession, root: str, table_dir: str | None = None, group: str = "table-app",
                        topic: str = "tagged-values") -> DataFrame:
-    """Latest-value table merged from a saved snapshot and the later changes.
-
-    The snapshot is the latest-value table of the records before the
-    group's committed positions; every other record is a change. The merge
-    equals the latest-value table over the whole log wherever the cut falls.
-    """
-    t = log(spark, root, TAGGED).filter(F.col("key").isNotNull())
-    pos = group_positions(table(spark, root, "group_offsets"), group, topic)
-    j = t.join(pos, "partition", "left")
-    before = F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False))
-    snapshot = table_latest(j.filter(before), keep_deletes=True)
-    changes = j.filter(~before)
-    return merge_latest(snapshot, changes).select("key", "value", "partition", "offset", "timestamp")
-
+    """A saved latest-value table after the later changes were merged into it.
 
-def table_latest_merge_saved(spark: SparkSession, root: str, table_dir: str, group: str = "table-app",
-                             topic: str = "tagged-values") -> DataFrame:
-    """``table_latest_merge`` with its table written: snapshot first, then the merge.
-
-    Writes the latest-value table of the records before the group's
-    committed positions as a version of ``table_dir``, merges every other
-    record into it as upserts and deletes (a new version), and returns the
-    merged table. Running it again over the same log gives the same table.
+    Writes the latest-value table of the records before the group's committed
+    positions to ``table_dir`` (by default a new folder), merges every other
+    record into it as upserts and deletes, and returns the merged table. It
+    equals the latest-value table over the whole log wherever the cut falls,
+    and running it again over the same log changes nothing.
     """
-    from tidelog.sources.versioned import merge_into, read_latest_table
-
+    table_dir = table_dir or os.path.join(run_dir(spark, "table_latest_merge"), "table")
     t = log(spark, root, TAGGED).filter(F.col("key").isNotNull())
     pos = group_positions(table(spark, root, "group_offsets"), group, topic)
     j = t.join(pos, "partition", "left")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.aggregates import count_by_key
 from tidelog.operators.tagged import classify_tagged, counted_good
-from tidelog.plans.common import log, run_dir, table
-from tidelog.plans.logs import all_logs
+from tidelog.plans.common import all_logs, log, run_dir, table
 from tidelog.sources.logs import read_log, records
 from tidelog.sources.positions import process_unread, save_positions, saved_positions
 from tidelog.sources.publish import append_records, events_publish

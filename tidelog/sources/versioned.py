@@ -1,49 +1,64 @@
-"""Tables kept as numbered versions in one folder.
+"""Latest-value tables in one folder, of which a merge rewrites only what changed.
 
-Each write goes to ``<table>/version=<n>`` and is committed afterwards by a
-marker under ``<table>/_committed``; readers take the newest committed
-version, so a failed write is never read and rewriting a version from the
-same inputs changes nothing. Stored versions keep deleted keys, marked by
-``_deleted``, so that an older record that arrives later can't revive one.
+Keys are dealt into buckets by their hash. Each merge writes a file of changes
+for every bucket it touches under ``<table>/version=<n>`` and leaves all other
+files alone. Its commit, under ``<table>/_committed/version=<n>``, lists the files
+that make up each bucket; readers take the newest one and, per key, the latest
+record. A bucket with too many files is written anew, so reading stays cheap.
+
+A merge without a commit is never read, and repeating one from the same inputs
+changes nothing. Deleted keys are kept as records without a value, so that an
+older record that arrives later can't revive one.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidelog.operators.tables import ORDER, table_latest
 
-from tidelog.operators.tables import ORDER, merge_latest, table_latest
+BUCKETS = 256
+MOST_FILES = 8
+_COMMIT = "bucket int, part bigint, buckets int, key string, value string, order array<string>, schema string"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Committed version numbers of a table, oldest first (a small list)."""
-    marker = os.path.join(table, "_committed")
     try:
-        rows = spark.read.parquet(marker).select("version").collect()
+        rows = spark.read.parquet(os.path.join(table, "_committed")).select("version").distinct().collect()
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return []
-        raise
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
     return sorted(r.version for r in rows)
 
 
-def write_version(spark: SparkSession, table: str, version: int, df: DataFrame) -> None:
-    """Write ``df`` as ``version`` of the table, then commit it."""
-    df.write.mode("overwrite").parquet(os.path.join(table, f"version={version}"))
-    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(
-        os.path.join(table, "_committed", f"version={version}"))
+def _commit(spark: SparkSession, table: str, version: int) -> list:
+    """Which versions hold files of each bucket; at most buckets times files rows."""
+    return spark.read.schema(_COMMIT).parquet(os.path.join(table, "_committed", f"version={version}")).collect()
 
 
-def _stored(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(table, f"version={version}"))
+def _records(spark: SparkSession, table: str, files: Sequence[tuple[int, int]], schema: T.StructType) -> DataFrame:
+    """The stored records of (bucket, version) files."""
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(table, f"version={part}", f"bucket={bucket}") for bucket, part in files])
 
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
     """The live keys of one version of the table."""
-    return _stored(spark, table, version).filter("not _deleted").drop("_deleted")
+    rows = _commit(spark, table, version)
+    how = rows[0]
+    schema = T.StructType.fromJson(json.loads(how.schema))
+    stored = _records(spark, table, [(r.bucket, r.part) for r in rows if r.bucket is not None], schema)
+    return table_latest(stored, key=how.key, carry=schema.names[1:], order=how.order, value=how.value)
 
 
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
@@ -56,21 +71,59 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "key",
                carry: Sequence[str] = ("value", "partition", "offset", "timestamp"),
-               order: Sequence[str] = ORDER, value: str = "value", version: int | None = None) -> int:
+               order: Sequence[str] = ORDER, value: str = "value", version: int | None = None,
+               buckets: int = BUCKETS, most_files: int = MOST_FILES) -> int:
     """Upsert changelog records into a latest-value table and commit a new version.
 
     Per key the latest record (by ``order``) wins and a null ``value``
     deletes the key; keys only in the changes are inserted. The new version
     number is returned. Merging the same changes again gives the same rows.
+    Only buckets that hold changed keys get a new file; one that would have
+    more than ``most_files`` is written as a whole. ``buckets`` counts when the
+    table is created.
     """
     versions = committed_versions(spark, table)
     prior = [v for v in versions if version is None or v < version]
     if version is None:
         version = (versions[-1] + 1) if versions else 0
-    latest = table_latest(changes, key=key, carry=carry, order=order, value=value, keep_deletes=True)
-    if prior:
-        latest = merge_latest(_stored(spark, table, prior[-1]), latest, key=key, carry=carry,
-                              order=order, value=value, keep_deletes=True)
-    merged = latest.withColumn("_deleted", latest[value].isNull())
-    write_version(spark, table, version, merged)
+    held = _commit(spark, table, prior[-1]) if prior else []
+    buckets = held[0].buckets if held else buckets
+    files: dict[int, list[int]] = {}
+    for r in held:
+        if r.bucket is not None:
+            files.setdefault(r.bucket, []).append(r.part)
+    carry = [c for c in carry if c != key]
+    changes = changes.select(key, *carry)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in changes.schema])
+    folder = os.path.join(table, f"version={version}")
+
+    def write(records: DataFrame, mode: str) -> None:
+        latest = table_latest(records, key=key, carry=carry, order=order, value=value, keep_deletes=True)
+        placed = latest.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        placed.repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(folder)
+
+    full = [b for b, parts in files.items() if len(parts) >= most_files]
+    if full:
+        # The few buckets whose files are put together, with what changes in them now.
+        changed = changes.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        stored = _records(spark, table, [(b, p) for b in full for p in files[b]], schema)
+        write(stored.unionByName(changed.filter(F.col("bucket").isin(full)).drop("bucket")), "overwrite")
+        write(changed.filter(~F.col("bucket").isin(full)).drop("bucket"), "append")
+    else:
+        write(changes, "overwrite")
+    touched = spark.read.schema("bucket int").parquet(folder).distinct().collect()
+    for (b,) in touched:
+        files[b] = [version] if b in full else [*files.get(b, []), version]
+    how = (buckets, key, value, list(order), schema.json())
+    rows = [(b, part, *how) for b, parts in files.items() for part in parts] or [(None, None, *how)]
+    spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("overwrite").parquet(os.path.join(table, "_committed", f"version={version}"))
     return version
+
+
+def superseded_files(spark: SparkSession, table: str, keep: int = 1) -> list[str]:
+    """Folders that none of the newest ``keep`` versions reads, for the storage's
+    own clean-up; nothing here deletes them."""
+    versions = committed_versions(spark, table)
+    held = [{(r.bucket, r.part) for r in _commit(spark, table, v) if r.bucket is not None} for v in versions]
+    needed = set().union(*held[-keep:]) if keep else set()
+    return sorted(os.path.join(table, f"version={part}", f"bucket={bucket}") for bucket, part in set().union(*held) - needed)
