@@ -52,10 +52,10 @@ def hopping_grace_counts(spark: SparkSession, root: str, width_seconds: int = 5,
     """Good tagged records per key in 5 s windows every 2 s, without those that
     come after a window's 1 s of grace."""
     run = run_dir(spark, "hopping_grace_counts")
-    kept = os.path.join(run, "kept")
-    jobs.start_grace_counts(spark, table_path(root, "tagged_log"), kept, os.path.join(run, "dropped"), os.path.join(run, "ck"),
+    counts = os.path.join(run, "counts")
+    jobs.start_grace_counts(spark, table_path(root, "tagged_log"), counts, os.path.join(run, "dropped"), os.path.join(run, "ck"),
                             width_seconds, grace_seconds, slide_seconds, trigger={"availableNow": True}).awaitTermination()
-    return jobs.read_grace_counts(spark, kept)
+    return jobs.read_grace_counts(spark, counts, width_seconds)
 
 
 def good_values_named_stream(spark: SparkSession, root: str) -> DataFrame:

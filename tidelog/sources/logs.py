@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log(spark: SparkSession, *paths: str) -> DataFrame:
     """Read an exported log (Parquet, in one or more places) in the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(*paths)
+    return spark.read.schema(ENVELOPE).parquet(*paths).select(*ENVELOPE_COLUMNS)
 
 
 def read_log_so_far(spark: SparkSession, path: str) -> DataFrame:

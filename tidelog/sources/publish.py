@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.session import checkpoint_root
-from tidelog.sources.logs import ENVELOPE_COLUMNS, read_log_so_far
+from tidelog.sources.logs import ENVELOPE, ENVELOPE_COLUMNS, read_log_so_far
 
 # JSON short escapes for control characters, as the JSON grammar names them.
 _SHORT_ESCAPES = [("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\b", "\\b"), ("\f", "\\f")]
@@ -158,6 +160,33 @@ def append_records(df: DataFrame, path: str, topic: str, partitions: int = 8, af
     numbered.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(path)
 
 
+def append_batch(df: DataFrame, path: str, ends: str, batch_id: int, topic: str, partitions: int = 8) -> None:
+    """Append a stream's micro-batch of (key, value) records to a file log, once.
+
+    The records of a micro-batch make up one folder, which is replaced when the
+    batch runs again after a failure; what a failed run left is never read.
+    Keys are dealt to partitions as in ``append_records``, and offsets go on
+    from the batch before, whose ends are kept under ``ends``. Within a batch,
+    records are in the order of their ``timestamp`` (the present time if ``df``
+    has none), then key and value, so a repeated batch gets the same offsets.
+    """
+    spark = df.sparkSession
+    schema = "partition int, next bigint"
+    old = (spark.read.schema(schema).parquet(os.path.join(ends, f"batch={batch_id - 1}")) if batch_id
+           else spark.createDataFrame([], schema))
+    time = F.col("timestamp") if "timestamp" in df.columns else F.current_timestamp()
+    rows = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), time.alias("timestamp"))
+    rows = rows.withColumn("partition", F.pmod(F.coalesce(F.crc32("key"), F.xxhash64("value")), F.lit(partitions)).cast("int"))
+    rank = F.row_number().over(Window.partitionBy("partition").orderBy("timestamp", "key", "value"))
+    numbered = (rows.withColumn("_rank", rank).join(F.broadcast(old), "partition", "left")  # one row per partition
+                .withColumn("offset", F.coalesce("next", F.lit(0)) + F.col("_rank") - 1).withColumn("topic", F.lit(topic)))
+    folder = os.path.join(path, f"batch={batch_id}")
+    numbered.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(folder)
+    new = spark.read.schema(ENVELOPE).parquet(folder).select("partition", (F.col("offset") + 1).alias("next"))
+    now = old.unionAll(new).groupBy("partition").agg(F.max("next").alias("next"))
+    now.coalesce(1).write.mode("overwrite").parquet(os.path.join(ends, f"batch={batch_id}"))
+
+
 def write_log(df: DataFrame, path: str | None = None, kafka: dict[str, str] | None = None,
               topic: str | None = None) -> None:
     """Write (key, value) records to a log: Kafka when options are given, else files.

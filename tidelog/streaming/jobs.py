@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.functions.binary import long_to_be8, utf8_bytes
+from tidelog.functions.binary import long_from_be8, long_to_be8, utf8_bytes
 from tidelog.operators.aggregates import running_max
 from tidelog.operators.events import accepted_events, classify_strict, decode_lenient, rejected_events
 from tidelog.operators.tagged import DEFAULT_LIMIT, classify_tagged, counted_good, good_changelog, parsed_good
 from tidelog.operators.tap import stream_tap
 from tidelog.operators.windows import REPORTED_TYPES, window_index
 from tidelog.session import configure
-from tidelog.sources.logs import read_log_stream
-from tidelog.sources.publish import write_log
+from tidelog.sources.logs import read_log, read_log_stream
+from tidelog.sources.publish import append_batch, write_log
 from tidelog.sources.versioned import merge_into, read_latest_table
 
 # How long after a record's arrival its copies are recognised; record
@@ -85,11 +85,23 @@ def _write_batch(df: DataFrame, output: str | dict, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
 
 
+def _topic(output: str | dict) -> str:
+    return output["topic"] if isinstance(output, dict) else os.path.basename(output.rstrip("/"))
+
+
+def _append_to_log(records: DataFrame, output: str | dict, checkpoint: str, batch_id: int) -> None:
+    """Append one micro-batch's new records to an output log; its ends are kept
+    beside the query's checkpoint."""
+    if isinstance(output, dict):
+        write_log(records.select("key", "value"), kafka=output)
+    else:
+        append_batch(records, output, os.path.join(checkpoint, "log_ends"), batch_id, _topic(output))
+
+
 def _output_records(df: DataFrame, key: Column, value: Column, output: str | dict, *more: Column) -> DataFrame:
     """Output-log records, at most one for each input record, whose partition,
     offset and time they keep; the folder's name is their topic."""
-    topic = output["topic"] if isinstance(output, dict) else os.path.basename(output.rstrip("/"))
-    return df.select(utf8_bytes(key).alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
+    return df.select(utf8_bytes(key).alias("key"), value.alias("value"), F.lit(_topic(output)).alias("topic"),
                      "partition", "offset", "timestamp", *more)
 
 
@@ -152,7 +164,6 @@ def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, o
     records go to ``rejects`` with their reason.
     """
     from tidelog.operators.lookup import dimension_table
-    from tidelog.sources.logs import read_log
 
     def build_table() -> DataFrame:
         return dimension_table(read_log(spark, lookup_log))
@@ -183,16 +194,16 @@ def start_good_counts(spark: SparkSession, source: str, output: str | dict, chec
     """Running good counts per key, emitted as changed totals every 2.5 s.
 
     Each micro-batch writes the keys whose totals changed as output-log
-    records (UTF-8 key bytes, 8-byte big-endian count); a reader takes the
-    last record per key. Totals are state in the checkpoint.
+    records (UTF-8 key bytes, 8-byte big-endian count), which ``read_log``
+    and ``read_log_stream`` read; the last record per key is its total. Totals
+    are state in the checkpoint.
     """
     c = classify_tagged(records_stream(spark, source, max_files_per_trigger)).filter(counted_good())
     counts = c.groupBy(F.col("key_text").alias("key")).agg(F.count(F.lit(1)).alias("good_count"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(utf8_bytes(F.col("key")).alias("key"), long_to_be8(F.col("good_count")).alias("value"),
-                           F.lit(batch_id).cast("bigint").alias("batch_id"))
-        _write_batch(out, output, batch_id)
+        out = batch.select(utf8_bytes(F.col("key")).alias("key"), long_to_be8(F.col("good_count")).alias("value"))
+        _append_to_log(out, output, checkpoint, batch_id)
 
     w = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
@@ -238,10 +249,8 @@ def read_current_totals(spark: SparkSession, output: str, keys: list[str]) -> Da
 
 def read_count_log(spark: SparkSession, output: str) -> DataFrame:
     """Current totals from a count output log: the last record per key."""
-    recs = spark.read.parquet(output)
-    latest = recs.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
-    return latest.select(F.col("key").cast("string").alias("key"),
-                         F.conv(F.hex("value"), 16, -10).cast("bigint").alias("good_count"))
+    latest = read_log(spark, output).groupBy("key").agg(F.max_by("value", "offset").alias("value"))
+    return latest.select(F.col("key").cast("string").alias("key"), long_from_be8(F.col("value")).alias("good_count"))
 
 
 def start_activity_report(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -390,7 +399,7 @@ def start_good_count_updates(spark: SparkSession, source: str, output: str, chec
     return q.trigger(**(trigger or {"processingTime": "2500 milliseconds"})).start()
 
 
-def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str, checkpoint: str,
+def start_grace_counts(spark: SparkSession, source: str, counts: str | dict, dropped: str, checkpoint: str,
                        width_seconds: int = 5, grace_seconds: int = 1, slide_seconds: int | None = None,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The exact grace rule on a stream, keeping each log partition's stream time.
@@ -400,8 +409,10 @@ def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str
     query's checkpoint and the next one starts from there, so a restarted
     query continues where it stopped. A record is judged for each of its
     windows by itself; with ``slide_seconds`` windows overlap. Each
-    micro-batch writes the records and windows it keeps and those it drops;
-    ``read_grace_counts`` turns the kept ones into counts per key and window.
+    micro-batch appends how many records it adds to each key and window to the
+    output log ``counts``: UTF-8 key bytes, 8-byte big-endian count, and the
+    window's end as the record's time. ``read_grace_counts`` adds them up. The
+    records and windows it drops go to ``dropped``.
     Micro-batches must arrive in offset order: a file stream reads files by
     modification time, so exported files should be written in offset order.
     """
@@ -422,7 +433,9 @@ def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str
                       .select("key", "partition", "offset", "timestamp", F.col("w.start").alias("window_start"),
                               F.col("w.end").alias("window_end"), "stream_time"))
             late = F.col("window_end") + F.expr(f"interval {grace_seconds} seconds") <= F.col("stream_time")
-            _write_batch(placed.filter(~late), kept, batch_id)
+            added = placed.filter(~late).groupBy("key", "window_end").agg(F.count(F.lit(1)).alias("n"))
+            _append_to_log(added.select(utf8_bytes(F.col("key")).alias("key"), long_to_be8(F.col("n")).alias("value"),
+                                        F.col("window_end").alias("timestamp")), counts, checkpoint, batch_id)
             _write_batch(placed.filter(late), dropped, batch_id)
             now = seen.unionAll(judged.select("partition", "stream_time")).groupBy("partition").agg(F.max("_seen").alias("_seen"))
             _write_batch(now, times, batch_id)
@@ -431,10 +444,11 @@ def start_grace_counts(spark: SparkSession, source: str, kept: str, dropped: str
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def read_grace_counts(spark: SparkSession, kept: str) -> DataFrame:
-    """Counts per key and window from the records a grace stream kept."""
-    return (spark.read.parquet(kept).groupBy("key", "window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("good_count")))
+def read_grace_counts(spark: SparkSession, counts: str, width_seconds: int = 5) -> DataFrame:
+    """Counts per key and window from the output log of a grace stream."""
+    totals = read_log(spark, counts).groupBy("key", "timestamp").agg(F.sum(long_from_be8(F.col("value"))).alias("good_count"))
+    return totals.select(F.col("key").cast("string").alias("key"), (F.col("timestamp") - F.expr(f"interval {width_seconds} seconds")).alias("window_start"),
+                         F.col("timestamp").alias("window_end"), "good_count")
 
 
 def start_hourly_users(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -474,7 +488,6 @@ def start_events_ingest(spark: SparkSession, source: str, accepted: str, rejects
     dim = None
     if lookup_log is not None and named is not None:
         from tidelog.operators.lookup import dimension_table
-        from tidelog.sources.logs import read_log
         dim = dimension_table(read_log(spark, lookup_log)).cache()
         dim.count()
 
@@ -555,13 +568,12 @@ def start_good_changelog(spark: SparkSession, source: str, output: str, checkpoi
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The filtered, mapped tagged table's change stream written as an output log.
 
-    Records: UTF-8 key bytes, the mapped value as UTF-8 bytes or null for a
-    delete, with partition and offset. The file sink commits each
+    Records: UTF-8 key bytes, and the mapped value as UTF-8 bytes or null for a
+    delete, in the envelope that ``read_log`` reads. The file sink commits each
     micro-batch once, so a restart neither loses nor repeats a change.
     """
     cl = good_changelog(classify_tagged(records_stream(spark, source, max_files_per_trigger)))
-    out = cl.select(utf8_bytes(F.col("key")).alias("key"), utf8_bytes(F.col("value")).alias("value"),
-                    "partition", "offset")
+    out = _output_records(cl, F.col("key"), utf8_bytes(F.col("value")), output)
     q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
          .option("checkpointLocation", checkpoint))
     return q.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -49,7 +49,8 @@ def run_counted(spark: SparkSession, name: str, output: str, start: Callable[[],
         query = start()
         query.awaitTermination()
         # Progress arrives in order, and after it the news that the query has ended.
-        listener.ended[str(query.id)].wait(60)
+        if not listener.ended[str(query.id)].wait(600):
+            raise TimeoutError("the stream has ended, but its last progress did not arrive")
     finally:
         spark.streams.removeListener(listener)
 
