@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from helpers import bag
-from tidelog.plans import activity, logs, lookup, tagged
+from tidelog.plans import activity, logs, lookup, replays, tagged
 
 TABLES = ["event_log", "tagged_log", "lookup_log", "outbound_events", "word_list", "group_offsets"]
 
@@ -32,6 +32,9 @@ CASES = [
     (tagged.tagged_log_decode, tagged.TAGGED_LOG_DECODE_SQL),
     (tagged.group_resume_records, tagged.GROUP_RESUME_RECORDS_SQL),
     (tagged.table_latest_merge, tagged.LATEST_VALUE_PER_KEY_SQL),
+    (replays.tagged_keys_named, replays.TAGGED_KEYS_NAMED_SQL),
+    (tagged.tagged_table_changes, tagged.TAGGED_TABLE_CHANGES_SQL),
+    (lookup.item_name_history, lookup.ITEM_NAME_HISTORY_SQL),
     (activity.records_per_user_key, activity.RECORDS_PER_USER_KEY_SQL),
     (activity.events_without_resends, activity.EVENTS_WITHOUT_RESENDS_SQL),
     (lookup.lookup_log_decode, lookup.LOOKUP_LOG_DECODE_SQL),

@@ -41,6 +41,23 @@ def dimension_table(lookup_log: DataFrame) -> DataFrame:
             .select("id", "name"))
 
 
+def name_history(lookup_log: DataFrame) -> DataFrame:
+    """Which name each id had from when until when: id, name, valid_from, valid_to
+    (null while it holds).
+
+    An id's records apply by their time; of equal times, the one with the highest
+    offset, then partition. Deletes and undecodable names end a period. Sending
+    the same name again doesn't. The changelog is windowed by id.
+    """
+    decoded = decode_lookup_log(lookup_log).filter(F.col("id").isNotNull())
+    changes = decoded.groupBy("id", "timestamp").agg(F.max_by(F.struct("name"), F.struct("offset", "partition")).alias("_last"))
+    by_id = Window.partitionBy("id").orderBy("timestamp")
+    named = changes.select("id", "timestamp", F.col("_last.name").alias("name"))
+    first = named.withColumn("_new", F.coalesce(~F.col("name").eqNullSafe(F.lag("name").over(by_id)) | F.lag("id").over(by_id).isNull(), F.lit(True)))
+    periods = first.filter("_new").withColumn("valid_to", F.lead("timestamp").over(by_id))
+    return periods.filter(F.col("name").isNotNull()).select("id", "name", F.col("timestamp").alias("valid_from"), "valid_to")
+
+
 def lookup_join(records: DataFrame, table: DataFrame, on: Column, how: str = "inner",
                 broadcast: bool | None = None) -> DataFrame:
     """Join records to a lookup table on a key derived from the records.

@@ -89,6 +89,22 @@ def coalesce_changes(changelog: DataFrame, interval: str = "2500 milliseconds",
                     *[F.col("_l")[c].alias(c) for c in carry]))
 
 
+def table_changes(changelog: DataFrame, before: Column, key: str = "key", value: str = "value",
+                  order: Sequence[str] = ORDER) -> DataFrame:
+    """What turns the table of the records marked ``before`` into that of all records.
+
+    One row per key that differs: key, change ('insert', 'update' or 'delete'),
+    old_value and new_value. Both tables come from one aggregation, whose partial
+    step runs before the shuffle; null keys are dropped.
+    """
+    latest = F.struct(*[F.col(c) for c in order])
+    both = (changelog.filter(F.col(key).isNotNull()).withColumn("_before", F.coalesce(before, F.lit(False))).groupBy(key)
+            .agg(F.max_by(F.struct(value), F.when(F.col("_before"), latest)).alias("_old"), F.max_by(F.struct(value), latest).alias("_new")))
+    old, new = F.col("_old")[value], F.col("_new")[value]
+    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return both.filter(~old.eqNullSafe(new)).select(key, change.alias("change"), old.alias("old_value"), new.alias("new_value"))
+
+
 def merge_latest(snapshot: DataFrame, changes: DataFrame, key: str = "key",
                  carry: Sequence[str] = ("value", "partition", "offset", "timestamp"),
                  order: Sequence[str] = ORDER, value: str = "value",

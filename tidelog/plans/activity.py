@@ -49,7 +49,10 @@ def activity_report_payload_time(spark: SparkSession, root: str, seconds: int =
     """The 3 s activity report placed by the time written inside each payload.
 
     Records whose payload has no numeric ``timestamp`` member are left out;
-    the interval holding the number is found from its exact value.
+    the interval holding the number is found from its exact value. Every
+    interval between the first and the last payload time gets a row, so one
+    producer that writes milliseconds for seconds stretches the report over
+    billions of idle ones.
     """
     ev = (_lenient(spark, root, with_payload_time=True)
           .filter(F.col("payload_second").isNotNull())
@@ -201,3 +204,23 @@ EVENTS_WITHOUT_RESENDS_SQL = """
 SELECT partition, min("offset") AS "offset", key, value, timestamp, count(DISTINCT "offset") AS sendings
 FROM event_log GROUP BY partition, key, value, timestamp
 """
+
+
+def item_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: users who viewed it, who then clicked it, and who then bought it.
+
+    Only a user's first view, the first click from then on and the last purchase
+    decide, so events are reduced to one row per item and user before items are counted.
+    """
+    ok = _strict(spark, root).filter(F.col("reason").isNull())
+    ev = ok.select(F.col("item_id_").alias("item_id"), F.col("user_id_").alias("user_id"), F.col("event_type_").alias("type"), "timestamp")
+    pair = ["item_id", "user_id"]
+    times = (ev.filter(F.col("type").isin("page_view", "purchase")).groupBy(*pair)
+             .agg(F.min(F.when(F.col("type") == "page_view", F.col("timestamp"))).alias("viewed"),
+                  F.max(F.when(F.col("type") == "purchase", F.col("timestamp"))).alias("bought"))
+             .filter(F.col("viewed").isNotNull()))
+    clicks = (ev.filter(F.col("type") == "click").select(*pair, "timestamp").distinct().join(times, pair)
+              .filter(F.col("timestamp") >= F.col("viewed")).groupBy(*pair).agg(F.min("timestamp").alias("clicked")))
+    steps = times.join(clicks, pair, "left")
+    return steps.groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"), F.count("clicked").alias("clickers"),
+                                        F.count_if(F.col("bought") >= F.col("clicked")).alias("buyers"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators.audit import (
-    backlog, invalid_utf8_fields, keys_in_many_partitions as _keys_in_many_partitions,
+    backlog, grace_needed, hot_keys, invalid_utf8_fields, keys_in_many_partitions as _keys_in_many_partitions,
     late_records, partition_extents,
 )
 from tidelog.plans.common import ALL_LOGS, all_logs, log, table, union
@@ -129,3 +129,18 @@ def word_list_publish(spark: SparkSession, root: str) -> DataFrame:
 WORD_LIST_PUBLISH_SQL = """
 SELECT from_hex(lpad(to_hex(pos::BIGINT), 16, '0')) AS key, encode(word) AS value FROM word_list
 """
+
+
+def _timed_logs(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The activity and tagged logs, whose times are their producers'."""
+    return union([log(spark, root, n).select("topic", "partition", "offset", "timestamp", *columns) for n in ("event_log", "tagged_log")])
+
+
+def grace_period_needed(spark: SparkSession, root: str) -> DataFrame:
+    """How long windows must wait per log partition so that 90, 95 or 99 % of records are in time."""
+    return grace_needed(_timed_logs(spark, root), percents=(90, 95, 99))
+
+
+def hot_keys_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that carry 1 % or more of a log's records in an hour."""
+    return hot_keys(records(_timed_logs(spark, root, "key")), share=0.01)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators.lookup import decode_lookup_log, dimension_table
+from tidelog.operators.lookup import decode_lookup_log, dimension_table, name_history
 from tidelog.plans.common import log
 from tidelog.plans.tagged import LOOKUP_SNAPSHOT_SQL
 from tidelog.sources.logs import records
@@ -83,3 +83,18 @@ SELECT i.id, count(*) AS records, count(*) FILTER (WHERE i.value IS NULL) AS del
        bool_or(d.id IS NOT NULL) AS live
 FROM i LEFT JOIN d ON i.id = d.id GROUP BY i.id
 """
+
+
+def item_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which name each item had from when until when."""
+    return name_history(log(spark, root, LOOKUP))
+
+
+ITEM_NAME_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", timestamp AS t, key, try(decode(value)) AS name FROM lookup_log WHERE octet_length(key) = 8),
+c AS (SELECT key, t, first(name ORDER BY "offset" DESC, partition DESC) AS name FROM r GROUP BY key, t),
+p AS (SELECT *, lag(name) OVER w AS before, row_number() OVER w AS k FROM c WINDOW w AS (PARTITION BY key ORDER BY t)),
+n AS (SELECT *, lead(t) OVER (PARTITION BY key ORDER BY t) AS until FROM p WHERE k = 1 OR name IS DISTINCT FROM before)
+SELECT (('0x' || hex(key))::UHUGEINT - CASE WHEN hex(key) >= '8' THEN 18446744073709551616 ELSE 0 END)::BIGINT AS id, name, t AS valid_from, until AS valid_to
+FROM n WHERE name IS NOT NULL
+"""

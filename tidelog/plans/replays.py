@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.plans.common import run_dir, table_path
 from tidelog.sources.logs import read_log
+from tidelog.sources.versioned import read_latest_table
 from tidelog.streaming import jobs
+from tidelog.streaming.active_users import read_active_users, start_user_bitmaps
+from tidelog.streaming.named_keys import start_named_keys
 from tidelog.streaming.progress import read_stage_counts, run_counted
 
 
@@ -77,3 +80,28 @@ def report_stage_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     run_counted(spark, "activity_report", counts, lambda: jobs.start_activity_report(
         spark, table_path(root, "event_log"), os.path.join(run, "report"), os.path.join(run, "ck"), trigger={"availableNow": True}))
     return read_stage_counts(spark, counts)
+
+
+def active_users_trailing_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, exactly: the users active in it and in the 24 hours that end with it."""
+    run = run_dir(spark, "active_users")
+    users = os.path.join(run, "users")
+    start_user_bitmaps(spark, table_path(root, "event_log"), users, os.path.join(run, "ck"), trigger={"availableNow": True}).awaitTermination()
+    return read_active_users(spark, users)
+
+
+def tagged_keys_named(spark: SparkSession, root: str) -> DataFrame:
+    """The item name each tagged key stands for, from a table kept current by both logs."""
+    run = run_dir(spark, "tagged_keys_named")
+    start_named_keys(spark, table_path(root, "tagged_log"), table_path(root, "lookup_log"), run, os.path.join(run, "ck"),
+                     trigger={"availableNow": True}).awaitTermination()
+    return read_latest_table(spark, os.path.join(run, "named")).select("key", "item_id", "name")
+
+
+TAGGED_KEYS_NAMED_SQL = """
+WITH k AS (SELECT DISTINCT ON (key) key, try(decode(value)) AS v FROM tagged_log WHERE key IS NOT NULL ORDER BY key, "offset" DESC, partition DESC),
+g AS (SELECT key, CASE WHEN regexp_full_match(substr(v, instr(v, '-') + 1), '[+-]?[0-9]+')
+                       THEN try_cast(substr(v, instr(v, '-') + 1) AS BIGINT) END AS item_id FROM k WHERE contains(v, 'good-')),
+n AS (SELECT DISTINCT ON (key) key AS id, try(decode(value)) AS name FROM lookup_log WHERE octet_length(key) = 8 ORDER BY key, "offset" DESC, partition DESC)
+SELECT g.key, item_id, name FROM g JOIN n ON item_id >= 0 AND lpad(hex(item_id), 16, '0') = hex(id) WHERE name IS NOT NULL
+"""

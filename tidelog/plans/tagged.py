@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.binary import long_to_be8, utf8_bytes
 from tidelog.operators.aggregates import count_by_key, running_count
 from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
-from tidelog.operators.tables import coalesce_changes, order_key, table_latest
+from tidelog.operators.tables import coalesce_changes, order_key, table_changes, table_latest
 from tidelog.operators.tagged import (
     DEFAULT_LIMIT, classify_tagged, counted_good, filter_below, good_changelog, parsed_good,
 )
@@ -448,3 +448,23 @@ def table_latest_merge(spark: SparkSession, root: str, table_dir: str | None = N
     merge_into(spark, table_dir, j.filter(before).select(*cols))
     merge_into(spark, table_dir, j.filter(~before).select(*cols))
     return read_latest_table(spark, table_dir).select(*cols)
+
+
+def tagged_table_changes(spark: SparkSession, root: str, group: str = "count-app", topic: str = "tagged-values") -> DataFrame:
+    """What a copy of the tagged table must insert, update and delete since the
+    group's committed positions, where it last caught up."""
+    pos = group_positions(table(spark, root, "group_offsets"), group, topic)
+    t = log(spark, root, TAGGED).join(pos, "partition", "left")
+    return table_changes(t, F.col("offset") < F.col("committed_offset"))
+
+
+TAGGED_TABLE_CHANGES_SQL = """
+WITH t AS (SELECT t.*, coalesce(t."offset" < p.committed_offset, false) AS before FROM tagged_log t
+           LEFT JOIN (SELECT DISTINCT partition, committed_offset FROM group_offsets
+                      WHERE group_id = 'count-app' AND topic = 'tagged-values') p USING (partition) WHERE key IS NOT NULL),
+o AS (SELECT DISTINCT ON (key) key, value FROM t WHERE before ORDER BY key, "offset" DESC, partition DESC),
+n AS (SELECT DISTINCT ON (key) key, value FROM t ORDER BY key, "offset" DESC, partition DESC)
+SELECT key, CASE WHEN o.value IS NULL THEN 'insert' WHEN n.value IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.value AS old_value, n.value AS new_value
+FROM n LEFT JOIN o USING (key) WHERE o.value IS DISTINCT FROM n.value
+"""

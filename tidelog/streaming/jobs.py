@@ -152,23 +152,27 @@ def start_unparsable_good_values(spark: SparkSession, source: str, output: str,
 
 
 def start_good_values_named(spark: SparkSession, source: str, lookup_log: str, output: str | dict, rejects: str,
-                            checkpoint: str, refresh_lookup: bool = False, trigger: dict | None = None,
+                            checkpoint: str, refresh_lookup: bool = False, lookup_table: str | None = None, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Good tagged records named from the lookup table, written as output-log records.
 
     The lookup table is built from the whole lookup changelog before the
     stream starts. With ``refresh_lookup`` it is rebuilt at the start of
     every micro-batch, so later batches see later names; rows already
-    written are never revised. Output records: the tagged key and the name
+    written are never revised. ``lookup_table`` names a table that
+    ``start_latest_table`` keeps of the changelog (kind 'lookup'): each
+    micro-batch takes its newest version, and the changelog is read only there. Output records: the tagged key and the name
     as UTF-8 bytes, in the envelope that ``read_log`` reads, plus item_id. Rejected tagged
     records go to ``rejects`` with their reason.
     """
     from tidelog.operators.lookup import dimension_table
 
     def build_table() -> DataFrame:
+        if lookup_table is not None:
+            return read_latest_table(spark, lookup_table).select("id", "name")
         return dimension_table(read_log(spark, lookup_log))
 
-    fixed = None if refresh_lookup else build_table().cache()
+    fixed = None if refresh_lookup or lookup_table is not None else build_table().cache()
     if fixed is not None:
         fixed.count()
     c = classify_tagged(records_stream(spark, source, max_files_per_trigger))
