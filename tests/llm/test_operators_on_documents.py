@@ -1,5 +1,6 @@
 """Every operator on documents against a direct computation on small made-up rows."""
 
+import glob
 import os
 import random
 import string
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tidelog.llm import phrase_dedup, suffix_dedup
 from tidelog.llm.byte_bpe import decode_ids, encode_texts, rank_file
-from tidelog.llm.exact_dedup import exact_duplicates
+from tidelog.llm.exact_dedup import add_documents, exact_duplicates, find_documents, read_directory
 from tidelog.llm.line_dedup import drop_common_lines
 from tidelog.llm.minhash import near_duplicates
 from tidelog.llm.packing import Limits, pack_texts
@@ -61,10 +62,24 @@ def test_exact_duplicates(documents, rows):
     largest = {t: max((i for i in g if i is not None), default=None) for t, g in groups.items()}
     want = [(i, largest[t], len(groups[t]), i == largest[t], digest(t)) for i, t in rows]
     assert bag(exact_duplicates(documents).collect()) == bag(want)
-    # A directory of tiny buckets, split as deep as it goes, finds the same.
+    # Tiny buckets, split as deep as they go, hold the same.
     assert bag(exact_duplicates(documents, capacity=1).collect()) == bag(want)
 
 
+def test_added_documents_rewrite_only_their_buckets(spark, documents, rows, tmp_path):
+    index = str(tmp_path)
+    early, late = documents.where("doc_id is null or doc_id % 9 > 0"), documents.where("doc_id % 9 = 0").limit(4)
+    add_documents(early, index, 0, capacity=5)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{index}/pages/**/*.parquet", recursive=True)}
+    add_documents(late, index, 1, capacity=5)
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{index}/pages/**/*.parquet", recursive=True)}
+    assert before.items() <= after.items() and 0 < len(after) - len(before) < len(before) / 2
+    both = early.unionByName(late)
+    assert bag(find_documents(both, index, 1).collect()) == bag(exact_duplicates(both).collect())
+    held = read_directory(spark, index, 1)
+    assert held.count() == held.select("cell").distinct().count() == 2**16 and held.select("bucket").distinct().count() > 10
+
+
 def test_shards_are_even_and_reproducible(documents, rows):
     placed = shuffle_into_shards(documents, shards=7, seed=5)
     got = placed.collect()
