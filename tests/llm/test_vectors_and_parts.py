@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import tidelog.llm.metric_join as metric_join
+from tidelog.llm.hashing import byte_symbols
 from tidelog.llm.phrase_dedup import SuffixTree
+from tidelog.llm.repeats import Scheme, anchored, part_of
 from tidelog.llm.suffix_dedup import decode_run, front_code, merge_runs
 from tidelog.llm.tables import components
 
@@ -61,3 +63,10 @@ def test_suffix_tree_keeps_the_smallest_id():
     leaves = [tree.add(words, i) for words, i in suffixes]
     for (words, _), leaf in zip(suffixes, leaves, strict=True):
         assert leaf[2] == min(i for other, i in suffixes if other == words)
+
+
+def test_anchors_fill_the_parts_evenly():
+    text = np.frombuffer(random.Random(6).randbytes(400_000), np.uint8)
+    hashes = anchored(byte_symbols(text), np.array([0, len(text)]), Scheme(words=False, window=50, anchor=19))[4]
+    sizes = np.bincount(part_of(hashes, 48), minlength=48)
+    assert sizes.max() < 1.3 * sizes.mean() and sizes.min() > 0.7 * sizes.mean()
