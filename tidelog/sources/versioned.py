@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from tidelog.operators.tables import ORDER, table_latest
 
-BUCKETS = 256
+# For small tables; a table of terabytes should be created with thousands.
+BUCKETS = 32
 MOST_FILES = 8
 _COMMIT = "bucket int, part bigint, buckets int, key string, value string, order array<string>, schema string"
 
