@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from helpers import bag
-from tidelog.plans import activity, logs, lookup, replays, tagged
+from tidelog.plans import activity, logs, lookup, replays, tagged, written
 
 TABLES = ["event_log", "tagged_log", "lookup_log", "outbound_events", "word_list", "group_offsets"]
 
@@ -48,6 +48,8 @@ CASES = [
     (logs.log_partition_extents, logs.LOG_PARTITION_EXTENTS_SQL),
     (logs.group_backlog, logs.GROUP_BACKLOG_SQL),
     (logs.word_list_publish, logs.WORD_LIST_PUBLISH_SQL),
+    (written.logs_mirrored, written.LOGS_MIRRORED_SQL),
+    (written.group_positions_mirrored, written.GROUP_POSITIONS_MIRRORED_SQL),
 ]
 
 
