@@ -114,3 +114,25 @@ def payload_number(obj: Column, name: str) -> Column:
             .when(k.startswith("DECIMAL") & ~text.contains("E"), dec_floor)
             .when(((k == "DOUBLE") | k.startswith("DECIMAL")) & ~F.isnan(dbl) & (F.abs(dbl) < 9.0e18),
                   F.floor(dbl).cast("bigint")))
+
+
+def member_types(obj: Column, text: Column) -> Column:
+    """The top-level members of an object as an array of (field, type).
+
+    Types are string, integer, decimal, boolean, null, object and array; a number
+    is an integer if it is written without fraction or exponent. The last member
+    of a repeated name counts. Null for other values than objects.
+    """
+    # Beyond 64 bits a variant doesn't tell 20-digit integers from decimals; the text does.
+    written = F.map_entries(F.from_json(text, "map<string,string>"))
+
+    def typed(member: Column) -> Column:
+        kind = _kind(member["value"])
+        same = F.filter(written, lambda w: w["key"] == member["key"])
+        long_number = (kind == "DOUBLE") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+        name = (F.when(kind == _INTEGER, "integer").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                .when(kind == "VOID", "null").when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+                .when(long_number & F.element_at(same, -1)["value"].rlike(r"^-?[0-9]+$"), "integer").otherwise("decimal"))
+        return F.struct(member["key"].alias("field"), name.alias("type"))
+
+    return F.transform(F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>")), typed)

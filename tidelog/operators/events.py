@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.binary import is_utf8, utf8_lossy, utf8_or_null
 from tidelog.functions.json_fields import (
     EVENT_FIELDS, event_member, int32_of, is_number_kind, json_kind, lenient_event_type,
-    lenient_user_id, parse_payload, payload_number, shape_ok,
+    lenient_user_id, member_types, parse_payload, payload_number, shape_ok,
 )
 from tidelog.operators.fence import fence
 from tidelog.session import configure
@@ -44,6 +44,14 @@ def decode_lenient(log: DataFrame, with_payload_time: bool = False, skip_null: b
     return fence(d.drop("_obj"), derived)
 
 
+def payload_members(log: DataFrame) -> DataFrame:
+    """Records whose payload is a readable object, with ``members``: its top-level
+    fields and their JSON types."""
+    d = _payload(log.filter(F.col("value").isNotNull() & (json_kind(F.col("value")) == "object")))
+    d = d.withColumn("members", member_types(F.col("_obj"), F.col("value").cast("string"))).drop("_obj")
+    return fence(d, ["members"]).filter(F.col("members").isNotNull())
+
+
 def classify_strict(log: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and the typed fields ``event_type_``,
     ``user_id_``, ``item_id_`` and ``timestamp_`` (see ``accepted_events``).

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tidelog.functions.binary import utf8_or_null
 from tidelog.operators.aggregates import count_by_category, count_by_key, distinct_count
 from tidelog.operators.events import (
-    accepted_events, classify_strict, decode_lenient, rejected_events,
+    accepted_events, classify_strict, decode_lenient, payload_members, rejected_events,
 )
+from tidelog.operators.links import linked_groups, most_shared
 from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
 from tidelog.operators.tap import stage_counts
 from tidelog.operators.windows import REPORTED_TYPES, interval_report, sessions, window_index
@@ -224,3 +225,27 @@ def item_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     steps = times.join(clicks, pair, "left")
     return steps.groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"), F.count("clicked").alias("clickers"),
                                         F.count_if(F.col("bought") >= F.col("clicked")).alias("buyers"))
+
+
+def event_payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields payloads carry, with which JSON types, how often and from when to when."""
+    members = records(payload_members(log(spark, root, EVENTS, spread=True)).select("partition", "offset", "timestamp", "members"))
+    return members.select("timestamp", F.inline("members")).groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
+def linked_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with several ids: each id that a record names together with another,
+    and the smallest id it is linked to, directly or through others."""
+    key = utf8_or_null(F.col("key"))
+    other = F.when(key.rlike(r"\A(0|-?[1-9][0-9]*)\z"), key.try_cast("bigint"))
+    pairs = _lenient(spark, root).select("user_id", other.alias("key_id")).filter("user_id != key_id")
+    return linked_groups(pairs).select(F.col("id").alias("user_id"), "group_id")
+
+
+def related_items(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Per item the ten others that most of its users clicked too."""
+    clicks = _strict(spark, root).filter(F.col("reason").isNull() & (F.col("event_type_") == "click"))
+    pairs = clicks.select(F.col("item_id_").alias("item_id"), F.col("user_id_").alias("user_id"))
+    return (most_shared(pairs, "item_id", "user_id", top)
+            .select("item_id", "position", F.col("related").alias("related_item_id"), F.col("common").alias("common_users")))
