@@ -16,6 +16,7 @@ from tidelog.sources.logs import read_log
 from tidelog.sources.versioned import read_latest_table
 from tidelog.streaming import jobs
 from tidelog.streaming.active_users import read_active_users, start_user_bitmaps
+from tidelog.streaming.credited import start_credited_purchases
 from tidelog.streaming.named_keys import start_named_keys
 from tidelog.streaming.progress import read_stage_counts, run_counted
 
@@ -105,3 +106,13 @@ g AS (SELECT key, CASE WHEN regexp_full_match(substr(v, instr(v, '-') + 1), '[+-
 n AS (SELECT DISTINCT ON (key) key AS id, try(decode(value)) AS name FROM lookup_log WHERE octet_length(key) = 8 ORDER BY key, "offset" DESC, partition DESC)
 SELECT g.key, item_id, name FROM g JOIN n ON item_id >= 0 AND lpad(hex(item_id), 16, '0') = hex(id) WHERE name IS NOT NULL
 """
+
+
+def purchases_with_click(spark: SparkSession, root: str, reach_seconds: int = 86400) -> DataFrame:
+    """Every purchase with the number and the latest of the same user's clicks on the
+    item in the 24 hours up to it, from a table that a stream keeps right."""
+    run = run_dir(spark, "purchases_with_click")
+    start_credited_purchases(spark, table_path(root, "event_log"), run, os.path.join(run, "ck"), reach_seconds,
+                             trigger={"availableNow": True}).awaitTermination()
+    return read_latest_table(spark, os.path.join(run, "purchases")).select(
+        "partition", "offset", "user_id", "item_id", "purchase_time", "clicks", "click_time")

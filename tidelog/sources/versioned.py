@@ -18,7 +18,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,12 +53,24 @@ def _records(spark: SparkSession, table: str, files: Sequence[tuple[int, int]],
     return spark.read.schema(schema).parquet(*[os.path.join(table, f"version={part}", f"bucket={bucket}") for bucket, part in files])
 
 
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    """The live keys of one version of the table."""
+def _bucket(columns: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def read_version(spark: SparkSession, table: str, version: int, near: DataFrame | None = None) -> DataFrame:
+    """The live keys of one version of the table.
+
+    ``near`` has the columns that place the table's rows, in their order and types; then only the
+    buckets that can hold rows with its values are read.
+    """
     rows = _commit(spark, table, version)
     how = rows[0]
     schema = T.StructType.fromJson(json.loads(how.schema))
-    stored = _records(spark, table, [(r.bucket, r.part) for r in rows if r.bucket is not None], schema)
+    files = [(r.bucket, r.part) for r in rows if r.bucket is not None]
+    if near is not None:
+        wanted = {b for (b,) in near.select(_bucket(near.columns, how.buckets)).distinct().collect()}  # at most one row a bucket
+        files = [f for f in files if f[0] in wanted]
+    stored = _records(spark, table, files, schema)
     return table_latest(stored, key=how.key, carry=schema.names[1:], order=how.order, value=how.value)
 
 
@@ -73,7 +85,7 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
 def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "key",
                carry: Sequence[str] = ("value", "partition", "offset", "timestamp"),
                order: Sequence[str] = ORDER, value: str = "value", version: int | None = None,
-               buckets: int = BUCKETS, most_files: int = MOST_FILES) -> int:
+               buckets: int = BUCKETS, most_files: int = MOST_FILES, place: Sequence[str] = ()) -> int:
     """Upsert changelog records into a latest-value table and commit a new version.
 
     Per key the latest record (by ``order``) wins and a null ``value``
@@ -81,8 +93,10 @@ def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "
     number is returned. Merging the same changes again gives the same rows.
     Only buckets that hold changed keys get a new file; one that would have
     more than ``most_files`` is written as a whole. ``buckets`` counts when the
-    table is created.
+    table is created. Rows are placed by their key, or by the columns ``place``, which
+    must be the same in all records of a key and in every merge.
     """
+    place = place or (key,)
     versions = committed_versions(spark, table)
     prior = [v for v in versions if version is None or v < version]
     if version is None:
@@ -100,13 +114,13 @@ def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "
 
     def write(records: DataFrame, mode: str) -> None:
         latest = table_latest(records, key=key, carry=carry, order=order, value=value, keep_deletes=True)
-        placed = latest.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        placed = latest.withColumn("bucket", _bucket(place, buckets))
         placed.repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(folder)
 
     full = [b for b, parts in files.items() if len(parts) >= most_files]
     if full:
         # The few buckets whose files are put together, with what changes in them now.
-        changed = changes.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        changed = changes.withColumn("bucket", _bucket(place, buckets))
         stored = _records(spark, table, [(b, p) for b in full for p in files[b]], schema)
         write(stored.unionByName(changed.filter(F.col("bucket").isin(full)).drop("bucket")), "overwrite")
         write(changed.filter(~F.col("bucket").isin(full)).drop("bucket"), "append")
