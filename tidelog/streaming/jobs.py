@@ -417,8 +417,8 @@ def start_grace_counts(spark: SparkSession, source: str, counts: str | dict, dro
     output log ``counts``: UTF-8 key bytes, 8-byte big-endian count, and the
     window's end as the record's time. ``read_grace_counts`` adds them up. The
     records and windows it drops go to ``dropped``.
-    Micro-batches must arrive in offset order: a file stream reads files by
-    modification time, so exported files should be written in offset order.
+    Micro-batches must arrive in offset order; ``sources.ordered.write_in_order``
+    prepares exported files for that.
     """
     c = classify_tagged(records_stream(spark, source, max_files_per_trigger)).filter(counted_good())
     rows = c.select(F.col("key_text").alias("key"), "partition", "offset", "timestamp")
