@@ -1,6 +1,7 @@
 """Streams over logs whose files don't follow their offsets; small logs are made up for the tests."""
 
 import datetime as dt
+import os
 
 from helpers import bag
 from tidelog.plans import tagged
@@ -49,3 +50,10 @@ def test_grace_on_a_stream_over_one_large_file(spark, sf_small, tmp_path):
     q.awaitTermination()
     assert q.lastProgress["batchId"] > 0
     assert bag(read_grace_counts(spark, counts).collect()) == bag(tagged.grace_good_counts(spark, sf_small).collect())
+
+
+def test_one_file_given_by_its_uri_is_a_stream(spark, sf_small):
+    path = os.path.join(sf_small, "lookup_log.parquet")
+    q = read_log_stream(spark, f"file://{path}").writeStream.format("memory").queryName("by_uri").trigger(**NOW).start()
+    q.awaitTermination()
+    assert spark.table("by_uri").count() == read_log(spark, path).count() > 0

@@ -50,6 +50,13 @@ def read_log_so_far(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], ENVELOPE)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any storage that Spark reads, is one file."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return storage.exists(where) and storage.getFileStatus(where).isFile()
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of exported log files (or one file) as an unbounded stream.
 
@@ -59,7 +66,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     r = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # a single exported file: read it as the one-file listing of its folder
         r = r.option("basePath", os.path.dirname(path))
         path = glob.escape(path[:-1]) + "[" + path[-1] + "]"
