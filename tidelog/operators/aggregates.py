@@ -14,9 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.operators.spread import tasks_for
+
 # Offsets per range in the two-level scans: bounds the rows one window
 # partition holds, whatever the share of a key or partition in the log.
 DEFAULT_RANGE = 1 << 20
+# The same where groups are log partitions: few and large, so that many small
+# ranges fill the tasks evenly.
+PARTITION_RANGE = 1 << 16
 
 
 def count_by_key(df: DataFrame, key: str | Sequence[str] = "key", out: str = "count") -> DataFrame:
@@ -49,8 +54,9 @@ def _range_of(order_col: str, range_size: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(range_size)).cast("bigint")
 
 
-def _ranged(df: DataFrame, group: list[str], order_col: str, range_size: int, dedup: bool) -> DataFrame:
-    """Rows cut into (group, range) and hash-partitioned by them.
+def _ranged(df: DataFrame, group: list[str], order_col: str, range_size: int, dedup: bool, tasks: int | None = None) -> DataFrame:
+    """Rows cut into (group, range) and hash-partitioned by them, into as many
+    tasks as their size asks for unless ``tasks`` is given.
 
     With ``dedup`` the identical copies of a row are removed after that
     exchange, so removing copies, the window and the per-range summary all
@@ -63,7 +69,7 @@ def _ranged(df: DataFrame, group: list[str], order_col: str, range_size: int, de
     keyed = F.col("_range").isNotNull()
     for g in group:
         keyed = keyed & F.col(g).isNotNull()
-    d = d.filter(keyed).repartition(*group, "_range")
+    d = d.filter(keyed).repartition(tasks or tasks_for(df), *group, "_range")
     return d.distinct() if dedup else d
 
 
@@ -90,16 +96,17 @@ def running_count(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
 
 def running_max(df: DataFrame, group: Sequence[str], value: str, order: str = "offset",
-                range_size: int = DEFAULT_RANGE, inclusive: bool = True,
-                out: str = "running_max", dedup: bool = False) -> DataFrame:
+                range_size: int = PARTITION_RANGE, inclusive: bool = True,
+                out: str = "running_max", dedup: bool = False, tasks: int | None = None) -> DataFrame:
     """Largest ``value`` among the group's rows at or before (or strictly before) each row.
 
     ``order`` must be unique within a group (after ``dedup`` removes
     identical copies, if asked). Null when nothing precedes. Rows with a
-    null group or order value are dropped.
+    null group or order value are dropped. Rows are counted first, to spread
+    them over enough tasks; give ``tasks`` where they can be read only once.
     """
     group = list(group)
-    d = _ranged(df, group, order, range_size, dedup)
+    d = _ranged(df, group, order, range_size, dedup, tasks)
     # The count keeps the removal of copies on this side too, so that both
     # sides of the join below read one and the same exchange.
     per_range = d.groupBy(*group, "_range").agg(F.max(value).alias("_m"), F.count(F.lit(1)).alias("_n"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.binary import is_utf8
-from tidelog.operators.aggregates import DEFAULT_RANGE, running_max
+from tidelog.operators.aggregates import PARTITION_RANGE, running_max
 
 _ID = ["topic", "partition", "offset"]
 
@@ -42,7 +42,7 @@ def keys_in_many_partitions(records: DataFrame) -> DataFrame:
             .filter(F.col("partitions") >= 2))
 
 
-def lateness(log: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
+def lateness(log: DataFrame, range_size: int = PARTITION_RANGE) -> DataFrame:
     """One row per record: topic, partition and ``late_us``, how many microseconds
     its timestamp is below the largest at lower offsets of its partition; null if
     it isn't. Copies of a record count once."""
@@ -82,7 +82,7 @@ def hot_keys(log: DataFrame, share: float, tracked: int = 10_000) -> DataFrame:
             .select("topic", "hour_start", F.unhex("item").alias("key"), F.col("count").alias("records")))
 
 
-def late_records(log: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
+def late_records(log: DataFrame, range_size: int = PARTITION_RANGE) -> DataFrame:
     """Per topic partition: records, late records and the largest lateness.
 
     A record is late when its timestamp is below the largest timestamp at

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.operators.aggregates import DEFAULT_RANGE, running_max
+from tidelog.operators.aggregates import PARTITION_RANGE, running_max
 from tidelog.session import checkpoint_root
 
 # Event types the activity report counts, in report order.
@@ -135,7 +135,7 @@ def hopping_count(df: DataFrame, key: str, width: str = "5 seconds", slide: str
 
 def grace_verdicts(df: DataFrame, width_seconds: int = 5, grace_seconds: int = 1,
                    partition_col: str = "partition", order: str = "offset", time_col: str = "timestamp",
-                   range_size: int = DEFAULT_RANGE, dedup: bool = False) -> DataFrame:
+                   range_size: int = PARTITION_RANGE, dedup: bool = False) -> DataFrame:
     """Mark each row with its window and whether the grace rule drops it.
 
     Within a log partition, in offset order, stream time at a row is the

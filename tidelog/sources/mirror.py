@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.operators.aggregates import running_count
+from tidelog.operators.aggregates import PARTITION_RANGE, running_count
 from tidelog.sources.logs import ENVELOPE, ENVELOPE_COLUMNS
 
 COPY = T.StructType([*ENVELOPE.fields, T.StructField("source_offset", T.LongType(), False)])
@@ -58,7 +58,7 @@ def copy_logs(logs: DataFrame, site: str) -> None:
     run = (ends.agg(F.max("run")).first()[0] + 1) if not ends.isEmpty() else 0
     ahead = (logs.select(*ENVELOPE_COLUMNS).join(ends.drop("run"), _WHERE, "left")
              .filter(F.col("source_next").isNull() | (F.col("offset") >= F.col("source_next"))))
-    numbered = running_count(ahead, _WHERE, order=("offset",), out="_n", dedup=True)
+    numbered = running_count(ahead, _WHERE, order=("offset",), range_size=PARTITION_RANGE, out="_n", dedup=True)
     new = (numbered.withColumn("source_offset", F.col("offset"))
            .withColumn("offset", F.coalesce("next", F.lit(0)) + F.col("_n") - 1).select(*COPY.fieldNames()))
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.aggregates import running_count
+from tidelog.operators.aggregates import PARTITION_RANGE, running_count
 from tidelog.session import checkpoint_root
 from tidelog.sources.logs import ENVELOPE, ENVELOPE_COLUMNS, read_log_so_far
 
@@ -35,7 +35,7 @@ def write_in_order(log: DataFrame, path: str, records_per_file: int = 1_000_000)
     ends = read_log_so_far(spark, path).groupBy(*_WHERE).agg(F.max("offset").alias("_last"))
     ahead = (log.select(*ENVELOPE_COLUMNS).join(ends, _WHERE, "left")
              .filter(F.col("_last").isNull() | (F.col("offset") > F.col("_last"))).drop("_last"))
-    numbered = running_count(ahead, _WHERE, order=("offset",), out="_n", dedup=True)
+    numbered = running_count(ahead, _WHERE, order=("offset",), range_size=PARTITION_RANGE, out="_n", dedup=True)
     piece = F.floor((F.col("_n") - 1) / records_per_file).cast("int")
     numbered.withColumn("slice", piece).drop("_n").write.partitionBy("slice").parquet(staged)
     slices = sorted(s for (s,) in spark.read.schema("slice int").parquet(staged).distinct().collect())

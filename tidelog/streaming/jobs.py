@@ -430,7 +430,8 @@ def start_grace_counts(spark: SparkSession, source: str, counts: str | dict, dro
         schema = "partition int, _seen timestamp"
         seen = (spark.read.schema(schema).parquet(_batch_dir(times, batch_id - 1)) if batch_id
                 else spark.createDataFrame([], schema))
-        judged = (running_max(batch, ["partition"], "timestamp", out="_max").join(seen, "partition", "left")
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        judged = (running_max(batch, ["partition"], "timestamp", out="_max", tasks=tasks).join(seen, "partition", "left")
                   .withColumn("stream_time", F.greatest("_max", "_seen")).drop("_max", "_seen"))
         with _computed_once(judged):
             placed = (judged.select("*", window.alias("w")).filter(F.unix_micros("w.start") >= 0)
