@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelog.operators import spread
-from tidelog.operators.audit import grace_needed, lateness
+from tidelog.operators.audit import grace_needed, late_records, lateness
 
 ROWS = 400_000
 
@@ -27,3 +27,9 @@ def largest_share(df):
 def test_grace_periods_are_found_in_small_shares(log):
     assert largest_share(lateness(log)) < ROWS / 8
     assert {r.grace_us for r in grace_needed(log, [90]).collect()} == {0}
+
+
+def test_late_records_are_counted_over_small_ranges(log):
+    back = log.withColumn("timestamp", F.when(F.col("offset") == 3_999_990, F.timestamp_seconds(F.lit(0))).otherwise(F.col("timestamp")))
+    assert largest_share(lateness(back)) < ROWS / 8
+    assert {tuple(r) for r in late_records(back).collect()} == {("t0", 0, ROWS // 2, 0, 0), ("t1", 1, ROWS // 2, 1, (ROWS - 3) * 10**6)}
