@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators import spread
 from tidelog.operators.audit import grace_needed, late_records, lateness
+from tidelog.sources.logs import messages
 
 ROWS = 400_000
 
@@ -33,3 +34,7 @@ def test_late_records_are_counted_over_small_ranges(log):
     back = log.withColumn("timestamp", F.when(F.col("offset") == 3_999_990, F.timestamp_seconds(F.lit(0))).otherwise(F.col("timestamp")))
     assert largest_share(lateness(back)) < ROWS / 8
     assert {tuple(r) for r in late_records(back).collect()} == {("t0", 0, ROWS // 2, 0, 0), ("t1", 1, ROWS // 2, 1, (ROWS - 3) * 10**6)}
+
+
+def test_messages_are_found_in_small_shares(log):
+    assert largest_share(messages(log)) < ROWS / 8

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog.operators.spread import tasks_for
+
 # The envelope of a log record, as a log source delivers it.
 ENVELOPE = T.StructType([
     T.StructField("key", T.BinaryType(), True),
@@ -116,8 +118,8 @@ def messages(log: DataFrame) -> DataFrame:
 
     The smallest offset stays; ``sendings`` counts the records. Nulls equal
     each other. Export copies, which share an offset, count once. Both steps
-    use one exchange of the rows.
+    use one exchange of the rows, whose size is read first to give it enough tasks.
     """
     same = ["partition", "key", "value", "timestamp"]
-    sent = log.select(*same, "offset").repartition(*same).distinct()
+    sent = log.select(*same, "offset").repartition(tasks_for(log), *same).distinct()
     return sent.groupBy(*same).agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("sendings"))
