@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators import spread
 from tidelog.operators.audit import grace_needed, late_records, lateness
+from tidelog.operators.erasure import without_users
 from tidelog.sources.logs import messages
 
 ROWS = 400_000
@@ -38,3 +39,9 @@ def test_late_records_are_counted_over_small_ranges(log):
 
 def test_messages_are_found_in_small_shares(log):
     assert largest_share(messages(log)) < ROWS / 8
+
+
+def test_users_are_erased_in_small_shares(log):
+    left = without_users(log, log.filter("key = cast('7' as binary)").select(F.col("key").alias("user")))
+    assert largest_share(left) < ROWS / 8
+    assert left.count() == ROWS - 1

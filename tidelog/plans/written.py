@@ -91,6 +91,6 @@ GROUP BY ALL
 def activity_log_erasure(spark: SparkSession, root: str) -> DataFrame:
     """The activity log, written without any record about users who asked to be forgotten."""
     path = os.path.join(run_dir(spark, "activity_log"), "activity")
-    activity = log(spark, root, "event_log", spread=True)
+    activity = log(spark, root, "event_log")
     write_log(without_users(activity, erasure_requests(activity)), path)
     return read_log(spark, path).select("partition", "offset", "key", "value", "timestamp")
