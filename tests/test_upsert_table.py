@@ -68,3 +68,21 @@ def test_a_table_without_rows(spark, table):
     assert read_latest_table(spark, table).count() == 0
     merge(spark, table, [("a", "1", 0, 1)])
     assert content(read_latest_table(spark, table)) == {"a": "1"}
+
+
+def test_rows_are_compared_only_where_merges_overlap(spark, table):
+    merge(spark, table, [("a", "1", 0, 1), ("a", "2", 0, 2), ("b", None, 0, 3), ("c", "3", 0, 4), (None, "no key", 0, 5)], buckets=1)
+    shuffles = lambda: read_latest_table(spark, table)._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert shuffles() == 0
+    assert content(read_latest_table(spark, table)) == {"a": "2", "c": "3"}
+    merge(spark, table, [("c", None, 0, 6), ("b", "late", 0, 2)])
+    assert shuffles() == 1
+    assert content(read_latest_table(spark, table)) == {"a": "2"}
+
+
+def test_a_table_with_single_and_several_files_a_bucket(spark, table):
+    merge(spark, table, [(f"k{i}", "old" if i % 2 else None, 0, i) for i in range(100)], buckets=10)
+    merge(spark, table, [("k1", "new", 0, 200), ("k3", None, 0, 201)])
+    got = read_latest_table(spark, table)
+    assert got.columns == ["key", *CARRY]
+    assert content(got) == {f"k{i}": "old" for i in range(5, 100, 2)} | {"k1": "new"}

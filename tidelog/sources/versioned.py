@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -70,8 +71,14 @@ def read_version(spark: SparkSession, table: str, version: int, near: DataFrame
     if near is not None:
         wanted = {b for (b,) in near.select(_bucket(near.columns, how.buckets)).distinct().collect()}  # at most one row a bucket
         files = [f for f in files if f[0] in wanted]
-    stored = _records(spark, table, files, schema)
-    return table_latest(stored, key=how.key, carry=schema.names[1:], order=how.order, value=how.value)
+    merges = Counter(bucket for bucket, _ in files)
+    once = [f for f in files if merges[f[0]] == 1]
+    several = [f for f in files if merges[f[0]] > 1]
+    live = _records(spark, table, once, schema).filter(F.col(how.value).isNotNull())
+    if not several:
+        return live
+    latest = table_latest(_records(spark, table, several, schema), key=how.key, carry=schema.names[1:], order=how.order, value=how.value)
+    return live.unionByName(latest) if once else latest
 
 
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
@@ -126,8 +133,9 @@ def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "
         write(changed.filter(~F.col("bucket").isin(full)).drop("bucket"), "append")
     else:
         write(changes, "overwrite")
-    touched = spark.read.schema("bucket int").parquet(folder).distinct().collect()
-    for (b,) in touched:
+    # The folders' names tell which buckets were written; the rows need not be read for it.
+    written = spark.read.schema("bucket int").parquet(folder).inputFiles()
+    for b in sorted({int(os.path.basename(os.path.dirname(f)).removeprefix("bucket=")) for f in written}):
         files[b] = [version] if b in full else [*files.get(b, []), version]
     how = (buckets, key, value, list(order), schema.json())
     rows = [(b, part, *how) for b, parts in files.items() for part in parts] or [(None, None, *how)]
