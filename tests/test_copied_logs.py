@@ -10,7 +10,7 @@ from tidelog.operators.erasure import erasure_requests, without_users
 from tidelog.plans import written
 from tidelog.plans.common import all_logs
 from tidelog.sources.logs import ENVELOPE, read_log
-from tidelog.sources.mirror import copied_positions, copy_logs, read_copy
+from tidelog.sources.mirror import copied_ends, copied_positions, copy_logs, not_copied, read_copy
 from tidelog.sources.positions import GROUP_OFFSETS
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -53,6 +53,17 @@ def test_a_failed_copy_is_completed_with_each_record_once(spark, tmp_path, left)
     assert held(spark, site) == bag(WHOLE)
 
 
+def test_records_are_not_shuffled_to_find_what_is_copied(spark, tmp_path):
+    site = str(tmp_path / "site")
+    logs = log_of(spark, *FIRST, *LATER)
+    for left in (8, 3):
+        new = not_copied(logs, copied_ends(spark, site))
+        assert new.count() == left
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        copy_logs(log_of(spark, *FIRST), site)
+
+
 def test_positions_lead_to_the_same_next_record(spark, tmp_path):
     site = str(tmp_path / "site")
     copy_logs(log_of(spark, *[("t", 0, o, b"k", b"v") for o in (0, 100, 200)]), site)

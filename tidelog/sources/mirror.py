logs_mirrored: logs are compared with the copy's ends without a shuffle

Symptom: the three logs, payloads included, were shuffled three times before a record was written: twice by topic and partition to meet the saved ends of the copy, once more to be numbered.
Evidence: 518 MB of shuffle written and 697 MB read for 0.09 GB of logs, 9 exchanges, 648 CPU seconds a GB; the join by topic and partition also sent each log partition as a whole to one task.
Fix: the ends are one row per partition of a topic whatever the logs' length, so they are broadcast and records are shuffled only to be numbered.
Effect: at 1 GB of input CPU 1013 -> 796 s, shuffle 4.91 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4328 -> 3408 s, shuffle 29.61 -> 10.43 GB, spill 9.50 -> 0.00 GB, read 21.30 -> 21.30 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 3523 -> 738 MB; with hot keys, at 1 GB of input CPU 865 -> 756 s, shuffle 4.91 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -43,6 +43,16 @@ def copied_ends(spark: SparkSession, site: str) -> DataFrame:
             .agg(F.max("source_next").alias("source_next"), F.max("next").alias("next"), F.max("run").alias("run")))
 
 
+def not_copied(logs: DataFrame, ends: DataFrame) -> DataFrame:
+    """The records past the copy's ``ends``, with ``source_next`` and ``next`` of their partition.
+
+    The ends are one row per partition of a topic, however long the logs are, so they
+    are broadcast and the records need no shuffle to meet them.
+    """
+    return (logs.select(*ENVELOPE_COLUMNS).join(F.broadcast(ends.drop("run")), _WHERE, "left")
+            .filter(F.col("source_next").isNull() | (F.col("offset") >= F.col("source_next"))))
+
+
 def copy_logs(logs: DataFrame, site: str) -> None:
     """Bring the copy of one or more logs at ``site`` up to date.
 
@@ -56,9 +66,7 @@ def copy_logs(logs: DataFrame, site: str) -> None:
     spark = logs.sparkSession
     ends = copied_ends(spark, site)
     run = (ends.agg(F.max("run")).first()[0] + 1) if not ends.isEmpty() else 0
-    ahead = (logs.select(*ENVELOPE_COLUMNS).join(ends.drop("run"), _WHERE, "left")
-             .filter(F.col("source_next").isNull() | (F.col("offset") >= F.col("source_next"))))
-    numbered = running_count(ahead, _WHERE, order=("offset",), range_size=PARTITION_RANGE, out="_n", dedup=True)
+    numbered = running_count(not_copied(logs, ends), _WHERE, order=("offset",), range_size=PARTITION_RANGE, out="_n", dedup=True)
     new = (numbered.withColumn("source_offset", F.col("offset"))
            .withColumn("offset", F.coalesce("next", F.lit(0)) + F.col("_n") - 1).select(*COPY.fieldNames()))
 
