@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tidelog.operators.events import accepted_events, classify_strict, decode_lenient
+from tidelog.operators.events import accepted_events, classify_strict, decode_lenient, spelling
 from tidelog.sources.logs import ENVELOPE
 
 BASE = '{"event_type":"click","user_id":1,"item_id":2,"timestamp":3.5}'
@@ -103,3 +103,16 @@ def test_decoders_set_the_option_they_need(spark):
     row = decode_lenient(log).collect()[0]
     assert (row.event_type, row.user_id) == ("a", 2)
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
+def test_records_of_other_types_are_left_out_before_decoding(spark):
+    # Payloads made up for the test.
+    event = '{"event_type":"%s","user_id":1,"item_id":2,"timestamp":3.5}'
+    other = [event % "page_view", event % "Click", '["purchase",1,2,3.0]', "nope", "", None]
+    kept = [event % "click", event % "c\\u006cick", '["\\u0063lick",1,2,3.0]', event % "clicked", event % "a\\nb", "click"]
+    payloads = [p.encode() if isinstance(p, str) else p for p in (*other, *kept, *(c[0] for c in CASES))]
+    log = spark.createDataFrame([(None, p, "t", 0, i, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)) for i, p in enumerate(payloads)], ENVELOPE)
+    clicks = lambda records: {r.offset for r in accepted_events(classify_strict(records)).filter("event_type = 'click'").collect()}
+    found = spelling(log, "click")
+    assert {r.offset for r in found.collect() if r.offset < 12} == set(range(6, 12))
+    assert clicks(found) == clicks(log) >= {6, 7, 8}

@@ -52,6 +52,20 @@ def payload_members(log: DataFrame) -> DataFrame:
     return fence(d, ["members"]).filter(F.col("members").isNotNull())
 
 
+def spelling(log: DataFrame, *types: str) -> DataFrame:
+    """The records that can be events of one of the ``types``, judged before any payload is decoded.
+
+    JSON writes a text as it is or escapes some of its characters with a backslash.
+    A payload with neither the type nor a backslash can't hold it; what stays is
+    still to be decoded.
+    """
+    text = F.col("value").cast("string")
+    found = text.contains("\\")
+    for t in types:
+        found = found | text.contains(t)
+    return log.filter(found)
+
+
 def classify_strict(log: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and the typed fields ``event_type_``,
     ``user_id_``, ``item_id_`` and ``timestamp_`` (see ``accepted_events``).

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.binary import utf8_or_null
 from tidelog.operators.aggregates import count_by_category, count_by_key, distinct_count
 from tidelog.operators.events import (
-    accepted_events, classify_strict, decode_lenient, payload_members, rejected_events,
+    accepted_events, classify_strict, decode_lenient, payload_members, rejected_events, spelling,
 )
 from tidelog.operators.links import linked_groups, most_shared
 from tidelog.operators.lookup import dimension_table, lookup_as_of, lookup_join
@@ -134,8 +134,10 @@ def hourly_distinct_users_approx(spark: SparkSession, root: str, rsd: float = 0.
             .select(F.col("w.start").alias("window_start"), "approx_users"))
 
 
-def _strict(spark: SparkSession, root: str) -> DataFrame:
-    return classify_strict(log(spark, root, EVENTS, spread=True))
+def _strict(spark: SparkSession, root: str, *types: str) -> DataFrame:
+    """Classified records; with ``types``, only those that can be events of these types."""
+    activity = log(spark, root, EVENTS, spread=True)
+    return classify_strict(spelling(activity, *types) if types else activity)
 
 
 def events_ingest_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +247,7 @@ def linked_users(spark: SparkSession, root: str) -> DataFrame:
 
 def related_items(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """Per item the ten others that most of its users clicked too."""
-    clicks = _strict(spark, root).filter(F.col("reason").isNull() & (F.col("event_type_") == "click"))
+    clicks = _strict(spark, root, "click").filter(F.col("reason").isNull() & (F.col("event_type_") == "click"))
     pairs = clicks.select(F.col("item_id_").alias("item_id"), F.col("user_id_").alias("user_id"))
     return (most_shared(pairs, "item_id", "user_id", top)
             .select("item_id", "position", F.col("related").alias("related_item_id"), F.col("common").alias("common_users")))
