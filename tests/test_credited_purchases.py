@@ -11,6 +11,7 @@ from tidelog.plans import replays
 from tidelog.plans.common import log
 from tidelog.sources.logs import ENVELOPE
 from tidelog.sources.versioned import merge_into, read_latest_table, read_version
+from tidelog.streaming import credited as stream
 from tidelog.streaming.credited import start_credited_purchases
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -68,6 +69,17 @@ def test_late_clicks_and_resends_correct_purchases(spark, tmp_path):
     assert send((20, 2 * DAY, "purchase", 1, 7)) == {8: 2, 11: 0, 20: 2}
 
 
+def test_only_purchases_and_clicks_are_decoded(spark, monkeypatch):
+    # Payloads made up for the test.
+    values = [b'["%s",1,2,3.0]' % t for t in (b"page_view", b"purchase", b"pur\\u0063hase", b"click", b"clicks")] + [None]
+    log = spark.createDataFrame([(None, v, "t", 0, o, T0) for o, v in enumerate(values)], ENVELOPE)
+    decoded = []
+    classify = stream.classify_strict
+    monkeypatch.setattr(stream, "classify_strict", lambda records: decoded.append(records) or classify(records))
+    assert {(r.offset, r.event_type) for r in stream._messages(log).collect()} == {(1, "purchase"), (2, "purchase"), (3, "click")}
+    assert {r.offset for r in decoded[0].collect()} == {1, 2, 3, 4}
+
+
 def test_only_buckets_near_the_asked_values_are_read(spark, tmp_path):
     table = str(tmp_path / "table")
     rows = spark.range(200).selectExpr("id as key", "id % 20 as owner", "'x' as value", "id as offset")

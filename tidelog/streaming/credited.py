@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.credit import clicks_before
-from tidelog.operators.events import classify_strict
+from tidelog.operators.events import classify_strict, spelling
 from tidelog.sources.versioned import merge_into, read_version
 from tidelog.streaming.jobs import records_stream
 
+_TYPES = ("purchase", "click")
 _PAIR = ("user_id", "item_id")
 _EVENT = ("event_type", *_PAIR, "timestamp", "partition", "offset", "earlier")
 _PURCHASE = ("partition", "offset", *_PAIR, "purchase_time", "clicks", "click_time", "batch")
@@ -22,7 +23,7 @@ def _messages(batch: DataFrame) -> DataFrame:
     """Purchases and clicks by message: what a producer sends again has the same
     partition, key, value and time, and counts as the record with the smallest offset."""
     sent = F.concat_ws("/", "partition", F.unix_micros("timestamp"), F.coalesce(F.hex("key"), F.lit("-")), F.hex("value"))
-    ok = classify_strict(batch).filter(F.col("reason").isNull() & F.col("event_type_").isin("purchase", "click"))
+    ok = classify_strict(spelling(batch, *_TYPES)).filter(F.col("reason").isNull() & F.col("event_type_").isin(*_TYPES))
     return ok.select(F.sha2(sent, 256).alias("message"), F.col("event_type_").alias("event_type"), F.col("user_id_").alias("user_id"),
                      F.col("item_id_").alias("item_id"), "timestamp", "partition", "offset", (-F.col("offset")).alias("earlier"))
 
